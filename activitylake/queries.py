@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activitylake.operators import metrics
+from activitylake.operators import activity, approx, metrics, quality
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
 from activitylake.session import ensure_utc
@@ -95,3 +95,116 @@ def zero_commit_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def devs_created_distinct_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.devs_created_distinct_repos(event_table(spark, tables_dir))
+
+
+# Activity analytics
+
+
+def daily_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_type_counts(event_table(spark, tables_dir))
+
+
+def daily_active_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_active_actors(event_table(spark, tables_dir))
+
+
+def daily_push_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.daily_push_summary(event_table(spark, tables_dir))
+
+
+def actor_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.actor_activity_profile(event_table(spark, tables_dir))
+
+
+def repo_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.repo_activity_profile(event_table(spark, tables_dir))
+
+
+def new_repos_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_repos_daily(event_table(spark, tables_dir))
+
+
+def create_to_first_push(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.create_to_first_push(event_table(spark, tables_dir))
+
+
+def weekly_active_developers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_active_developers(event_table(spark, tables_dir))
+
+
+def actor_push_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.actor_push_streaks(event_table(spark, tables_dir))
+
+
+def top_committers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_committers_daily(event_table(spark, tables_dir))
+
+
+def top_repos_by_pushers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_repos_by_pushers(event_table(spark, tables_dir))
+
+
+def event_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.event_type_rollup(event_table(spark, tables_dir))
+
+
+def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_activity_profile(event_table(spark, tables_dir))
+
+
+def commit_amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.commit_amount_histogram(event_table(spark, tables_dir))
+
+
+def actor_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.actor_retention_weekly(event_table(spark, tables_dir))
+
+
+# Quality and load health
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_event_report(raw_events(spark, tables_dir))
+
+
+def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_event_report(event_table(spark, tables_dir))
+
+
+def bot_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bot_activity_share(raw_events(spark, tables_dir))
+
+
+def day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.day_coverage(event_table(spark, tables_dir))
+
+
+def archive_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.archive_file_coverage(raw_events(spark, tables_dir))
+
+
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reject_reason_counts(raw_events(spark, tables_dir), archive_lines(spark, tables_dir))
+
+
+def load_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.load_readiness(import_runs(spark, tables_dir), event_table(spark, tables_dir))
+
+
+# Approximate aggregates
+
+
+def approx_repo_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_repo_members(event_table(spark, tables_dir))
+
+
+def approx_daily_active_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_active_actors(event_table(spark, tables_dir))
+
+
+def approx_daily_commit_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_commit_quantiles(event_table(spark, tables_dir))
+
+
+def approx_top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_repos(event_table(spark, tables_dir))
