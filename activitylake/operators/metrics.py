@@ -14,9 +14,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from activitylake.functions.time import event_date
+from activitylake.operators.ranking import global_rank
 
 PUSH = "PushEvent"
 CREATE = "CreateEvent"
@@ -107,32 +106,12 @@ def zero_commit_devs_per_day(events: DataFrame) -> DataFrame:
 def sort_by_actor_commits(events: DataFrame, n: int = 1) -> DataFrame:
     """The committer-days metric with its order as a 1-based ``rank``.
 
-    A global ``row_number`` would pull every row into one task, so the rank
-    is built from a range-partitioned sort instead: rows are sorted across
-    partitions, each partition numbers its rows locally, and a per-partition
-    offset (from a small count per partition) is added.
+    The rank comes from a range-partitioned sort (``global_rank``), not from
+    an unpartitioned window that would pull every row into one task.
     """
     base = devs_more_than_one_commit_daily(events, n=n, ordered=False)
-    keys = ["actor_id", "daily_commits", "events_date"]
-    sorted_rows = base.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    local = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    # monotonically_increasing_id puts the partition id in the upper bits and
-    # the position within the partition in the lower 33 bits.
-    local = local.withColumn("_local", (F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)) + 1)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    ranked = local.join(F.broadcast(offsets), "_part").select(
-        "events_date",
-        "actor_id",
-        "daily_commits",
-        (F.col("_local") + F.col("_offset")).cast("bigint").alias("rank"),
-    )
-    return ranked
+    ranked = global_rank(base, [F.col("actor_id"), F.col("daily_commits"), F.col("events_date")])
+    return ranked.select("events_date", "actor_id", "daily_commits", "rank")
 
 
 def daily_commits_in_range(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activitylake.operators import activity, approx, metrics, quality
+from activitylake.operators import activity, approx, graph, metrics, quality
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
 from activitylake.plans import jobs as _jobs
@@ -302,3 +302,20 @@ def register_metric_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, table = _seeded(spark, tables_dir, "register_metric_views")
     _views.register_metric_views(table)
     return _views.register_metric_views(table)
+
+
+# Graph analytics
+
+
+def repo_pusher_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.repo_pusher_overlap(event_table(spark, tables_dir))
+
+
+def repo_contributor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _ = work_dir(spark, "components")
+    return graph.repo_contributor_components(event_table(spark, tables_dir))
+
+
+def repo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _ = work_dir(spark, "repo_rank")
+    return graph.repo_rank(event_table(spark, tables_dir))
