@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activitylake.operators import activity, approx, graph, metrics, quality
+from activitylake.operators import activity, approx, graph, metrics, models, quality
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
 from activitylake.plans import jobs as _jobs
@@ -319,3 +319,19 @@ def repo_contributor_components(spark: SparkSession, tables_dir: str) -> DataFra
 def repo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ = work_dir(spark, "repo_rank")
     return graph.repo_rank(event_table(spark, tables_dir))
+
+
+# Learned and statistical analytics
+
+
+def bot_actor_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _ = work_dir(spark, "bot_actor_classifier")
+    return models.bot_actor_classifier(raw_events(spark, tables_dir))
+
+
+def daily_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_activity_forecast(event_table(spark, tables_dir))
+
+
+def actor_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.actor_anomaly_days(event_table(spark, tables_dir))
