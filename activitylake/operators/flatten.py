@@ -9,13 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from activitylake.functions.events import commit_count, id_or_zero, text_or_empty
 from activitylake.functions.time import archive_day, event_date, event_month, parse_event_time
 from activitylake.schema import FLAT_COLUMNS
 
 
-def flat_columns() -> list[Column]:
+def commits_column(raw_schema: T.StructType | None = None) -> Column:
+    """The commit list, reduced to one small field per entry when entries are objects.
+
+    Only the length of the list is used. Selecting a single leaf (the first
+    field, the commit hash) keeps one entry per commit, null entries
+    included, and lets Parquet's nested column pruning skip the commit
+    messages, which can be kilobytes each.
+    """
+    commits = F.col("payload.commits")
+    if raw_schema is None or "payload" not in raw_schema.fieldNames():
+        return commits
+    payload = raw_schema["payload"].dataType
+    if not isinstance(payload, T.StructType) or "commits" not in payload.fieldNames():
+        return commits
+    element = payload["commits"].dataType
+    if isinstance(element, T.ArrayType) and isinstance(element.elementType, T.StructType):
+        return commits.getField(element.elementType.fields[0].name)
+    return commits
+
+
+def flat_columns(raw_schema: T.StructType | None = None) -> list[Column]:
     """The flat columns as expressions over the raw nested columns."""
     return [
         F.col("id").alias("id"),
@@ -25,7 +46,7 @@ def flat_columns() -> list[Column]:
         id_or_zero(F.col("repo.id")).alias("repo_id"),
         text_or_empty(F.col("payload.ref_type")).alias("ref_type"),
         id_or_zero(F.col("payload.push_id")).alias("push_id"),
-        commit_count(F.col("payload.commits")).alias("commit_amount"),
+        commit_count(commits_column(raw_schema)).alias("commit_amount"),
     ]
 
 
@@ -36,7 +57,7 @@ def flatten_events(raw: DataFrame) -> DataFrame:
     other column has a default. Out-of-range values pass unchanged, leaving
     their judgement to validation.
     """
-    return raw.select(*flat_columns(), archive_day(F.col("source_file")).alias("load_date"))
+    return raw.select(*flat_columns(raw.schema), archive_day(F.col("source_file")).alias("load_date"))
 
 
 def with_partition_columns(flat: DataFrame) -> DataFrame:

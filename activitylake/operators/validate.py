@@ -52,7 +52,7 @@ def judge_events(raw: DataFrame, keep: tuple[str, ...] = ("source_file",)) -> Da
     """
     malformed = F.col("_malformed") if "_malformed" in raw.columns else None
     flat = raw.select(
-        *flat_columns(),
+        *flat_columns(raw.schema),
         archive_day(F.col("source_file")).alias("load_date"),
         *[F.col(c) for c in keep],
         *([malformed.alias("_malformed")] if malformed is not None else []),
