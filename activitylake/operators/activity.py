@@ -151,8 +151,9 @@ def weekly_active_developers(events: DataFrame) -> DataFrame:
     """Distinct pushers on each day and over the seven days ending that day.
 
     Each distinct pushing actor-day is spread to the seven days whose window
-    holds it (seven copies of the actor-day set, not of the rows), then
-    counted per day. The spine covers every date of the table, pushes or not.
+    holds it (seven copies of the actor-day set, not of the rows), reduced to
+    one row per actor and day, then counted per day. The spine covers every
+    date of the table, pushes or not.
     """
     d = events_date(events)
     bounds = events.agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
@@ -162,9 +163,11 @@ def weekly_active_developers(events: DataFrame) -> DataFrame:
         "d",
         F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), 6))).alias("events_date"),
     )
-    rolled = spread.groupBy("events_date").agg(
-        F.count_distinct("actor_id").alias("pushers_7d"),
-        F.count_distinct(F.when(F.col("d") == F.col("events_date"), F.col("actor_id"))).alias("pushers_1d"),
+    per_actor = spread.groupBy("events_date", "actor_id").agg(
+        F.max((F.col("d") == F.col("events_date")).cast("int")).alias("same_day")
+    )
+    rolled = per_actor.groupBy("events_date").agg(
+        F.count(F.lit(1)).alias("pushers_7d"), F.count(F.when(F.col("same_day") == 1, F.lit(1))).alias("pushers_1d")
     )
     spine = _date_spine(bounds, "lo", "hi", "events_date")
     return spine.join(rolled, "events_date", "left").select(

@@ -19,7 +19,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     The order must be total (unique keys), otherwise tied rows get distinct
     ranks in an arbitrary order.
     """
-    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A fixed partition count: adaptive execution never coalesces such a
+    # shuffle, so both reads of it (counts and numbering) see the same
+    # partitions.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

@@ -92,10 +92,11 @@ class EventTable:
             rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
         rows.select(*STORED_COLUMNS).write.insertInto(self.full_name)
 
-    def partitions(self) -> list[dict[str, str]]:
-        """The stored partitions as column-to-value mappings."""
+    def partitions(self, load_date: str | None = None) -> list[dict[str, str]]:
+        """The stored partitions (optionally of one load day) as column-to-value mappings."""
+        where = f" PARTITION (load_date = DATE'{load_date}')" if load_date else ""
         specs = []
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect():
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.full_name}{where}").collect():
             specs.append(dict(part.split("=", 1) for part in row[0].split("/")))
         return specs
 
@@ -118,9 +119,10 @@ class EventTable:
             rows.write.insertInto(self.full_name, overwrite=True)
         result = filled.get
         fresh = set(result["keys"] or [])
-        for spec in self.partitions():
+        stored = [spec for day in days for spec in self.partitions(day)]
+        for spec in stored:
             spec_key = "/".join(spec[c] for c in PARTITION_COLUMNS)
-            if spec["load_date"] in days and spec_key not in fresh:
+            if spec_key not in fresh:
                 self.spark.sql(
                     f"ALTER TABLE {self.full_name} DROP IF EXISTS PARTITION "
                     f"(event_month = {spec['event_month']}, event_date = DATE'{spec['event_date']}', "
