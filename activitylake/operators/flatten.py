@@ -50,6 +50,41 @@ def flat_columns(raw_schema: T.StructType | None = None) -> list[Column]:
     ]
 
 
+def extract_nested_fields(raw: DataFrame) -> DataFrame:
+    """The nested values flattening reads, without defaults.
+
+    Struct access tolerates an absent parent: a missing ``actor`` gives a
+    NULL ``actor_id`` rather than an error. ``commit_entries`` is the length
+    of ``payload.commits`` (NULL when the list is missing).
+    """
+    return raw.select(
+        "source_file",
+        "id",
+        "type",
+        "created_at",
+        F.col("actor.id").alias("actor_id"),
+        F.col("repo.id").alias("repo_id"),
+        F.col("payload.ref_type").alias("ref_type"),
+        F.col("payload.push_id").alias("push_id"),
+        F.array_size(commits_column(raw.schema)).cast("int").alias("commit_entries"),
+    )
+
+
+def fill_defaults(extracted: DataFrame) -> DataFrame:
+    """Replaces missing ids by 0, texts by '' and commit counts by 0."""
+    return extracted.select(
+        "source_file",
+        "id",
+        text_or_empty(F.col("type")).alias("type"),
+        "created_at",
+        id_or_zero(F.col("actor_id")).alias("actor_id"),
+        id_or_zero(F.col("repo_id")).alias("repo_id"),
+        text_or_empty(F.col("ref_type")).alias("ref_type"),
+        id_or_zero(F.col("push_id")).alias("push_id"),
+        F.coalesce(F.col("commit_entries"), F.lit(0)).cast("int").alias("commit_amount"),
+    )
+
+
 def flatten_events(raw: DataFrame) -> DataFrame:
     """One flat row per raw event, with ``load_date`` from its ``source_file``.
 
@@ -75,7 +110,21 @@ def stored_rows(flat: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over a table named gh_events, used by the
-# tests to check ``flatten_events``.
+# tests to check the extraction, the defaults and ``flatten_events``.
+EXTRACT_NESTED_FIELDS_SQL = """
+SELECT source_file, id, type, created_at, actor.id AS actor_id, repo.id AS repo_id,
+       payload.ref_type AS ref_type, payload.push_id AS push_id,
+       CAST(len(payload.commits) AS INTEGER) AS commit_entries
+FROM gh_events
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT source_file, id, coalesce(type, '') AS type, created_at, coalesce(actor.id, 0) AS actor_id,
+       coalesce(repo.id, 0) AS repo_id, coalesce(payload.ref_type, '') AS ref_type,
+       coalesce(payload.push_id, 0) AS push_id, CAST(coalesce(len(payload.commits), 0) AS INTEGER) AS commit_amount
+FROM gh_events
+"""
+
 FLATTEN_EVENTS_SQL = r"""
 SELECT id,
        CASE WHEN regexp_matches(trim(created_at),

@@ -36,6 +36,35 @@ def is_repo_creation() -> Column:
     return (F.col("type") == F.lit(CREATE)) & (F.col("ref_type") == F.lit("repository"))
 
 
+def filter_push_events(events: DataFrame) -> DataFrame:
+    """Rows of type exactly 'PushEvent' (case-sensitive)."""
+    return events.where(is_push())
+
+
+def filter_repo_creations(events: DataFrame) -> DataFrame:
+    """Rows creating a repository: type 'CreateEvent' and ref_type 'repository'."""
+    return events.where(is_repo_creation())
+
+
+def count_by_actor(events: DataFrame, name: str = "events") -> DataFrame:
+    """Rows per actor."""
+    return events.groupBy("actor_id").agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_actors_by_repo(events: DataFrame, name: str = "count_distinct_actors") -> DataFrame:
+    """Exact distinct actors per repository (never the approximate count, as thresholds follow)."""
+    return events.groupBy("repo_id").agg(F.count_distinct("actor_id").alias(name))
+
+
+def having_threshold(groups: DataFrame, column: str, op: str, n: int) -> DataFrame:
+    """Keeps groups whose aggregate ``column`` is strictly above (``>``) or below (``<``) ``n``."""
+    if op == ">":
+        return groups.where(F.col(column) > n)
+    if op == "<":
+        return groups.where(F.col(column) < n)
+    raise ValueError(f"unsupported comparison {op!r}; use '>' or '<'")
+
+
 def daily_commit_sums(events: DataFrame) -> DataFrame:
     """``(events_date, actor_id, daily_commits)``: commits per actor and day."""
     return events.groupBy(events_date(events).alias("events_date"), "actor_id").agg(
@@ -302,6 +331,23 @@ FROM (
 GROUP BY events_date
 """
 
+FILTER_PUSH_EVENTS_SQL = "SELECT * FROM archive_events WHERE type = 'PushEvent'"
+
+FILTER_REPO_CREATIONS_SQL = "SELECT * FROM archive_events WHERE type = 'CreateEvent' AND ref_type = 'repository'"
+
+COUNT_BY_ACTOR_SQL = "SELECT actor_id, count(*) AS events FROM archive_events GROUP BY actor_id"
+
+DAILY_COMMIT_SUM_SQL = f"""
+SELECT {_DAY} AS events_date, actor_id, CAST(sum(commit_amount) AS BIGINT) AS daily_commits
+FROM archive_events GROUP BY 1, 2
+"""
+
+DISTINCT_ACTORS_BY_REPO_SQL = """
+SELECT repo_id, count(DISTINCT actor_id) AS count_distinct_actors FROM archive_events GROUP BY repo_id
+"""
+
+HAVING_THRESHOLD_SQL = "SELECT actor_id, count(*) AS events FROM archive_events GROUP BY actor_id HAVING count(*) > 1"
+
 DEVS_CREATED_DISTINCT_REPOS_SQL = """
 SELECT actor_id, count(DISTINCT repo_id) AS distinct_repos, count(*) AS creations
 FROM archive_events

@@ -10,8 +10,12 @@ the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from activitylake.functions import events as _events_fn
+from activitylake.functions import time as _time
 from activitylake.operators import activity, approx, graph, metrics, models, quality
+from activitylake.operators import flatten as _flatten_mod
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
 from activitylake.plans import jobs as _jobs
@@ -335,3 +339,75 @@ def daily_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actor_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.actor_anomaly_days(event_table(spark, tables_dir))
+
+
+# Building blocks of the flattening and the metrics, each over the real tables
+
+
+def extract_nested_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _flatten_mod.extract_nested_fields(raw_events(spark, tables_dir))
+
+
+def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _flatten_mod.fill_defaults(_flatten_mod.extract_nested_fields(raw_events(spark, tables_dir)))
+
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ts = _time.parse_event_time(F.col("created_at"))
+    return raw_events(spark, tables_dir).select(
+        "id", F.col("created_at").alias("created_at_text"), ts.alias("created_at"), F.unix_seconds(ts).alias("epoch_seconds")
+    )
+
+
+def commit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_events(spark, tables_dir)
+    return raw.select(
+        "source_file", "id", _events_fn.commit_count(_flatten_mod.commits_column(raw.schema)).alias("commit_amount")
+    )
+
+
+def event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_table(spark, tables_dir).select("id", "created_at", _time.event_date(F.col("created_at")).alias("event_date"))
+
+
+def event_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_table(spark, tables_dir).select(
+        "id", "created_at", _time.event_month(F.col("created_at")).alias("event_month")
+    )
+
+
+def filter_push_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.filter_push_events(event_table(spark, tables_dir))
+
+
+def filter_repo_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.filter_repo_creations(event_table(spark, tables_dir))
+
+
+def count_by_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.count_by_actor(event_table(spark, tables_dir))
+
+
+def daily_commit_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_commit_sums(event_table(spark, tables_dir))
+
+
+def distinct_actors_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.distinct_actors_by_repo(event_table(spark, tables_dir))
+
+
+def having_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.having_threshold(metrics.count_by_actor(event_table(spark, tables_dir)), "events", ">", 1)
+
+
+def create_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, table = _seeded(spark, tables_dir, "create_view")
+    name = _views.create_view(
+        spark,
+        table.database,
+        "zero_commit_devs_per_day",
+        "SELECT count(*) AS dev_number, events_date FROM ("
+        f"  {_views.METRIC_VIEWS['devs_less_than_one_commit_daily'].format(table=table.full_name)}"
+        ") AS zero_commit_days GROUP BY events_date",
+    )
+    return spark.table(name)

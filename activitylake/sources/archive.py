@@ -61,21 +61,36 @@ def _json_schema() -> T.StructType:
     return T.StructType([f for f in RAW_EVENT_SCHEMA.fields if f.name != "source_file"])
 
 
-def _scan_json(spark: SparkSession, paths: list[str]) -> DataFrame:
+# Layout where each hourly file's lines sit in a folder named after the file.
+PARTITIONED_FILE_PATTERN = "source_file={day}-*.json.gz"
+
+
+def _scan_json(spark: SparkSession, paths: list[str], root: str | None = None) -> DataFrame:
+    if root is not None:
+        return spark.read.schema(RAW_EVENT_SCHEMA).option("basePath", root).json(paths)
     df = spark.read.schema(_json_schema()).json(paths)
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def scan_archive_day(
-    spark: SparkSession, root: str, day: str | dt.date, pattern: str = DEFAULT_FILE_PATTERN
+    spark: SparkSession,
+    root: str,
+    day: str | dt.date,
+    pattern: str = DEFAULT_FILE_PATTERN,
+    partitioned: bool = False,
 ) -> DataFrame:
     """All hourly files of one archive day under ``root``.
 
+    With ``partitioned`` the lines of each hourly file sit in a folder
+    ``source_file=<file name>`` and the name comes from the folder.
     A day without files raises Spark's ``PATH_NOT_FOUND`` when the plan is
     analysed, so a load of a missing day fails before anything is written.
     """
     d = _as_date(day).isoformat()
-    return _scan_json(spark, [f"{root.rstrip('/')}/{pattern.format(day=d)}"])
+    base = root.rstrip("/")
+    if partitioned:
+        return _scan_json(spark, [f"{base}/{PARTITIONED_FILE_PATTERN.format(day=d)}"], root=base)
+    return _scan_json(spark, [f"{base}/{pattern.format(day=d)}"])
 
 
 def scan_archive_range(

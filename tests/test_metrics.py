@@ -117,3 +117,44 @@ def test_sample_flatten(spark):
     assert (out["5"].actor_id, out["5"].repo_id, out["5"].ref_type, out["5"].push_id) == (0, 0, "", 0)
     assert out["5"].commit_amount == 2
     assert out["5"].created_at == dt.datetime(2020, 6, 4, 0, 59, 32)
+
+
+BLOCKS = [
+    ("extract_nested_fields", flatten.EXTRACT_NESTED_FIELDS_SQL),
+    ("fill_defaults", flatten.FILL_DEFAULTS_SQL),
+    ("filter_push_events", metrics.FILTER_PUSH_EVENTS_SQL),
+    ("filter_repo_creations", metrics.FILTER_REPO_CREATIONS_SQL),
+    ("count_by_actor", metrics.COUNT_BY_ACTOR_SQL),
+    ("daily_commit_sum", metrics.DAILY_COMMIT_SUM_SQL),
+    ("distinct_actors_by_repo", metrics.DISTINCT_ACTORS_BY_REPO_SQL),
+    ("having_threshold", metrics.HAVING_THRESHOLD_SQL),
+    ("create_view", metrics.ZERO_COMMIT_DEVS_PER_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", BLOCKS, ids=[b[0] for b in BLOCKS])
+def test_building_blocks_match_sql(spark, sf_mid, name, sql):
+    assert_same_rows(getattr(Q, name)(spark, sf_mid), sf_mid, sql)
+
+
+def test_time_functions(spark, sf_mid):
+    parsed = Q.parse_event_time(spark, sf_mid).collect()
+    flat = {r.id: r.created_at for r in Q.flatten_events(spark, sf_mid).collect() if r.id is not None}
+    for r in parsed:
+        if r.id is not None:
+            assert r.created_at == flat[r.id]
+        if r.created_at is not None:
+            assert r.epoch_seconds == int(r.created_at.replace(tzinfo=dt.timezone.utc).timestamp())
+    months = Q.event_month(spark, sf_mid).collect()
+    assert all(r.event_month == r.created_at.year * 100 + r.created_at.month for r in months)
+    dates = Q.event_date(spark, sf_mid).collect()
+    assert all(r.event_date == r.created_at.date() for r in dates)
+    counts = [r.commit_amount for r in Q.commit_count(spark, sf_mid).collect()]
+    assert sum(counts) == sum(r.commit_amount for r in Q.flatten_events(spark, sf_mid).collect())
+
+
+def test_having_threshold_rejects_other_comparisons(spark):
+    df = spark.createDataFrame([(1, 3)], "actor_id bigint, events bigint")
+    assert metrics.having_threshold(df, "events", "<", 4).count() == 1
+    with pytest.raises(ValueError):
+        metrics.having_threshold(df, "events", ">=", 1)
