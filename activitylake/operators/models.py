@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +93,18 @@ def actor_features(valid: DataFrame) -> DataFrame:
     )
 
 
+def _logistic_score(model, cols: list[str]):
+    """The model's probability of the positive class as a plain column expression.
+
+    Scoring with the fitted coefficients keeps prediction inside whole-stage
+    code generation instead of a vector UDF.
+    """
+    z = F.lit(float(model.intercept))
+    for weight, col in zip(model.coefficients.toArray(), cols):
+        z = z + F.lit(float(weight)) * F.col(col)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
 def bot_actor_classifier(raw: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Scores every known actor (id above 0) for being an automation account.
 
@@ -110,7 +121,7 @@ def bot_actor_classifier(raw: DataFrame, folds: int = FOLDS) -> DataFrame:
     features = actor_features(valid.drop("actor"))
     data = features.join(labels, "actor_id").withColumn("fold", (F.col("actor_id") % folds).cast("int"))
     cols = [c for c in features.columns if c.startswith("f_")]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(
         data.fillna(0.0, subset=cols)
     ).checkpoint()
     scored = []
@@ -128,11 +139,7 @@ def bot_actor_classifier(raw: DataFrame, folds: int = FOLDS) -> DataFrame:
         model = LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="w", maxIter=100, regParam=0.01
         ).fit(weighted)
-        scored.append(
-            model.transform(test).select(
-                "actor_id", "label", "fold", vector_to_array("probability")[1].alias("bot_score")
-            )
-        )
+        scored.append(test.select("actor_id", "label", "fold", _logistic_score(model, cols).alias("bot_score")))
     return reduce(DataFrame.unionByName, scored).select(
         "actor_id", (F.col("label") == 1).alias("is_bot"), "fold", F.col("bot_score").cast("double")
     )
