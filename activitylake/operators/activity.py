@@ -268,6 +268,87 @@ def actor_retention_weekly(events: DataFrame) -> DataFrame:
     return active.select("cohort_week", "weeks_since", "active_actors", size.cast("bigint").alias("cohort_size"))
 
 
+def actor_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each actor's activity: runs of events at most ``gap_seconds`` apart.
+
+    Exact without a per-row window: two events in the same ``gap_seconds``
+    bucket are closer than the gap, so they always share a session. Rows are
+    first reduced per (actor, bucket) by partial aggregation; a new session
+    starts at a bucket whose first event is more than the gap after the
+    previous active bucket's last event. The window runs over an actor's
+    active buckets only (at most 48 per day for the default gap), never over
+    its rows.
+    """
+    secs = F.unix_seconds("created_at")
+    buckets = events.groupBy("actor_id", F.floor(secs / gap_seconds).alias("bucket")).agg(
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        _count().alias("events"),
+        _count(is_push()).alias("pushes"),
+        F.sum(F.when(is_push(), F.col("commit_amount")).otherwise(0)).alias("commits"),
+    )
+    order = Window.partitionBy("actor_id").orderBy("bucket")
+    prev_last = F.lag("last_at").over(order)
+    starts = buckets.withColumn(
+        "_new",
+        F.when(
+            prev_last.isNull() | (F.unix_seconds("first_at") - F.unix_seconds(prev_last) > gap_seconds), 1
+        ).otherwise(0),
+    )
+    numbered = starts.withColumn(
+        "session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("actor_id", "session").agg(
+        F.min("first_at").alias("session_start"),
+        F.max("last_at").alias("session_end"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("pushes").cast("bigint").alias("pushes"),
+        F.sum("commits").cast("bigint").alias("commits"),
+    )
+    return sessions.select(
+        "actor_id",
+        "session_start",
+        "session_end",
+        (F.unix_seconds("session_end") - F.unix_seconds("session_start")).cast("bigint").alias("duration_seconds"),
+        "events",
+        "pushes",
+        "commits",
+    )
+
+
+def repo_churn_weekly(events: DataFrame) -> DataFrame:
+    """Per repository and week (Monday, UTC): pushers, and how many are new, returning or lost.
+
+    A pusher is new in a week when it did not push to the repository the
+    week before, returning when it did, and lost when it pushed the week
+    before but not this week. Rows exist for each week up to the table's
+    last week in which the repository had pushers this week or the week
+    before. The week-to-week comparison is a union and an aggregation, not
+    a join, so a hot repository is pre-combined on the map side.
+    """
+    week = F.date_trunc("week", F.col("created_at")).cast("date")
+    last_week = events.agg(F.max(week).alias("last_week")).withColumn("_one", F.lit(1))
+    now = events.where(is_push()).select("repo_id", "actor_id", week.alias("week")).distinct()
+    tagged = now.select("repo_id", "actor_id", "week", F.lit(1).alias("now"), F.lit(0).alias("prev")).unionByName(
+        now.select(
+            "repo_id", "actor_id", F.date_add("week", 7).alias("week"), F.lit(0).alias("now"), F.lit(1).alias("prev")
+        )
+    )
+    per_actor = tagged.groupBy("repo_id", "actor_id", "week").agg(F.max("now").alias("now"), F.max("prev").alias("prev"))
+    per_week = per_actor.groupBy("repo_id", "week").agg(
+        _count(F.col("now") == 1).alias("pushers"),
+        _count((F.col("now") == 1) & (F.col("prev") == 0)).alias("new_pushers"),
+        _count((F.col("now") == 1) & (F.col("prev") == 1)).alias("returning_pushers"),
+        _count((F.col("now") == 0) & (F.col("prev") == 1)).alias("lost_pushers"),
+    )
+    return (
+        per_week.withColumn("_one", F.lit(1))
+        .join(F.broadcast(last_week), "_one")
+        .where(F.col("week") <= F.col("last_week"))
+        .select("repo_id", "week", "pushers", "new_pushers", "returning_pushers", "lost_pushers")
+    )
+
+
 # Reference SQL (DuckDB dialect) over a table named archive_events, used by the
 # tests to check the plans above.
 
@@ -397,3 +478,39 @@ a AS (SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS wee
 SELECT a.cohort_week, a.weeks_since, a.active_actors, s.cohort_size
 FROM a JOIN (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1) AS s USING (cohort_week)
 """
+
+ACTOR_SESSIONS_SQL = """
+WITH e AS (
+  SELECT actor_id, created_at, type, commit_amount,
+         lag(created_at) OVER (PARTITION BY actor_id ORDER BY created_at) AS prev_at
+  FROM archive_events
+), s AS (
+  SELECT *, sum(CASE WHEN prev_at IS NULL OR epoch(created_at) - epoch(prev_at) > 1800 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY actor_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM e
+)
+SELECT actor_id, min(created_at) AS session_start, max(created_at) AS session_end,
+       CAST(epoch(max(created_at)) - epoch(min(created_at)) AS BIGINT) AS duration_seconds,
+       count(*) AS events, count(*) FILTER (WHERE type = 'PushEvent') AS pushes,
+       CAST(coalesce(sum(commit_amount) FILTER (WHERE type = 'PushEvent'), 0) AS BIGINT) AS commits
+FROM s GROUP BY actor_id, session
+"""
+
+REPO_CHURN_WEEKLY_SQL = """
+WITH p AS (
+  SELECT DISTINCT repo_id, actor_id, CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE) AS week
+  FROM archive_events WHERE type = 'PushEvent'
+), lw AS (SELECT max(CAST(date_trunc('week', created_at AT TIME ZONE 'UTC') AS DATE)) AS last_week FROM archive_events),
+k AS (
+  SELECT repo_id, actor_id, week, max(now) AS now, max(prev) AS prev FROM (
+    SELECT repo_id, actor_id, week, 1 AS now, 0 AS prev FROM p
+    UNION ALL SELECT repo_id, actor_id, CAST(week + INTERVAL 7 DAY AS DATE), 0, 1 FROM p
+  ) AS u GROUP BY 1, 2, 3
+)
+SELECT repo_id, week,
+       count(*) FILTER (WHERE now = 1) AS pushers,
+       count(*) FILTER (WHERE now = 1 AND prev = 0) AS new_pushers,
+       count(*) FILTER (WHERE now = 1 AND prev = 1) AS returning_pushers,
+       count(*) FILTER (WHERE now = 0 AND prev = 1) AS lost_pushers
+FROM k, lw WHERE week <= last_week GROUP BY repo_id, week
+"""

@@ -411,3 +411,11 @@ def create_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         ") AS zero_commit_days GROUP BY events_date",
     )
     return spark.table(name)
+
+
+def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.actor_sessions(event_table(spark, tables_dir))
+
+
+def repo_churn_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.repo_churn_weekly(event_table(spark, tables_dir))

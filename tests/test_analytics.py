@@ -27,6 +27,8 @@ ACTIVITY = [
     "hourly_activity_profile",
     "commit_amount_histogram",
     "actor_retention_weekly",
+    "actor_sessions",
+    "repo_churn_weekly",
 ]
 QUALITY = [
     "late_event_report",
@@ -113,3 +115,20 @@ def test_approx_top_repos_bounds(spark, sf_mid):
         assert exact[r.repo_id] >= 0.95 * c20
         assert abs(r.approx_pushes - exact[r.repo_id]) <= 0.02 * exact[r.repo_id]
     assert all(repo in returned for repo, c in exact.items() if c > 1.05 * c20)
+
+
+def test_sessions_gap_boundaries(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 2, 1, 0, 29, 59)
+    offsets = [0, 1800, 3600, 5401, 5402, 90000]
+    rows = [
+        (str(i), base + dt.timedelta(seconds=o), "PushEvent", 7, 1, "", 0, 2, dt.date(2024, 2, 1))
+        for i, o in enumerate(offsets)
+    ]
+    schema = (
+        "id string, created_at timestamp, type string, actor_id bigint, repo_id bigint, "
+        "ref_type string, push_id bigint, commit_amount int, load_date date"
+    )
+    out = sorted(activity.actor_sessions(spark.createDataFrame(rows, schema)).collect(), key=lambda r: r.session_start)
+    assert [(r.events, r.duration_seconds, r.commits) for r in out] == [(3, 3600, 6), (2, 1, 4), (1, 0, 2)]
