@@ -174,8 +174,8 @@ def repo_rank(
     weighted = edges.join(repo_deg, "repo_id").join(actor_deg, "actor_id").checkpoint()
     n = repo_deg.count()
     if n == 0:
-        return weighted.select("repo_id", F.lit(0.0).alias("score"), F.lit(0).cast("bigint").alias("pushers"),
-                               F.lit(0).cast("bigint").alias("rank"))
+        empty = repo_deg.select("repo_id", F.lit(0.0).alias("score"), F.col("repo_deg").alias("pushers"))
+        return empty.withColumn("rank", F.lit(0).cast("bigint"))
     scores = repo_deg.select("repo_id", F.lit(1.0 / n).alias("score")).checkpoint()
     for _ in range(max_rounds):
         to_actor = (

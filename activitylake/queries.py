@@ -23,7 +23,7 @@ from activitylake.plans import table as _table
 from activitylake.plans import views as _views
 from activitylake.plans.table import EventTable
 from activitylake.schema import FLAT_COLUMNS, STORED_COLUMNS
-from activitylake.session import ensure_utc, unique_name, work_dir
+from activitylake.session import checkpoint_root, ensure_utc, unique_name, work_dir
 from activitylake.sources.archive import read_archive_lines, read_raw_events, select_archive_days
 from activitylake.sources.tables import read_event_table, read_import_runs
 
@@ -316,12 +316,12 @@ def repo_pusher_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repo_contributor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _ = work_dir(spark, "components")
+    checkpoint_root(spark)
     return graph.repo_contributor_components(event_table(spark, tables_dir))
 
 
 def repo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _ = work_dir(spark, "repo_rank")
+    checkpoint_root(spark)
     return graph.repo_rank(event_table(spark, tables_dir))
 
 
@@ -329,7 +329,7 @@ def repo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bot_actor_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _ = work_dir(spark, "bot_actor_classifier")
+    checkpoint_root(spark)
     return models.bot_actor_classifier(raw_events(spark, tables_dir))
 
 
