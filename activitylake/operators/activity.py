@@ -480,20 +480,23 @@ FROM a JOIN (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1) AS s
 """
 
 ACTOR_SESSIONS_SQL = """
-WITH e AS (
-  SELECT actor_id, created_at, type, commit_amount,
+WITH t AS (SELECT DISTINCT actor_id, created_at FROM archive_events),
+g AS (
+  SELECT actor_id, created_at,
          lag(created_at) OVER (PARTITION BY actor_id ORDER BY created_at) AS prev_at
-  FROM archive_events
-), s AS (
-  SELECT *, sum(CASE WHEN prev_at IS NULL OR epoch(created_at) - epoch(prev_at) > 1800 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY actor_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session
-  FROM e
+  FROM t
+), n AS (
+  SELECT actor_id, created_at,
+         sum(CASE WHEN prev_at IS NULL OR epoch(created_at) - epoch(prev_at) > 1800 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY actor_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM g
 )
-SELECT actor_id, min(created_at) AS session_start, max(created_at) AS session_end,
-       CAST(epoch(max(created_at)) - epoch(min(created_at)) AS BIGINT) AS duration_seconds,
-       count(*) AS events, count(*) FILTER (WHERE type = 'PushEvent') AS pushes,
-       CAST(coalesce(sum(commit_amount) FILTER (WHERE type = 'PushEvent'), 0) AS BIGINT) AS commits
-FROM s GROUP BY actor_id, session
+SELECT e.actor_id, min(e.created_at) AS session_start, max(e.created_at) AS session_end,
+       CAST(epoch(max(e.created_at)) - epoch(min(e.created_at)) AS BIGINT) AS duration_seconds,
+       count(*) AS events, count(*) FILTER (WHERE e.type = 'PushEvent') AS pushes,
+       CAST(coalesce(sum(e.commit_amount) FILTER (WHERE e.type = 'PushEvent'), 0) AS BIGINT) AS commits
+FROM archive_events e JOIN n USING (actor_id, created_at)
+GROUP BY e.actor_id, n.session
 """
 
 REPO_CHURN_WEEKLY_SQL = """
