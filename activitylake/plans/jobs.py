@@ -169,8 +169,9 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     """Inserts the day's events whose id the table does not hold yet; repeating changes nothing.
 
     Within the batch one row per id is kept: the one from the earliest file
-    (day, then hour as a number). The batch is then anti-joined with the
-    table's ids, so existing rows (duplicates included) never change.
+    (day, then hour as a number). Ids the table already holds are found by a
+    semi-join of the stored ids with the batch's ids and then excluded, so
+    existing rows (duplicates included) never change.
     """
     d = _day(day)
     batch = select_archive_days(raw, d)
@@ -182,7 +183,12 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
         F.min(F.struct("load_date", "_hour", *[c for c in FLAT_COLUMNS if c != "id"])).alias("r")
     )
     picked = first.select("id", *[F.col(f"r.{c}").alias(c) for c in FLAT_COLUMNS if c != "id"], F.col("r.load_date"))
-    fresh = picked.join(table.read().select("id"), "id", "left_anti")
+    # Semi-join first: the stored ids are filtered by the batch's ids, a side
+    # small enough for Spark to broadcast when its measured size allows, so
+    # the table's id column is scanned but not shuffled. The anti-join then
+    # runs against the few ids already present.
+    present = table.read().select("id").join(picked.select("id"), "id", "left_semi").distinct()
+    fresh = picked.join(present, "id", "left_anti")
     inserted = _append(table, fresh.select(*FLAT_COLUMNS, "load_date"), "upsert_events_by_id")
     log.info("upsert_events_by_id %s inserted %d rows", d, inserted)
     return table.read().select(*FLAT_COLUMNS, "load_date")
