@@ -194,19 +194,31 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     return table.read().select(*FLAT_COLUMNS, "load_date")
 
 
+def _is_complete(spark, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     """Rewrites the table with one row per id: the smallest by load day, then the other columns.
 
     The kept rows are a per-id ``min`` aggregate (partially combined before
     the shuffle). They are first written to ``staging_path``, since Spark
     cannot overwrite a table from a plan reading that table, and the table
-    is then overwritten from the staged copy, keeping its partitioning.
+    is then overwritten from the staged copy, keeping its partitioning. If
+    the overwrite is interrupted, running the repair again with the same
+    ``staging_path`` resumes from the complete staged copy instead of
+    reading the half-written table.
     """
-    order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
-    kept = table.read().groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
-    rows = kept.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
-    rows.write.mode("errorifexists").parquet(staging_path)
-    staged = table.spark.read.parquet(staging_path)
+    spark = table.spark
+    if not _is_complete(spark, staging_path):
+        order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
+        kept = table.read().groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
+        rows = kept.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
+        rows.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
     table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
     return table.read().select(*FLAT_COLUMNS, "load_date")
 

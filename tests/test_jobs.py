@@ -165,3 +165,11 @@ def test_scan_gzipped_archive_files(spark):
     assert scan_archive_range(spark, folder, "2024-03-01", "2024-03-09").count() == 2
     with pytest.raises(Exception):
         scan_archive_day(spark, folder, "2024-03-06").count()
+
+
+def test_dedupe_resumes_from_staged_copy(spark, sf_mid):
+    root, table = _table(spark, sf_mid, "dedupe_resume")
+    first = sorted(map(tuple, jobs.dedupe_event_table(table, f"{root}/staging").collect()))
+    table.append(Q.event_table(spark, sf_mid))
+    again = sorted(map(tuple, jobs.dedupe_event_table(table, f"{root}/staging").collect()))
+    assert again == first
