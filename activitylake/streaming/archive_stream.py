@@ -134,9 +134,10 @@ def _first_copy(retention_ms: int):
         if state.exists or rows.empty:
             return
         first = rows.sort_values(["load_date", "_hour"], kind="stable").iloc[[0]]
-        newest = int(pd.Timestamp(rows["_file_hour"].max()).value // 1_000_000)
+        newest = rows["_file_hour"].max()
         state.update((True,))
-        state.setTimeoutTimestamp(newest + retention_ms)
+        if not pd.isna(newest):
+            state.setTimeoutTimestamp(int(pd.Timestamp(newest).value // 1_000_000) + retention_ms)
         yield first[[f.name for f in _DEDUP_OUT.fields]]
 
     return emit
