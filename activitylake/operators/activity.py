@@ -248,12 +248,8 @@ def commit_amount_histogram(events: DataFrame) -> DataFrame:
     """Pushes per commit count and their share of all pushes."""
     pushes = events.where(is_push())
     hist = pushes.groupBy("commit_amount").agg(_count().alias("pushes"))
-    total = hist.agg(F.sum("pushes").alias("_all")).withColumn("_one", F.lit(1))
-    return (
-        hist.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("commit_amount", "pushes", (F.col("pushes") / F.col("_all")).alias("share"))
-    )
+    total = hist.agg(F.sum("pushes")).scalar()
+    return hist.select("commit_amount", "pushes", (F.col("pushes") / total).alias("share"))
 
 
 def actor_retention_weekly(events: DataFrame) -> DataFrame:
@@ -327,7 +323,7 @@ def repo_churn_weekly(events: DataFrame) -> DataFrame:
     a join, so a hot repository is pre-combined on the map side.
     """
     week = F.date_trunc("week", F.col("created_at")).cast("date")
-    last_week = events.agg(F.max(week).alias("last_week")).withColumn("_one", F.lit(1))
+    last_week = events.agg(F.max(week)).scalar()
     now = events.where(is_push()).select("repo_id", "actor_id", week.alias("week")).distinct()
     tagged = now.select("repo_id", "actor_id", "week", F.lit(1).alias("now"), F.lit(0).alias("prev")).unionByName(
         now.select(
@@ -341,11 +337,8 @@ def repo_churn_weekly(events: DataFrame) -> DataFrame:
         _count((F.col("now") == 1) & (F.col("prev") == 1)).alias("returning_pushers"),
         _count((F.col("now") == 0) & (F.col("prev") == 1)).alias("lost_pushers"),
     )
-    return (
-        per_week.withColumn("_one", F.lit(1))
-        .join(F.broadcast(last_week), "_one")
-        .where(F.col("week") <= F.col("last_week"))
-        .select("repo_id", "week", "pushers", "new_pushers", "returning_pushers", "lost_pushers")
+    return per_week.where(F.col("week") <= last_week).select(
+        "repo_id", "week", "pushers", "new_pushers", "returning_pushers", "lost_pushers"
     )
 
 

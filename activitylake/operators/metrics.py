@@ -200,9 +200,11 @@ def devs_created_distinct_repos(events: DataFrame, n: int = 1) -> DataFrame:
 def metrics_invariant_check(events: DataFrame) -> DataFrame:
     """One row checking the metric laws over the table.
 
-    The per actor-day sums are computed once and feed both committer
-    metrics: with all rows and with pushes only. ``m2_m3_overlap`` joins the
-    two sets of actor-days on their keys.
+    The per actor-day sums are computed once, over all rows and over pushes
+    only, so both committer metrics come from one aggregation: an actor-day
+    is in both when its push commits exceed 1 while its commits over all
+    rows stay below 1. ``m5_total`` is computed from the dashboard series
+    itself and enters as a scalar subquery.
     """
     d = events_date(events).alias("events_date")
     per_day = events.groupBy(d, "actor_id").agg(
@@ -217,19 +219,14 @@ def metrics_invariant_check(events: DataFrame) -> DataFrame:
         F.count(
             F.when((F.col("all_commits") < 1) & (F.col("pushes") > 0) & (F.col("push_commits") > 1), F.lit(1))
         ).alias("m2_m3_overlap"),
-    ).withColumn("_one", F.lit(1))
-    m5 = (
-        zero_commit_devs_per_day(events)
-        .agg(F.coalesce(F.sum("dev_number"), F.lit(0)).cast("bigint").alias("m5_total"))
-        .withColumn("_one", F.lit(1))
     )
-    out = summary.join(m5, "_one")
-    return out.select(
+    m5_total = zero_commit_devs_per_day(events).agg(F.coalesce(F.sum("dev_number"), F.lit(0))).scalar()
+    return summary.select(
         "table_rows",
         "m2_m3_overlap",
         "m3_rows",
-        "m5_total",
-        ((F.col("m2_m3_overlap") == 0) & (F.col("m5_total") == F.col("m3_rows"))).alias("ok"),
+        m5_total.cast("bigint").alias("m5_total"),
+        ((F.col("m2_m3_overlap") == 0) & (m5_total == F.col("m3_rows"))).alias("ok"),
     )
 
 
