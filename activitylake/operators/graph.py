@@ -44,11 +44,14 @@ def repo_pusher_overlap(events: DataFrame, k: int = 5, heavy_degree: int = 200)
       actors.
     """
     edges = push_edges(events)
-    pushers = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers"))
-    eligible = pushers.where(F.col("pushers") >= k)
-    e = edges.join(eligible.select("repo_id"), "repo_id", "left_semi")
-    degree = e.groupBy("actor_id").agg(F.count(F.lit(1)).alias("deg"))
-    e = e.join(degree, "actor_id")
+    counts = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers"))
+    eligible = counts.where(F.col("pushers") >= k).select("repo_id")
+    pruned = edges.join(eligible, "repo_id", "left_semi")
+    degree = pruned.groupBy("actor_id").agg(F.count(F.lit(1)).alias("deg"))
+    # Written once to the shared checkpoint folder: the heavy-actor count and
+    # every later join read it instead of recomputing the edges.
+    e = pruned.join(degree, "actor_id").checkpoint()
+    pushers = e.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers"))
     light = e.where(F.col("deg") <= heavy_degree).select("actor_id", "repo_id")
     heavy = e.where(F.col("deg") > heavy_degree).select("actor_id", "repo_id")
     heavy_lists = heavy.groupBy("repo_id").agg(F.array_sort(F.collect_list("actor_id")).alias("hs"))
