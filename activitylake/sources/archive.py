@@ -99,27 +99,21 @@ def scan_archive_range(
     first: str | dt.date,
     last: str | dt.date,
     pattern: str = DEFAULT_FILE_PATTERN,
+    partitioned: bool = False,
 ) -> DataFrame:
     """One read over every archive day of an inclusive range under ``root``.
 
-    Days without files are skipped; ``day_coverage`` reports them.
+    The days form one brace glob, listed once; days without files simply
+    match nothing and are skipped (``day_coverage`` reports them). A range
+    without any file raises ``PATH_NOT_FOUND``.
     """
     lo, hi = _as_date(first), _as_date(last)
+    days = [(lo + dt.timedelta(days=i)).isoformat() for i in range((hi - lo).days + 1)]
+    alternatives = "{" + ",".join(days) + "}"
     base = root.rstrip("/")
-    globs = []
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    day = lo
-    while day <= hi:
-        path = f"{base}/{pattern.format(day=day.isoformat())}"
-        hadoop_path = jvm_fs.Path(path)
-        matches = hadoop_path.getFileSystem(conf).globStatus(hadoop_path)
-        if matches is not None and len(matches) > 0:
-            globs.append(path)
-        day += dt.timedelta(days=1)
-    if not globs:
-        raise FileNotFoundError(f"no archive files under {root} from {lo} to {hi}")
-    return _scan_json(spark, globs)
+    if partitioned:
+        return _scan_json(spark, [f"{base}/{PARTITIONED_FILE_PATTERN.format(day=alternatives)}"], root=base)
+    return _scan_json(spark, [f"{base}/{pattern.format(day=alternatives)}"])
 
 
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -173,3 +173,14 @@ def test_dedupe_resumes_from_staged_copy(spark, sf_mid):
     table.append(Q.event_table(spark, sf_mid))
     again = sorted(map(tuple, jobs.dedupe_event_table(table, f"{root}/staging").collect()))
     assert again == first
+
+
+def test_scan_range_skips_missing_days_and_fails_when_empty(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day in ("2024-03-01", "2024-03-03"):
+        with gzip.open(os.path.join(folder, f"{day}-5.json.gz"), "wt") as fh:
+            fh.write(json.dumps({"id": day, "created_at": f"{day}T05:00:00Z"}) + "\n")
+    got = sorted(r.source_file for r in scan_archive_range(spark, folder, "2024-03-01", "2024-03-04").collect())
+    assert got == ["2024-03-01-5.json.gz", "2024-03-03-5.json.gz"]
+    with pytest.raises(Exception):
+        scan_archive_range(spark, folder, "2024-04-01", "2024-04-02").count()
