@@ -73,3 +73,19 @@ def register_metric_views(table: EventTable, registry: dict[str, str] | None = N
             )
         )
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_metric_views_when_ready(
+    table: EventTable, readiness: DataFrame, load_date: str, registry: dict[str, str] | None = None
+) -> DataFrame | None:
+    """Publishes the metric views only once ``load_date`` is ready.
+
+    ``readiness`` is the per-day report of ``load_readiness``. The views are
+    created (or replaced) when that day's last load attempt succeeded and
+    its rows are stored; otherwise nothing changes and ``None`` is returned,
+    so a scheduler can try again later.
+    """
+    day = readiness.where(F.col("load_date") == F.lit(load_date).cast("date")).select("ready").limit(1).collect()
+    if not day or not day[0].ready:
+        return None
+    return register_metric_views(table, registry)

@@ -184,3 +184,14 @@ def test_scan_range_skips_missing_days_and_fails_when_empty(spark):
     assert got == ["2024-03-01-5.json.gz", "2024-03-03-5.json.gz"]
     with pytest.raises(Exception):
         scan_archive_range(spark, folder, "2024-04-01", "2024-04-02").count()
+
+
+def test_views_wait_for_a_ready_day(spark, sf_mid):
+    from activitylake.operators.quality import load_readiness
+
+    root, table = _table(spark, sf_mid, "ready")
+    readiness = load_readiness(Q.import_runs(spark, sf_mid), table.read())
+    assert views.refresh_metric_views_when_ready(table, readiness, "2024-03-10") is None
+    assert not spark.catalog.tableExists(f"{table.database}.devs_own_more_than_one_repo")
+    counts = views.refresh_metric_views_when_ready(table, readiness, "2024-02-02")
+    assert counts is not None and counts.count() == 4
