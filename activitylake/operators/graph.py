@@ -133,14 +133,23 @@ def repo_contributor_components(events: DataFrame, max_rounds: int = 1000) -> Da
 
     Min-label propagation over the bipartite edges: each round an actor
     takes the smallest label of its repositories and each repository the
-    smallest label of its actors. It stops when no label changes; the label
-    is then the smallest repository id of the component.
+    smallest label of its actors. A label is itself a repository of the same
+    component, so each round also lets a repository take its label's label
+    (pointer jumping), which shortens long chains quickly. It stops when no
+    label changes; the label is then the smallest repository id of the
+    component.
     """
     edges = push_edges(events).checkpoint()
     labels = edges.select("repo_id").distinct().withColumn("label", F.col("repo_id")).checkpoint()
     for _ in range(max_rounds):
         actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("label"))
-        fresh = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("label")).checkpoint()
+        spread = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("repo_id").alias("label"), F.col("label").alias("hop"))
+        fresh = (
+            spread.join(hop, "label", "left")
+            .select("repo_id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         changed = fresh.join(labels.withColumnRenamed("label", "old"), "repo_id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -114,3 +114,10 @@ def test_rank_matches_power_iteration(spark):
         assert abs(out[r].score - s[ri[r]]) < 1e-8
     assert abs(sum(v.score for v in out.values()) - 1) < 1e-9
     assert sorted(v.rank for v in out.values()) == list(range(1, len(repos) + 1))
+
+
+def test_components_on_a_long_chain(spark):
+    # repositories 1..40 chained through actors that each push to two neighbours
+    pairs = [(r, 1000 + r) for r in range(1, 40)] + [(r + 1, 1000 + r) for r in range(1, 40)]
+    out = {r.repo_id: (r.component_id, r.component_size) for r in graph.repo_contributor_components(_pushes(spark, pairs)).collect()}
+    assert out == {r: (1, 40) for r in range(1, 41)}
