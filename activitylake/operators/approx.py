@@ -7,16 +7,14 @@
   mergeable, so daily sketches could be stored and unioned later.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged
   across partitions), rank error at most n / accuracy.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``capacity`` counters, the summaries are summed per key, and every
-  estimate undercounts by at most (total rows) / (capacity + 1).
+* Heavy hitters use Spark's ``approx_top_k``, a frequent-items sketch that
+  tracks at most ``max_tracked`` items per partial aggregate; sketches merge
+  across partitions, and counts are exact while fewer distinct items than
+  the sketch holds have been seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,34 +56,18 @@ def approx_daily_commit_quantiles(events: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["key"].value_counts(), fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"key": counters.index.astype("int64"), "count": counters.to_numpy().astype("int64")})
-
-    return summarize
-
+def approx_top_repos(events: DataFrame, k: int = 20, max_tracked: int = 100_000) -> DataFrame:
+    """The ``k`` repositories with most pushes, from a bounded frequent-items sketch.
 
-def heavy_hitters(keys: DataFrame, key: str, capacity: int) -> DataFrame:
-    """``(key, count)`` Misra-Gries estimates for the most frequent values of ``key``."""
-    summaries = keys.select(F.col(key).cast("bigint").alias("key")).mapInPandas(
-        _misra_gries(capacity), "key bigint, count bigint"
+    One global aggregation: every map task builds a sketch of at most
+    ``max_tracked`` items, the sketches are merged, and the ``k`` heaviest
+    items come out with their estimated counts (ties by smaller id).
+    """
+    sketch = events.where(is_push()).agg(
+        F.call_function("approx_top_k", F.col("repo_id"), F.lit(k), F.lit(max_tracked)).alias("top")
     )
-    return summaries.groupBy("key").agg(F.sum("count").alias("count")).withColumnRenamed("key", key)
-
-
-def approx_top_repos(events: DataFrame, k: int = 20, capacity: int = 100_000) -> DataFrame:
-    """The ``k`` repositories with most pushes, from bounded-memory counters."""
-    counts = heavy_hitters(events.where(is_push()), "repo_id", capacity)
-    keys = [F.col("count").desc(), F.col("repo_id").asc()]
-    top = counts.orderBy(*keys).limit(k)
-    return top.select(
-        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*keys)).cast("int").alias("rank"),
-        "repo_id",
-        F.col("count").cast("double").alias("approx_pushes"),
+    items = sketch.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("repo_id"), F.col("t.count").cast("double").alias("approx_pushes")
     )
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("approx_pushes").desc(), F.col("repo_id").asc())
+    return items.select(F.row_number().over(order).cast("int").alias("rank"), "repo_id", "approx_pushes")
