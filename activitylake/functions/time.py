@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date-time: date, 'T', hours, minutes and seconds, an optional
-# fraction and an optional zone ('Z' or a numeric offset).
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+# An ISO-8601 date-time: date, 'T', hours and minutes, optional seconds with
+# an optional fraction, and an optional zone ('Z', +hh, +hhmm or +hh:mm).
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+# Spark's cast needs seconds; a minute-precision time gets ":00" inserted.
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?![:\d])"
 
 # Hourly archive files are named YYYY-MM-DD-H.json.gz, the hour unpadded.
 ARCHIVE_FILE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
@@ -25,7 +28,8 @@ def parse_event_time(text: Column) -> Column:
     text gives NULL instead of an error (ANSI mode makes a plain cast throw).
     """
     trimmed = F.trim(text)
-    parsed = F.date_trunc("second", trimmed.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(trimmed, _NO_SECONDS, "$1:00")
+    parsed = F.date_trunc("second", with_seconds.try_cast("timestamp"))
     return F.when(trimmed.rlike(ISO_DATE_TIME), parsed)
 
 

@@ -128,7 +128,7 @@ FROM gh_events
 FLATTEN_EVENTS_SQL = r"""
 SELECT id,
        CASE WHEN regexp_matches(trim(created_at),
-                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$')
+                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
             THEN date_trunc('second', try_cast(trim(created_at) AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
        END AS created_at,
        coalesce(type, '') AS type,

@@ -159,7 +159,7 @@ def load_readiness(runs: DataFrame, events: DataFrame, job_name: str = "events_d
 _RAW_FLAT = r"""
 SELECT source_file, id, actor,
        CASE WHEN regexp_matches(trim(created_at),
-                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$')
+                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
             THEN date_trunc('second', try_cast(trim(created_at) AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
        END AS ts,
        coalesce(actor.id, 0) AS actor_id, coalesce(repo.id, 0) AS repo_id,

@@ -110,7 +110,7 @@ VALIDATE_EVENTS_SQL = r"""
 SELECT source_file, id,
        CASE WHEN id IS NULL THEN 'missing_id'
             WHEN NOT coalesce(regexp_matches(trim(created_at),
-                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$'), false)
+                 '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$'), false)
                  OR try_cast(trim(created_at) AS TIMESTAMPTZ) IS NULL THEN 'bad_created_at'
             WHEN coalesce(actor.id, 0) < 0 OR coalesce(repo.id, 0) < 0
                  OR coalesce(payload.push_id, 0) < 0

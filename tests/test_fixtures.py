@@ -152,3 +152,25 @@ def test_flatten_keeps_row_count(spark, sf_mid):
         judge_events(raw).where("reason = 'bad_created_at'").count()
         + judge_events(raw).where("reason = 'missing_id' and created_at is null").count()
     )
+
+
+def test_iso_variants(spark):
+    from activitylake.functions.time import parse_event_time
+
+    cases = {
+        "2024-03-01T00:27:37Z": dt.datetime(2024, 3, 1, 0, 27, 37),
+        "2024-03-01T00:27:37.999+02:00": dt.datetime(2024, 2, 29, 22, 27, 37),
+        "2024-03-01T00:27:37+0200": dt.datetime(2024, 2, 29, 22, 27, 37),
+        "2024-03-01T00:27:37-03": dt.datetime(2024, 3, 1, 3, 27, 37),
+        "2024-03-01T00:27Z": dt.datetime(2024, 3, 1, 0, 27, 0),
+        "2024-03-01T00:27+01:00": dt.datetime(2024, 2, 29, 23, 27, 0),
+        " 2024-03-01T00:27:37Z ": dt.datetime(2024, 3, 1, 0, 27, 37),
+        "2024-03-01": None,
+        "2024-03-01 00:27:37": None,
+        "2024-02-30T00:00:00Z": None,
+        "junk": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.t for r in df.select("s", parse_event_time(F.col("s")).alias("t")).collect()}
+    assert got == cases

@@ -15,7 +15,7 @@ from activitylake import queries as Q
 from activitylake.operators.validate import judge_archive_lines
 from tests.conftest import data_root
 
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
