@@ -62,6 +62,25 @@ def bot_activity_share(raw: DataFrame) -> DataFrame:
     )
 
 
+def org_activity_daily(raw: DataFrame) -> DataFrame:
+    """Per owning organization and UTC day: valid events, distinct actors and repositories, pushes, commits.
+
+    Reads the raw ``org`` field, which the flat table does not keep; events
+    without an organization are left out.
+    """
+    valid = judge_events(raw, keep=("source_file", "org")).where(
+        F.col("reason").isNull() & F.col("org.id").isNotNull()
+    )
+    push = F.col("type") == "PushEvent"
+    return valid.groupBy(F.col("org.id").alias("org_id"), event_date(F.col("created_at")).alias("events_date")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("actor_id").alias("actors"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.count(F.when(push, F.lit(1))).alias("pushes"),
+        F.coalesce(F.sum(F.when(push, F.col("commit_amount"))), F.lit(0)).cast("bigint").alias("commits"),
+    )
+
+
 def _day_spine(spark: SparkSession, first: str | dt.date, last: str | dt.date) -> DataFrame:
     lo = dt.date.fromisoformat(str(first))
     hi = dt.date.fromisoformat(str(last))
@@ -157,7 +176,7 @@ def load_readiness(runs: DataFrame, events: DataFrame, job_name: str = "events_d
 # the tests to check the reports above.
 
 _RAW_FLAT = r"""
-SELECT source_file, id, actor,
+SELECT source_file, id, actor, coalesce(type, '') AS type, org.id AS org_id,
        CASE WHEN regexp_matches(trim(created_at),
                  '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
             THEN date_trunc('second', try_cast(trim(created_at) AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
@@ -174,6 +193,16 @@ WHERE id IS NOT NULL AND ts IS NOT NULL AND actor_id >= 0 AND repo_id >= 0 AND p
   AND commit_amount <= 65535
 """
 
+ORG_ACTIVITY_DAILY_SQL = f"""
+SELECT org_id, CAST(ts AS DATE) AS events_date, count(*) AS events,
+       count(DISTINCT actor_id) AS actors, count(DISTINCT repo_id) AS repos,
+       count(*) FILTER (WHERE type = 'PushEvent') AS pushes,
+       CAST(coalesce(sum(commit_amount) FILTER (WHERE type = 'PushEvent'), 0) AS BIGINT) AS commits
+FROM ({_VALID}) AS v
+WHERE org_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
 LATE_EVENT_REPORT_SQL = f"""
 SELECT load_date, count(*) AS rows,
        count(*) FILTER (WHERE CAST(ts AS DATE) < load_date) AS late_rows,

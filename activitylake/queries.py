@@ -419,3 +419,7 @@ def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_churn_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.repo_churn_weekly(event_table(spark, tables_dir))
+
+
+def org_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.org_activity_daily(raw_events(spark, tables_dir))

@@ -37,6 +37,7 @@ QUALITY = [
     "day_coverage",
     "archive_file_coverage",
     "load_readiness",
+    "org_activity_daily",
 ]
 
 
