@@ -1,8 +1,10 @@
 """Time expressions: ISO-8601 parsing, UTC dates and months, archive file times.
 
 All of them are built-in Catalyst expressions, so they stay inside
-whole-stage code generation. They assume the session time zone is UTC
-(see ``activitylake.session.ensure_utc``).
+whole-stage code generation. Dates, months, hours and week starts are
+computed from epoch seconds, so they are UTC whatever the session time zone;
+only text without a zone is read in the session zone, which
+``activitylake.session.ensure_utc`` pins to UTC.
 """
 
 from __future__ import annotations
@@ -33,19 +35,37 @@ def parse_event_time(text: Column) -> Column:
     return F.when(trimmed.rlike(ISO_DATE_TIME), parsed)
 
 
+SECONDS_PER_DAY = 86400
+
+
 def event_date(ts: Column) -> Column:
     """UTC calendar date of an event time."""
-    return F.to_date(ts)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
+
+
+def month_key(day: Column) -> Column:
+    """Month key year*100+month of a date, for example 202403."""
+    return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
 def event_month(ts: Column) -> Column:
-    """Month key year*100+month of an event time, for example 202403."""
-    return (F.year(ts) * 100 + F.month(ts)).cast("int")
+    """Month key year*100+month of an event time in UTC, for example 202403."""
+    return month_key(event_date(ts))
 
 
 def event_hour(ts: Column) -> Column:
     """Hour 0-23 of an event time in UTC."""
-    return F.hour(ts).cast("int")
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date (weeks start on Monday)."""
+    return F.next_day(F.date_sub(day, 7), "Mon")
+
+
+def day_start_seconds(day: Column) -> Column:
+    """Epoch seconds of 00:00 UTC on a date."""
+    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
 
 
 def archive_day(source_file: Column) -> Column:
@@ -60,6 +80,4 @@ def archive_hour(source_file: Column) -> Column:
 
 def archive_hour_start(source_file: Column) -> Column:
     """Start of the UTC hour an archive file covers."""
-    return F.timestamp_seconds(
-        F.unix_seconds(archive_day(source_file).cast("timestamp")) + archive_hour(source_file) * 3600
-    )
+    return F.timestamp_seconds(day_start_seconds(archive_day(source_file)) + archive_hour(source_file) * 3600)

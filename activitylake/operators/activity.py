@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from activitylake.functions.time import event_hour, event_month
+from activitylake.functions.time import event_date, event_hour, event_month, week_start
 from activitylake.operators.metrics import events_date, is_push, is_repo_creation
 
 WATCH = "WatchEvent"
@@ -254,7 +254,7 @@ def commit_amount_histogram(events: DataFrame) -> DataFrame:
 
 def actor_retention_weekly(events: DataFrame) -> DataFrame:
     """Weekly cohorts by first activity (weeks start Monday, UTC) and their later activity."""
-    weeks = events.select("actor_id", F.date_trunc("week", F.col("created_at")).cast("date").alias("week")).distinct()
+    weeks = events.select("actor_id", week_start(event_date(F.col("created_at"))).alias("week")).distinct()
     cohort = F.min("week").over(Window.partitionBy("actor_id"))
     tagged = weeks.withColumn("cohort_week", cohort).withColumn(
         "weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int")
@@ -322,7 +322,7 @@ def repo_churn_weekly(events: DataFrame) -> DataFrame:
     before. The week-to-week comparison is a union and an aggregation, not
     a join, so a hot repository is pre-combined on the map side.
     """
-    week = F.date_trunc("week", F.col("created_at")).cast("date")
+    week = week_start(event_date(F.col("created_at")))
     last_week = events.agg(F.max(week)).scalar()
     now = events.where(is_push()).select("repo_id", "actor_id", week.alias("week")).distinct()
     tagged = now.select("repo_id", "actor_id", "week", F.lit(1).alias("now"), F.lit(0).alias("prev")).unionByName(

@@ -7,7 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitylake.functions.time import archive_day, archive_hour, event_date, event_month
+from activitylake.functions.time import (
+    archive_day,
+    archive_hour,
+    day_start_seconds,
+    event_date,
+    event_month,
+    month_key,
+)
 from activitylake.operators.validate import judge_archive_lines, judge_events
 
 BOT_SUFFIX = "[bot]"
@@ -17,13 +24,13 @@ def late_event_report(raw: DataFrame) -> DataFrame:
     """Per archive day: valid rows, rows from earlier or later days or another month, worst lag."""
     valid = judge_events(raw).where(F.col("reason").isNull())
     d = event_date(F.col("created_at"))
-    lag = F.unix_seconds(F.col("load_date").cast("timestamp")) - F.unix_seconds("created_at")
+    lag = day_start_seconds(F.col("load_date")) - F.unix_seconds("created_at")
     return valid.groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(d < F.col("load_date"), F.lit(1))).alias("late_rows"),
         F.count(F.when(d > F.col("load_date"), F.lit(1))).alias("early_rows"),
         F.count(
-            F.when(event_month(F.col("created_at")) != event_month(F.col("load_date").cast("timestamp")), F.lit(1))
+            F.when(event_month(F.col("created_at")) != month_key(F.col("load_date")), F.lit(1))
         ).alias("other_month_rows"),
         F.max(F.when(d < F.col("load_date"), lag)).cast("bigint").alias("max_lag_seconds"),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
-    Event dates, months and hours are defined in UTC; with any other session
-    zone ``to_date`` and ``hour`` would move events across day boundaries.
+    Event dates, months and hours are computed in UTC whatever the zone, but
+    time text without an offset is read in the session zone, and timestamps
+    are shown in it; UTC keeps both aligned with the archive.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -133,3 +133,29 @@ def test_sessions_gap_boundaries(spark):
     )
     out = sorted(activity.actor_sessions(spark.createDataFrame(rows, schema)).collect(), key=lambda r: r.session_start)
     assert [(r.events, r.duration_seconds, r.commits) for r in out] == [(3, 3600, 6), (2, 1, 4), (1, 0, 2)]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf_mid):
+    from activitylake.sources.tables import read_event_table
+
+    path = f"{sf_mid}/archive_events.parquet"
+    jobs = [
+        activity.daily_type_counts,
+        activity.hourly_activity_profile,
+        activity.event_type_rollup,
+        activity.actor_retention_weekly,
+        activity.repo_churn_weekly,
+        activity.actor_push_streaks,
+    ]
+
+    def run():
+        events = read_event_table(spark, path)
+        return [sorted(map(tuple, job(events).collect()), key=repr) for job in jobs]
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
