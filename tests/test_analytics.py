@@ -119,6 +119,7 @@ def test_approx_top_repos_bounds(spark, sf_mid):
 
 
 def test_sessions_gap_boundaries(spark):
+    # made-up pushes for the test, spaced around the 30-minute gap
     import datetime as dt
 
     base = dt.datetime(2024, 2, 1, 0, 29, 59)

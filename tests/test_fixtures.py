@@ -72,6 +72,7 @@ def test_sample_golden(spark, corrected):
         assert [r[0] for r in m5] == [1] * 6
 
 
+# Made-up single records for the test, several deliberately broken.
 BASE = {"id": "x", "created_at": "2020-06-08T00:59:32Z"}
 
 # (change to the base record, expected reason, expected (actor_id, repo_id, commit_amount, month))

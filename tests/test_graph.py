@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows
 
 
 def _pushes(spark, pairs):
+    """Made-up push rows for the test, one per (repo, actor) pair."""
     rows = [
         (str(i), dt.datetime(2024, 2, 1, 10), "PushEvent", actor, repo, "", 0, 1, dt.date(2024, 2, 1))
         for i, (repo, actor) in enumerate(pairs)

@@ -81,6 +81,7 @@ def test_reload_is_idempotent_and_keeps_other_days(spark, sf_mid):
 
 
 def test_reload_drops_partitions_the_new_load_does_not_fill(spark):
+    # made-up stored rows for the test
     root = work_dir(spark, "stale")
     table = EventTable(spark, unique_name("github_data"), "events", f"{root}/warehouse").create()
     old = spark.createDataFrame(
@@ -148,6 +149,7 @@ def test_date_filter_prunes_partitions(spark, sf_mid):
 
 
 def test_scan_gzipped_archive_files(spark):
+    # made-up archive events for the test
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events = [
         {"id": "1", "type": "PushEvent", "created_at": "2024-03-05T10:00:00Z", "actor": {"id": 5, "login": "a"},
@@ -176,6 +178,7 @@ def test_dedupe_resumes_from_staged_copy(spark, sf_mid):
 
 
 def test_scan_range_skips_missing_days_and_fails_when_empty(spark):
+    # made-up archive files for the test
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for day in ("2024-03-01", "2024-03-03"):
         with gzip.open(os.path.join(folder, f"{day}-5.json.gz"), "wt") as fh:

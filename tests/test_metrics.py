@@ -45,6 +45,7 @@ def _row(i, ts, type_, actor, repo=1, ref="", commits=0):
 
 
 def test_thresholds(spark):
+    # made-up flat rows for the test
     rows = [
         _row(1, "2024-02-01 09:00:00", "CreateEvent", 1, ref="repository"),
         _row(2, "2024-02-01 09:00:00", "CreateEvent", 1, ref="branch"),
