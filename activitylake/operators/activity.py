@@ -122,13 +122,14 @@ def new_repos_daily(events: DataFrame) -> DataFrame:
 def create_to_first_push(events: DataFrame, within_seconds: int = SECONDS_PER_WEEK) -> DataFrame:
     """For each created repository, its first push within ``within_seconds`` of creation.
 
-    The creations reduce to one row per repository; pushes are reduced to
-    their distinct ``(repo_id, created_at)`` before the equi-join on
-    ``repo_id``, and adaptive execution splits a hot repository's join
-    partition (skew join) rather than sending it to one task.
+    The creations reduce to one row per repository. Pushes join that side
+    directly on ``repo_id`` (a minimum needs no deduplication first), so
+    only pushes to created repositories survive; adaptive execution
+    broadcasts the creations when their measured size allows, and otherwise
+    splits a hot repository's join partition (skew join).
     """
     created = events.where(is_repo_creation()).groupBy("repo_id").agg(F.min("created_at").alias("created_at_first"))
-    pushes = events.where(is_push()).select("repo_id", F.col("created_at").alias("push_at")).distinct()
+    pushes = events.where(is_push()).select("repo_id", F.col("created_at").alias("push_at"))
     joined = pushes.join(created, "repo_id").where(
         (F.col("push_at") >= F.col("created_at_first"))
         & (F.unix_seconds("push_at") - F.unix_seconds("created_at_first") <= within_seconds)
