@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activitylake.llm.text import offsets, pieces
+from activitylake.llm.text import bounded_sample, offsets, pieces
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -93,13 +93,8 @@ class LanguageModel:
 
         Rows without text or language are passed over.
         """
-        known = rows.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-        sizes = known.groupBy(lang).count().collect()
-        if not sizes:
-            return cls([], np.zeros((BUCKETS, 0), dtype=np.float32), **settings)
-        share = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, min(1.0, texts_per_lang / n))])
-        picked = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share[F.col(lang)] * 1_000_000
-        counts = count_trigrams(known.where(picked), text, lang).toPandas()
+        known = bounded_sample(rows.where(F.col(text).isNotNull()), lang, texts_per_lang, text)
+        counts = count_trigrams(known, text, lang).toPandas()
         langs = sorted(counts["lang"].unique())
         n = np.full((BUCKETS, len(langs)), smoothing)
         np.add.at(n, (counts["bucket"].to_numpy(), np.searchsorted(langs, counts["lang"])), counts["n"].to_numpy())

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activitylake.llm.ann import nearest_vectors
 from activitylake.llm.decontaminate import covered_words, find_benchmark
 from activitylake.llm.language import LanguageModel, identify_language
 from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.simhash import simhash_groups
 from activitylake.llm.text import held_out
+from activitylake.llm.toxicity import ToxicityModel
+from activitylake.llm.url_filter import judge_urls
 
 #: Session setting with the secret that pseudonyms depend on, and its value where it is unset.
 PSEUDONYM_KEY = ("spark.activitylake.pseudonymKey", "not a secret")
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -57,3 +62,22 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with small sources lifted: a source weighs its number of documents to the power of 0.7."""
     return mix_sources(_table(spark, tables_dir, "documents"), exponent=0.7)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is: doc_id, held_out, score, predicted."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labelled = documents.where(~held_out()).join(_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = documents.select("doc_id", held_out().alias("held_out"), ToxicityModel.fit(labelled).score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every page by its address: page_id, host, path, rule, verdict, log_odds."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest other vectors of every 50th embedding: query_id, rank, vec_id, score."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)

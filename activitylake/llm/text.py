@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 4 << 20
@@ -43,3 +43,17 @@ def offsets(counts: Sequence[int]) -> np.ndarray:
     out = np.zeros(len(counts) + 1, dtype=np.int64)
     np.cumsum(counts, out=out[1:])
     return out
+
+
+def bounded_sample(rows: DataFrame, by: str, limit: int, key: str = "text") -> DataFrame:
+    """About ``limit`` rows of each value of ``by``, picked by the hash of ``key``, or all if there are fewer.
+
+    For fitting classifiers: ``by`` holds labels, so it has few values. Rows
+    where it is null are left out.
+    """
+    known = rows.where(F.col(by).isNotNull())
+    sizes = known.groupBy(by).count().collect()
+    if not sizes:
+        return known
+    share = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, min(1.0, limit / n))])
+    return known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share[F.col(by)] * 1_000_000)
