@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from activitylake.llm.ann import nearest_vectors
 from activitylake.llm.decontaminate import covered_words, find_benchmark
 from activitylake.llm.language import LanguageModel, identify_language
+from activitylake.llm.license_scan import find_licenses
 from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import pseudonymize
+from activitylake.llm.repeated_text import remove_repeated_text
 from activitylake.llm.simhash import simhash_groups
 from activitylake.llm.text import held_out
 from activitylake.llm.toxicity import ToxicityModel
@@ -81,3 +83,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest other vectors of every 50th embedding: query_id, rank, vec_id, score."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without repeated strings of 200 bytes: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    return remove_repeated_text(_table(spark, tables_dir, "documents"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document: doc_id, n_licenses, licenses (sorted names), shares (of each notice's shingles)."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", find_licenses(F.col("text")).alias("found"))
+    names = F.array_sort(F.map_keys("found"))
+    shares = F.transform(names, lambda name: F.element_at("found", name))
+    return found.select("doc_id", F.size("found").cast("long").alias("n_licenses"), names.alias("licenses"), shares.alias("shares"))
