@@ -74,11 +74,12 @@ def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low, high in pieces(batch["text"], 1 << 20):
             text, first, count, place, anchor = stretches([(t or "").encode() for t in batch["text"].iloc[low:high]])
-            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "first": first, "count": count, "place": place, "anchor": anchor})
+            packed = first << 16 | count << 8 | place - first
+            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "stretch": packed, "anchor": anchor})
 
 
 def _send_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.DataFrame]:
-    """Sort the stretches of the texts at hand into a front-coded run for each merge; equal ones are sent once, with all their places."""
+    """Sort the marked stretches of the texts at hand into a front-coded run for each merge; equal ones are sent once, with all their places."""
     runs: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int]]]] = defaultdict(dict)
     size = 0
 
@@ -94,12 +95,14 @@ def _send_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Data
     for batch in batches:
         for doc, value, found in zip(batch["doc"], batch["text"], batch["found"], strict=True):
             data = value.encode()
-            for s in found:
-                first, place, parts = s["first"], s["place"], s["parts"]
-                right, left = data[place : first + s["count"] - 1 + WINDOW], data[first:place][::-1]
+            for packed in found.tolist():
+                parts, first, count, before = packed >> 48, packed >> 16 & 0xFFFFFFFF, packed >> 8 & 0xFF, packed & 0xFF
+                place = first + before
+                right, left = data[place : first + count - 1 + WINDOW], data[first:place][::-1]
+                anchor = zlib.crc32(right[:ANCHOR])
                 part = zlib.crc32(left, zlib.crc32(right)) % parts
                 for other in range(parts):
-                    cell = (s["anchor"] + min(part, other) * 7919 + max(part, other) * 104_729) % merges
+                    cell = (anchor + min(part, other) * 7919 + max(part, other) * 104_729) % merges
                     places = runs[cell].setdefault((right, left), [])
                     size += 16 if places else len(right) + len(left) + 200
                     places.append((doc, first))
@@ -200,17 +203,19 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts are empty. A repeated row is an occurrence like any other.
     """
     spark = docs.sparkSession
-    keyed = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("doc"))
+    keyed = docs.select(F.xxhash64(doc_id, text).alias("doc"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     path = work_dir(spark, "stretches")
-    found = keyed.select("doc", "text").mapInPandas(_find_stretches, "doc long, first int, count int, place int, anchor long")
+    found = keyed.select("doc", "text").mapInPandas(_find_stretches, "doc long, stretch long, anchor long")
     found.write.parquet(path)
     found = spark.read.parquet(path)
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
-    mine = found.join(again, "anchor").groupBy("doc").agg(F.collect_set(F.struct("first", "count", "place", "anchor", "parts")).alias("found"))
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.ceil(F.col("n") / GROUP).alias("parts"))
+    marked = F.shiftleft("parts", 48).bitwiseOR(F.col("stretch"))
+    mine = found.join(again, "anchor").groupBy("doc").agg(F.collect_set(marked).alias("found"))
     merges = max(1, found.count() * 2 * WINDOW // MERGE_BYTES)
     run = "merge long, shared array<int>, rest array<binary>, before array<binary>, copies array<int>, docs array<long>, firsts array<int>"
-    runs = keyed.select("doc", "text").join(mine, "doc").mapInPandas(lambda batches: _send_runs(batches, merges), run)
+    runs = keyed.join(mine, "doc").mapInPandas(lambda batches: _send_runs(batches, merges), run)
     ranges = runs.groupBy("merge").applyInPandas(_merge, "doc long, low int, high int")
+    # The texts meet ``mine`` and ``cuts`` with the same columns, so that Spark shuffles them once.
     cuts = ranges.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))
     _cut.__annotations__ = {"texts": pd.Series, "lows": pd.Series, "highs": pd.Series, "return": pd.DataFrame}
     left = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "cuts.low", "cuts.high")
