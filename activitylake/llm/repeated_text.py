@@ -30,7 +30,7 @@ WINDOW, ANCHOR = 200, 32
 ANCHORS = WINDOW - ANCHOR + 1
 #: Bits for the place of an anchor among the texts that are looked at together.
 PLACE_BITS = 28
-#: Stretches of one anchor that are compared in one go; more are dealt out as pairs of parts.
+#: Different stretches of one anchor that are compared in one go; more are dealt out as pairs of parts.
 GROUP = 8192
 #: Bytes of stretches for each merge, and in a task's memory before it sends its runs.
 MERGE_BYTES, RUN_BYTES = 16 << 20, 64 << 20
@@ -48,13 +48,13 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with one anchor: text number, first window, number of windows, anchor's place, anchor's hash."""
+    """Stretches of windows with one anchor: text number, first window, number of windows, anchor's place, anchor's hash, hash of all its bytes."""
     sizes = np.array([len(t) for t in texts])
     bounds = offsets(sizes)
     if bounds[-1] >= 1 << PLACE_BITS:
         raise ValueError(f"a text has over {1 << PLACE_BITS} bytes")
     if bounds[-1] < WINDOW:
-        return tuple(np.empty(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.empty(0, dtype=np.int64) for _ in range(6))
     hashes = anchor_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
     places = np.arange(len(hashes), dtype=np.uint64)
     keys = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | places
@@ -67,15 +67,19 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     whole = np.arange(n) + WINDOW <= bounds[text + 1]
     change = np.flatnonzero(np.diff(anchors, prepend=-1) | np.diff(text, prepend=-1) | np.diff(whole.astype(np.int8), prepend=-1))
     first, count = change[whole[change]], np.diff(change, append=n)[whole[change]]
-    return text[first], first - bounds[text[first]], count, anchors[first] - bounds[text[first]], hashes[anchors[first]].view(np.int64)
+    whole = np.zeros(len(first), dtype=np.uint64)
+    for step in range(0, ANCHORS - 1 + WINDOW, ANCHOR):
+        whole = whole * np.uint64(0x9E3779B97F4A7C15) + hashes[first + np.minimum(step, count - 1 + WINDOW - ANCHOR)]
+    anchor = hashes[anchors[first]].view(np.int64)
+    return text[first], first - bounds[text[first]], count, anchors[first] - bounds[text[first]], anchor, (whole >> np.uint64(32)).astype(np.int32)
 
 
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low, high in pieces(batch["text"], 1 << 20):
-            text, first, count, place, anchor = stretches([(t or "").encode() for t in batch["text"].iloc[low:high]])
+            text, first, count, place, anchor, whole = stretches([(t or "").encode() for t in batch["text"].iloc[low:high]])
             packed = first << 16 | count << 8 | place - first
-            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "stretch": packed, "anchor": anchor})
+            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "stretch": packed, "anchor": anchor, "whole": whole})
 
 
 def _send_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.DataFrame]:
@@ -101,8 +105,7 @@ def _send_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Data
                 right, left = data[place : first + count - 1 + WINDOW], data[first:place][::-1]
                 anchor = zlib.crc32(right[:ANCHOR])
                 part = zlib.crc32(left, zlib.crc32(right)) % parts
-                for other in range(parts):
-                    cell = (anchor + min(part, other) * 7919 + max(part, other) * 104_729) % merges
+                for cell in {(anchor + min(part, other) * 7919 + max(part, other) * 104_729) % merges for other in range(parts)}:
                     places = runs[cell].setdefault((right, left), [])
                     size += 16 if places else len(right) + len(left) + 200
                     places.append((doc, first))
@@ -205,10 +208,13 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     keyed = docs.select(F.xxhash64(doc_id, text).alias("doc"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     path = work_dir(spark, "stretches")
-    found = keyed.select("doc", "text").mapInPandas(_find_stretches, "doc long, stretch long, anchor long")
+    found = keyed.select("doc", "text").mapInPandas(_find_stretches, "doc long, stretch long, anchor long, whole int")
     found.write.parquet(path)
     found = spark.read.parquet(path)
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.ceil(F.col("n") / GROUP).alias("parts"))
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    frequent = found.join(again.where(F.col("n") > GROUP).select("anchor"), "anchor").select("anchor", "whole").distinct().groupBy("anchor")
+    frequent = frequent.count().where(F.col("count") > GROUP).select("anchor", F.ceil(F.col("count") / GROUP).alias("parts")).checkpoint()
+    again = again.join(frequent, "anchor", "left").select("anchor", F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))
     marked = F.shiftleft("parts", 48).bitwiseOR(F.col("stretch"))
     mine = found.join(again, "anchor").groupBy("doc").agg(F.collect_set(marked).alias("found"))
     merges = max(1, found.count() * 2 * WINDOW // MERGE_BYTES)
