@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from activitylake.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with a ``name`` column holding each row's 1-based position in ``order``.
@@ -19,9 +21,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     The order must be total (unique keys), otherwise tied rows get distinct
     ranks in an arbitrary order.
     """
-    # A fixed partition count: adaptive execution never coalesces such a
-    # shuffle, so both reads of it (counts and numbering) see the same
-    # partitions.
+    # The numbered rows are a checkpoint: planned anew for the counts, the
+    # range partitioning would sample other bounds than for the numbers.
+    checkpoint_root(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
@@ -29,7 +31,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
     # monotonically_increasing_id holds the partition index in the upper
     # 31 bits and the position inside the partition in the lower 33 bits.
-    local = local.withColumn("_local", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1)
+    local = local.withColumn("_local", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1).checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

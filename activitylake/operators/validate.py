@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from activitylake.functions.time import archive_day
 from activitylake.operators.flatten import flat_columns
-from activitylake.schema import CORRUPT_COLUMN, MAX_COMMIT_AMOUNT, RAW_TEXT_SCHEMA
+from activitylake.schema import CORRUPT_COLUMN, MAX_COMMIT_AMOUNT, LINE_SCHEMA
 
 REASONS = ("malformed", "missing_id", "bad_created_at", "out_of_range")
 
@@ -72,30 +72,33 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     Lines holding only white space are skipped. The result has the raw
     nested columns flattening reads, ``source_file``, ``line_no``, the raw
     ``line`` and ``_malformed``. ``from_json`` runs in permissive mode with a
-    corrupt-record column, so one bad line never fails the job; a line that
-    parses to NULL (the literal ``null``) is malformed too.
+    corrupt-record column, so one bad line never fails the job. Each line is
+    read as the elements of a list, which must come out as one object: the
+    parser would ignore text behind a complete object otherwise.
     """
-    parsed = lines.where(F.trim(F.col("line")) != "").select(
+    parsed = lines.where(F.col("line").rlike(r"\S")).select(
         "source_file",
         "line_no",
         "line",
         F.from_json(
-            F.col("line"),
-            RAW_TEXT_SCHEMA,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-        ).alias("j"),
+            F.concat(F.lit('{"e":['), F.col("line"), F.lit("]}")),
+            LINE_SCHEMA,
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"},
+        ).alias("parsed"),
     )
+    event = F.get("parsed.e", F.lit(0))
+    single = F.col(f"parsed.{CORRUPT_COLUMN}").isNull() & (F.size("parsed.e") == 1) & event.isNotNull()
     return parsed.select(
         "source_file",
         "line_no",
         "line",
-        F.col("j.id").alias("id"),
-        F.col("j.type").alias("type"),
-        F.col("j.created_at").alias("created_at"),
-        F.col("j.actor").alias("actor"),
-        F.col("j.repo").alias("repo"),
-        F.col("j.payload").alias("payload"),
-        (F.col("j").isNull() | F.col(f"j.{CORRUPT_COLUMN}").isNotNull()).alias("_malformed"),
+        event["id"].alias("id"),
+        event["type"].alias("type"),
+        event["created_at"].alias("created_at"),
+        event["actor"].alias("actor"),
+        event["repo"].alias("repo"),
+        event["payload"].alias("payload"),
+        (~F.coalesce(single, F.lit(False))).alias("_malformed"),
     )
 
 

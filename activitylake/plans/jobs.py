@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from activitylake.functions.time import archive_hour
 from activitylake.operators.validate import judge_archive_lines, judge_events
-from activitylake.plans.table import EventTable
-from activitylake.schema import FLAT_COLUMNS
+from activitylake.plans.table import EventTable, stored_rows
+from activitylake.schema import FLAT_COLUMNS, STORED_COLUMNS
+from activitylake.session import work_dir
 from activitylake.sources.archive import select_archive_days
 
 log = logging.getLogger("activitylake.jobs")
 
+#: Marks a staged copy of the table that a finished repair has put in place.
+USED = "_USED"
 REJECT_COLUMNS = ["source", "source_file", "line_no", "id", "reason", "raw", "load_date"]
 
 
@@ -63,16 +66,18 @@ def _rejects_nested(judged: DataFrame) -> DataFrame:
     )
 
 
-def write_rejects(rejects: DataFrame, path: str, replace_days: bool = False) -> int:
-    """Appends rejected rows under ``path``; with ``replace_days`` their days are replaced."""
+def write_rejects(rejects: DataFrame, path: str, replace_day: str | None = None) -> int:
+    """Appends rejected rows under ``path``.
+
+    With ``replace_day``, the day they all belong to, they replace what was
+    rejected of it before, even if nothing is rejected now.
+    """
     seen = Observation("rejected")
     out = rejects.select(*REJECT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.partitionBy("load_date")
-    if replace_days:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if replace_day:
+        out.drop("load_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/load_date={replace_day}")
     else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+        out.write.partitionBy("load_date").mode("append").parquet(path)
     return int(seen.get["rows"])
 
 
@@ -80,10 +85,15 @@ def _valid(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*FLAT_COLUMNS, "load_date")
 
 
-def _append(table: EventTable, rows: DataFrame, name: str) -> int:
+def _append(table: EventTable, rows: DataFrame, name: str) -> DataFrame:
+    """Appends the rows and returns them as stored, from a copy written before, so the input is read once."""
+    path = work_dir(table.spark, name)
     seen = Observation(name)
-    table.append(rows, seen)
-    return int(seen.get["rows"])
+    stored_rows(rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    log.info("%s appends %d rows", name, seen.get["rows"])
+    staged = table.spark.read.parquet(path)
+    table.append(staged.select(*FLAT_COLUMNS, "load_date"))
+    return staged.select(*STORED_COLUMNS)
 
 
 def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataFrame:
@@ -91,8 +101,7 @@ def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataF
 
     ``raw`` holds raw events with ``source_file`` (a raw table or a file
     scan); rows are chosen by the day their file names. Everything is
-    appended, even if the day was loaded before. Returns the stored rows of
-    that archive day.
+    appended, even if the day was loaded before. Returns the rows appended.
     """
     d = _day(day)
     batch = select_archive_days(raw, d)
@@ -102,9 +111,7 @@ def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataF
         F.concat(F.lit(f"invalid event in archive day {d}: "), F.col("reason"), F.lit(" in "), F.col("source_file"))
     )
     guarded = judged.withColumn("id", F.when(F.col("reason").isNull(), F.col("id")).otherwise(failure.cast("string")))
-    appended = _append(table, guarded.select(*FLAT_COLUMNS, "load_date"), "daily_import")
-    log.info("daily_import %s appended %d rows", d, appended)
-    return table.read().where(F.col("load_date") == F.lit(d).cast("date"))
+    return _append(table, guarded.select(*FLAT_COLUMNS, "load_date"), "daily_import")
 
 
 def daily_import_quarantine(
@@ -116,9 +123,8 @@ def daily_import_quarantine(
     _require_rows(batch, d)
     judged = _judged(batch)
     rejected = write_rejects(_rejects_nested(judged), rejects_path)
-    appended = _append(table, _valid(judged), "daily_import_quarantine")
-    log.info("daily_import_quarantine %s appended %d rows, rejected %d", d, appended, rejected)
-    return table.read().where(F.col("load_date") == F.lit(d).cast("date"))
+    log.info("daily_import_quarantine %s rejected %d rows", d, rejected)
+    return _append(table, _valid(judged), "daily_import_quarantine")
 
 
 def text_archive_import(table: EventTable, rejects_path: str, lines: DataFrame) -> DataFrame:
@@ -128,13 +134,8 @@ def text_archive_import(table: EventTable, rejects_path: str, lines: DataFrame)
         F.lit("text").alias("source"), "source_file", "line_no", "id", "reason", F.col("line").alias("raw"), "load_date"
     )
     rejected = write_rejects(rejects, rejects_path)
-    seen = Observation("text_archive_import")
-    valid = _valid(judged)
-    table.append(valid, seen)
-    appended = int(seen.get["rows"])
-    log.info("text_archive_import appended %d rows, rejected %d", appended, rejected)
-    days = [r.load_date for r in valid.select("load_date").distinct().collect()]
-    return table.read().where(F.col("load_date").isin(days))
+    log.info("text_archive_import rejected %d rows", rejected)
+    return _append(table, _valid(judged), "text_archive_import")
 
 
 def backfill_range(
@@ -144,9 +145,8 @@ def backfill_range(
     lo, hi = _day(first), _day(last)
     judged = _judged(select_archive_days(raw, lo, hi))
     rejected = write_rejects(_rejects_nested(judged), rejects_path)
-    appended = _append(table, _valid(judged), "backfill_range")
-    log.info("backfill_range %s..%s appended %d rows, rejected %d", lo, hi, appended, rejected)
-    return table.read().where(F.col("load_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    log.info("backfill_range %s..%s rejected %d rows", lo, hi, rejected)
+    return _append(table, _valid(judged), "backfill_range")
 
 
 def reload_day(table: EventTable, rejects_path: str, raw: DataFrame, day: str | dt.date) -> DataFrame:
@@ -159,7 +159,7 @@ def reload_day(table: EventTable, rejects_path: str, raw: DataFrame, day: str |
     batch = select_archive_days(raw, d)
     _require_rows(batch, d)
     judged = _judged(batch)
-    rejected = write_rejects(_rejects_nested(judged), rejects_path, replace_days=True)
+    rejected = write_rejects(_rejects_nested(judged), rejects_path, replace_day=d)
     written = table.replace_load_days(_valid(judged), [d])
     log.info("reload_day %s wrote %d rows, rejected %d", d, written, rejected)
     return table.read()
@@ -177,7 +177,7 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     batch = select_archive_days(raw, d)
     _require_rows(batch, d)
     judged = _judged(batch)
-    write_rejects(_rejects_nested(judged), rejects_path, replace_days=True)
+    write_rejects(_rejects_nested(judged), rejects_path, replace_day=d)
     valid = judged.where(F.col("reason").isNull()).withColumn("_hour", archive_hour(F.col("source_file")))
     first = valid.groupBy("id").agg(
         F.min(F.struct("load_date", "_hour", *[c for c in FLAT_COLUMNS if c != "id"])).alias("r")
@@ -189,16 +189,19 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     # runs against the few ids already present.
     present = table.read().select("id").join(picked.select("id"), "id", "left_semi").distinct()
     fresh = picked.join(present, "id", "left_anti")
-    inserted = _append(table, fresh.select(*FLAT_COLUMNS, "load_date"), "upsert_events_by_id")
-    log.info("upsert_events_by_id %s inserted %d rows", d, inserted)
+    _append(table, fresh.select(*FLAT_COLUMNS, "load_date"), "upsert_events_by_id")
     return table.read().select(*FLAT_COLUMNS, "load_date")
 
 
-def _is_complete(spark, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    marker = hadoop.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+def _marker(spark, path: str, name: str):
+    """A marker file in a folder, and the file system it is on."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _is_marked(spark, path: str, name: str) -> bool:
+    marker, files = _marker(spark, path, name)
+    return bool(files.exists(marker))
 
 
 def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
@@ -210,16 +213,19 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     is then overwritten from the staged copy, keeping its partitioning. If
     the overwrite is interrupted, running the repair again with the same
     ``staging_path`` resumes from the complete staged copy instead of
-    reading the half-written table.
+    reading the half-written table. A finished repair marks its copy as used,
+    so the next one reads the table again and keeps what was added since.
     """
     spark = table.spark
-    if not _is_complete(spark, staging_path):
+    if not _is_marked(spark, staging_path, "_SUCCESS") or _is_marked(spark, staging_path, USED):
         order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
         kept = table.read().groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
         rows = kept.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
         rows.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
+    marker, files = _marker(spark, staging_path, USED)
+    files.create(marker).close()
     return table.read().select(*FLAT_COLUMNS, "load_date")
 
 

@@ -102,6 +102,14 @@ RAW_TEXT_SCHEMA = T.StructType(
     ]
 )
 
+# A line between the brackets of a list: its events, which should be one.
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("e", T.ArrayType(T.StructType([f for f in RAW_TEXT_SCHEMA.fields if f.name != CORRUPT_COLUMN]))),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 # The eight flat columns, in table order.
 FLAT_COLUMNS = [
     "id",

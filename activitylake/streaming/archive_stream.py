@@ -29,6 +29,8 @@ from activitylake.functions.time import archive_hour, archive_hour_start, event_
 from activitylake.operators.validate import judge_archive_lines, judge_events
 from activitylake.schema import FLAT_COLUMNS, PARTITION_COLUMNS, RAW_EVENT_SCHEMA
 
+#: By default a stream passes over files a week older than the newest; archives may arrive in any order.
+ANY_AGE = "36500d"
 DEFAULT_FILES_PER_TRIGGER = 48
 
 
@@ -47,7 +49,7 @@ def read_archive_stream(
         schema = RAW_EVENT_SCHEMA
     else:
         schema = T.StructType([f for f in RAW_EVENT_SCHEMA.fields if f.name != "source_file"])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).json(path)
+    stream = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_trigger, maxFileAge=ANY_AGE).json(path)
     if not partitioned:
         stream = stream.withColumn("source_file", F.col("_metadata.file_name"))
     return stream
@@ -62,7 +64,7 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = DE
             T.StructField("source_file", T.StringType()),
         ]
     )
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_trigger, maxFileAge=ANY_AGE).parquet(path)
 
 
 def _run(writer) -> None:

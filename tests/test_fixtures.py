@@ -13,14 +13,12 @@ from activitylake.operators import metrics
 from activitylake.operators.flatten import flatten_events
 from activitylake.operators.validate import judge_archive_lines, judge_events
 
-# The six sample events: (id, created_at, type, actor, repo, ref_type, push_id, commits).
+# Made-up events for the test: (id, created_at, type, actor, repo, ref_type, push_id, commits).
 SAMPLE = [
-    ("1", "2020-06-08T00:59:32+00:00", "CreateEvent", 123, 111111, "repository", 7878, [1, 2, 3]),
-    ("2", "2020-06-07T01:59:32+00:00", "CreateEvent", 123, 222222, "repository", 898989, []),
-    ("3", "2020-06-06T00:59:32+00:00", "CreateEvent", 22, 111111, "repository", 7878, [1, 2]),
-    ("4", "2020-06-05T00:59:32+00:00", "PushEvent", 456, 222222, "branch", 898989, [1]),
-    ("5", "2020-06-04T00:59:32+00:00", "PushEvent", 456, 111111, None, 7878, [1, 2, 3, 4, 5]),
-    ("6", "2020-06-03T00:59:32+00:00", "PushEvent", 22, 222222, "branch", 898989, []),
+    ("a1", "2024-05-02T08:00:00Z", "CreateEvent", 7, 501, "repository", 0, ["c"]),
+    ("a2", "2024-05-02T09:30:00Z", "CreateEvent", 7, 502, "repository", 0, []),
+    ("a3", "2024-05-03T10:00:00Z", "PushEvent", 8, 501, "branch", 31, ["c", "d", "e"]),
+    ("a4", "2024-05-03T11:00:00Z", "PushEvent", 9, 502, None, 32, []),
 ]
 
 
@@ -53,23 +51,19 @@ def _flat(spark, commits_in_payload):
 def test_sample_golden(spark, corrected):
     flat = _flat(spark, corrected)
     rows = {r.id: r for r in flat.collect()}
-    expected_commits = [3, 0, 2, 1, 5, 0] if corrected else [0] * 6
-    assert [rows[str(i)].commit_amount for i in range(1, 7)] == expected_commits
-    assert int(rows["1"].created_at.replace(tzinfo=dt.timezone.utc).timestamp()) == 1591577972
-    assert rows["5"].ref_type == ""
-    assert [tuple(r) for r in metrics.devs_own_more_than_one_repo(flat).collect()] == [(123, 2)]
-    m2 = [tuple(r) for r in metrics.devs_more_than_one_commit_daily(flat).collect()]
-    m3 = sorted(tuple(r) for r in metrics.devs_less_than_one_commit_daily(flat).collect())
-    m5 = sorted(tuple(r) for r in metrics.zero_commit_devs_per_day(flat).collect())
+    assert [rows[e[0]].commit_amount for e in SAMPLE] == ([1, 0, 3, 0] if corrected else [0] * 4)
+    assert rows["a1"].created_at == dt.datetime(2024, 5, 2, 8) and rows["a4"].ref_type == ""
+    second, third = dt.date(2024, 5, 2), dt.date(2024, 5, 3)
+    assert [tuple(r) for r in metrics.devs_own_more_than_one_repo(flat).collect()] == [(7, 2)]
+    most = [tuple(r) for r in metrics.devs_more_than_one_commit_daily(flat).collect()]
+    none = sorted(tuple(r) for r in metrics.devs_less_than_one_commit_daily(flat).collect())
+    per_day = sorted(tuple(r) for r in metrics.zero_commit_devs_per_day(flat).collect())
     assert metrics.repo_more_than_ten_members(flat).count() == 0
     if corrected:
-        assert m2 == [(dt.date(2020, 6, 4), 456, 5)]
-        assert m3 == [(dt.date(2020, 6, 3), 22, 0), (dt.date(2020, 6, 7), 123, 0)]
-        assert m5 == [(1, dt.date(2020, 6, 3)), (1, dt.date(2020, 6, 7))]
+        assert (most, none, per_day) == ([(third, 8, 3)], [(third, 9, 0)], [(1, third)])
     else:
-        assert m2 == []
-        assert len(m3) == 6 and all(r[2] == 0 for r in m3)
-        assert [r[0] for r in m5] == [1] * 6
+        assert (most, none) == ([], [(second, 7, 0), (third, 8, 0), (third, 9, 0)])
+        assert per_day == [(1, second), (2, third)]
 
 
 # Made-up single records for the test, several deliberately broken.
@@ -110,11 +104,10 @@ def test_single_record_edge_cases(spark, change, reason, values):
 
 def test_text_lines_skip_blank_and_flag_non_objects(spark):
     # made-up archive lines, including a deliberately truncated one and an error page
-    lines = ["", "   ", json.dumps(BASE), "<html>error</html>", '{"id": "y", "created_at": ', "[1, 2]", "null"]
-    judged = judge_archive_lines(_lines(spark, lines)).collect()
-    assert sorted((r.line_no, r.reason) for r in judged) == [
-        (3, None), (4, "malformed"), (5, "malformed"), (6, "malformed"), (7, "malformed")
-    ]
+    good = json.dumps(BASE)
+    bad = ["<html>error</html>", '{"id": "y", "created_at": ', "[1, 2]", "null", f"{good} trailing", good + good, f"{good},{good}", good.replace('"', "'")]
+    judged = judge_archive_lines(_lines(spark, ["", "   ", "\t \r", good, *bad])).collect()
+    assert sorted((r.line_no, r.reason) for r in judged) == [(4, None), *((n, "malformed") for n in range(5, 5 + len(bad)))]
 
 
 def test_typed_rows_never_malformed(spark, sf_mid):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from activitylake import queries as Q
 from activitylake.plans import jobs, views
 from activitylake.plans.table import EventTable
+from activitylake.schema import FLAT_COLUMNS
 from activitylake.session import unique_name, work_dir
 from activitylake.sources.archive import scan_archive_day, scan_archive_range
 from tests.helpers import assert_same_rows
@@ -169,12 +170,38 @@ def test_scan_gzipped_archive_files(spark):
         scan_archive_day(spark, folder, "2024-03-06").count()
 
 
-def test_dedupe_resumes_from_staged_copy(spark, sf_mid):
+def test_dedupe_resumes_an_interrupted_repair(spark, sf_mid, monkeypatch):
     root, table = _table(spark, sf_mid, "dedupe_resume")
-    first = sorted(map(tuple, jobs.dedupe_event_table(table, f"{root}/staging").collect()))
+    ids = table.read().select("id").distinct().count()
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="interrupted"):
+        broken.setattr(type(table), "overwrite_all", lambda *_: (_ for _ in ()).throw(OSError("interrupted")))
+        jobs.dedupe_event_table(table, f"{root}/staging")
     table.append(Q.event_table(spark, sf_mid))
-    again = sorted(map(tuple, jobs.dedupe_event_table(table, f"{root}/staging").collect()))
-    assert again == first
+    assert jobs.dedupe_event_table(table, f"{root}/staging").count() == ids
+
+
+def test_second_repair_keeps_rows_added_since(spark, sf_mid):
+    root, table = _table(spark, sf_mid, "dedupe_twice")
+    ids = jobs.dedupe_event_table(table, f"{root}/staging").count()
+    added = table.read().limit(50).select(*FLAT_COLUMNS, "load_date").withColumn("id", F.concat(F.lit("new-"), "id"))
+    table.append(added)
+    assert jobs.dedupe_event_table(table, f"{root}/staging").count() == ids + 50
+
+
+def test_loading_a_day_twice_returns_each_load(spark, sf_mid):
+    root, table = _table(spark, sf_mid, "load_twice")
+    raw = Q.raw_events(spark, sf_mid)
+    first, second = (jobs.daily_import(table, raw, "2024-03-02").count() for _ in range(2))
+    assert first == second > 0
+
+
+def test_clean_reload_leaves_no_rejects(spark, sf_mid):
+    root, table = _table(spark, sf_mid, "clean_reload")
+    raw = Q.raw_events(spark, sf_mid)
+    jobs.reload_day(table, f"{root}/rejects", raw, "2024-03-05")
+    assert spark.read.parquet(f"{root}/rejects").count() > 0
+    jobs.reload_day(table, f"{root}/rejects", raw.where("id is not null and created_at like '____-%Z' and repo.id > 0 and actor.id > 0"), "2024-03-05")
+    assert spark.read.parquet(f"{root}/rejects").count() == 0
 
 
 def test_scan_range_skips_missing_days_and_fails_when_empty(spark):

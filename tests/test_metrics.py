@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 
 from activitylake import queries as Q
 from activitylake.operators import flatten, metrics, validate
@@ -98,26 +97,20 @@ def test_rank_is_dense_and_ordered(spark, sf_mid):
     assert [r.rank for r in ordered] == list(range(1, len(ranked) + 1))
 
 
-def test_sample_flatten(spark):
+def test_flatten_defaults_and_whole_seconds(spark):
+    # made-up events for the test
     sample = spark.createDataFrame(
         [
-            Row(id="1", type="CreateEvent", created_at="2020-06-08T00:59:32+00:00",
-                actor=Row(id=123), repo=Row(id=111111),
-                payload=Row(ref_type="repository", push_id=7878, commits=["a", "b", "c"]),
-                source_file="2020-06-08-0.json.gz"),
-            Row(id="5", type="PushEvent", created_at="2020-06-04T00:59:32.999Z",
-                actor=None, repo=Row(id=None), payload=Row(ref_type=None, push_id=None, commits=[None, None]),
-                source_file="2020-06-04-0.json.gz"),
+            ("f1", "CreateEvent", "2024-05-02T08:00:05+00:00", (31,), (77,), ("tag", 5, ["a", "b"]), "2024-05-02-8.json.gz"),
+            ("f2", "PushEvent", "2024-05-02T09:00:07.25Z", None, (None,), (None, None, [None]), "2024-05-02-9.json.gz"),
         ],
         "id string, type string, created_at string, actor struct<id:bigint>, repo struct<id:bigint>, "
         "payload struct<ref_type:string, push_id:bigint, commits:array<string>>, source_file string",
     )
     out = {r.id: r for r in flatten.flatten_events(sample).collect()}
-    assert out["1"].commit_amount == 3
-    assert int(out["1"].created_at.replace(tzinfo=dt.timezone.utc).timestamp()) == 1591577972
-    assert (out["5"].actor_id, out["5"].repo_id, out["5"].ref_type, out["5"].push_id) == (0, 0, "", 0)
-    assert out["5"].commit_amount == 2
-    assert out["5"].created_at == dt.datetime(2020, 6, 4, 0, 59, 32)
+    assert (out["f1"].actor_id, out["f1"].repo_id, out["f1"].ref_type, out["f1"].push_id, out["f1"].commit_amount) == (31, 77, "tag", 5, 2)
+    assert (out["f2"].actor_id, out["f2"].repo_id, out["f2"].ref_type, out["f2"].push_id, out["f2"].commit_amount) == (0, 0, "", 0, 1)
+    assert out["f2"].created_at == dt.datetime(2024, 5, 2, 9, 0, 7)
 
 
 BLOCKS = [
