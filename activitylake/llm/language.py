@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Distinct words whose likelihoods a task keeps before it starts afresh.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def _trigrams(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:

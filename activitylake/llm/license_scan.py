@@ -24,7 +24,7 @@ from activitylake.llm.text import offsets, pieces
 
 SHINGLE, CONTAINED = 5, 0.8
 HASHES, SMALLEST = 48, 4
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 #: Notices by SPDX identifier: short forms, and the sentence that opens the license or its notice.
 NOTICES = {

@@ -25,7 +25,7 @@ from activitylake.session import work_dir
 LETTERS = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:]\W*$")
 STEM_LENGTHS = range(3, 9)
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 #: Words in English, German, French and Spanish.
 SYMBOLS = {
