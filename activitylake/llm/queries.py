@@ -13,7 +13,7 @@ from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.repeated_text import remove_repeated_text
 from activitylake.llm.simhash import simhash_groups
-from activitylake.llm.text import held_out
+from activitylake.llm.text import held_out, send_few_texts
 from activitylake.llm.toxicity import ToxicityModel
 from activitylake.llm.url_filter import judge_urls
 
@@ -24,6 +24,7 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_few_texts(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
@@ -57,3 +57,12 @@ def bounded_sample(rows: DataFrame, by: str, limit: int, key: str = "text") -> D
         return known
     share = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, min(1.0, limit / n))])
     return known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share[F.col(by)] * 1_000_000)
+
+
+def send_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python tasks in batches of so many rows.
+
+    Spark's 10,000 suit numbers; so many texts take hundreds of megabytes in
+    the executor and again in its Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
