@@ -24,6 +24,8 @@ from activitylake.llm.text import offsets, pieces
 from activitylake.session import work_dir
 
 TILE = 512
+#: Characters whose shingles are taken apart into single bits at a time.
+BITS_OF = 1 << 18
 #: Fingerprints sharing a pair of blocks that one task compares; more are dealt out as pairs of parts.
 GROUP = 16_384
 
@@ -49,14 +51,14 @@ def fingerprint(text: str = "text", words: int = 3) -> Column:
 
     def run(texts: pd.Series) -> pd.Series:
         out = np.zeros(len(texts), dtype=np.uint64)
-        for start, end in pieces(texts):
+        for start, end in pieces(texts, BITS_OF):
             hashes = [shingle_hashes(t, words) if t else np.empty(0, dtype=np.uint64) for t in texts.iloc[start:end]]
             counts = np.array([len(h) for h in hashes])
             if not counts.any():
                 continue
             some = counts > 0
             bits = np.unpackbits(np.concatenate(hashes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            sums = np.add.reduceat(bits, offsets(counts[some])[:-1], axis=0, dtype=np.int64)
+            sums = np.add.reduceat(bits, offsets(counts[some])[:-1], axis=0, dtype=np.int32)
             majority = np.packbits(sums * 2 > counts[some, None], axis=1, bitorder="little")
             out[start:end][some] = np.ascontiguousarray(majority).view(np.uint64).ravel()
         return pd.Series(out.view(np.int64))
