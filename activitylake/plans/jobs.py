@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -204,6 +205,18 @@ def _is_marked(spark, path: str, name: str) -> bool:
     return bool(files.exists(marker))
 
 
+def _open_copy(spark, folder: str) -> str:
+    """The first numbered folder below ``folder`` that is new, or holds a whole copy no repair has put in place.
+
+    Used and half-written copies stay where they are.
+    """
+    for number in count():
+        path = f"{folder.rstrip('/')}/{number}"
+        whole = _is_marked(spark, path, "_SUCCESS") and not _is_marked(spark, path, USED)
+        if whole or not _is_marked(spark, path, ""):
+            return path
+
+
 def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     """Rewrites the table with one row per id: the smallest by load day, then the other columns.
 
@@ -217,11 +230,12 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     so the next one reads the table again and keeps what was added since.
     """
     spark = table.spark
-    if not _is_marked(spark, staging_path, "_SUCCESS") or _is_marked(spark, staging_path, USED):
+    staging_path = _open_copy(spark, staging_path)
+    if not _is_marked(spark, staging_path, "_SUCCESS"):
         order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
         kept = table.read().groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
         rows = kept.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
-        rows.write.mode("overwrite").parquet(staging_path)
+        rows.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
     marker, files = _marker(spark, staging_path, USED)
