@@ -3,7 +3,7 @@
     python -m activitylake zero_commit_devs_per_day /data/tables --show 20
     python -m activitylake actor_activity_profile /data/tables --output /data/out/profiles
 
-With ``--output`` the result is written as Parquet (replacing that folder);
+With ``--output`` the result is written as Parquet to a new folder;
 otherwise ``--show`` rows are printed. ``--list`` prints the job names.
 """
 
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"activitylake-{args.job}").getOrCreate()
     result: DataFrame = available[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

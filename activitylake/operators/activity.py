@@ -119,22 +119,24 @@ def new_repos_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def create_to_first_push(events: DataFrame, within_seconds: int = SECONDS_PER_WEEK) -> DataFrame:
+def create_to_first_push(events: DataFrame, within_seconds: int = SECONDS_PER_WEEK, salts: int = 64) -> DataFrame:
     """For each created repository, its first push within ``within_seconds`` of creation.
 
-    The creations reduce to one row per repository. Pushes join that side
-    directly on ``repo_id`` (a minimum needs no deduplication first), so
-    only pushes to created repositories survive; adaptive execution
-    broadcasts the creations when their measured size allows, and otherwise
-    splits a hot repository's join partition (skew join).
+    The creations reduce to one row per repository, repeated for each of
+    ``salts`` salts. Pushes join on repository and salt, and each salt keeps
+    its earliest push, so a repository that takes most pushes is spread over
+    that many tasks.
     """
     created = events.where(is_repo_creation()).groupBy("repo_id").agg(F.min("created_at").alias("created_at_first"))
-    pushes = events.where(is_push()).select("repo_id", F.col("created_at").alias("push_at"))
-    joined = pushes.join(created, "repo_id").where(
+    salt = F.pmod(F.xxhash64("created_at"), F.lit(salts)).cast("int")
+    pushes = events.where(is_push()).select("repo_id", salt.alias("salt"), F.col("created_at").alias("push_at"))
+    salted = created.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = pushes.join(salted, ["repo_id", "salt"]).where(
         (F.col("push_at") >= F.col("created_at_first"))
         & (F.unix_seconds("push_at") - F.unix_seconds("created_at_first") <= within_seconds)
     )
-    first = joined.groupBy("repo_id").agg(F.min("push_at").alias("first_push_at"))
+    per_salt = joined.groupBy("repo_id", "salt").agg(F.min("push_at").alias("push_at"))
+    first = per_salt.groupBy("repo_id").agg(F.min("push_at").alias("first_push_at"))
     return created.join(first, "repo_id", "left").select(
         "repo_id",
         "created_at_first",

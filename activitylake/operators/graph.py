@@ -138,12 +138,16 @@ def repo_contributor_components(events: DataFrame, max_rounds: int = 1000) -> Da
     (pointer jumping), which shortens long chains quickly. It stops when no
     label changes; the label is then the smallest repository id of the
     component.
+
+    Aggregates are checkpointed before they are joined: adaptive execution
+    splits a hot actor or label only if the join's sides come from a shuffle
+    of their own.
     """
     edges = push_edges(events).checkpoint()
     labels = edges.select("repo_id").distinct().withColumn("label", F.col("repo_id")).checkpoint()
     for _ in range(max_rounds):
-        actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("label"))
-        spread = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("label"))
+        actor_label = edges.join(labels, "repo_id").groupBy("actor_id").agg(F.min("label").alias("label")).checkpoint()
+        spread = edges.join(actor_label, "actor_id").groupBy("repo_id").agg(F.min("label").alias("label")).checkpoint()
         hop = spread.select(F.col("repo_id").alias("label"), F.col("label").alias("hop"))
         fresh = (
             spread.join(hop, "label", "left")
@@ -158,7 +162,7 @@ def repo_contributor_components(events: DataFrame, max_rounds: int = 1000) -> Da
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "label").select(
         "repo_id", F.col("label").alias("component_id"), "component_size"
     )
@@ -180,9 +184,9 @@ def repo_rank(
     Returns ``repo_id``, ``score``, ``pushers`` and ``rank`` (1 = highest
     score, ties by smaller id).
     """
-    edges = push_edges(events)
-    repo_deg = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("repo_deg"))
-    actor_deg = edges.groupBy("actor_id").agg(F.count(F.lit(1)).alias("actor_deg"))
+    edges = push_edges(events).checkpoint()
+    repo_deg = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("repo_deg")).checkpoint()
+    actor_deg = edges.groupBy("actor_id").agg(F.count(F.lit(1)).alias("actor_deg")).checkpoint()
     weighted = edges.join(repo_deg, "repo_id").join(actor_deg, "actor_id").checkpoint()
     n = repo_deg.count()
     if n == 0:
@@ -194,6 +198,7 @@ def repo_rank(
             weighted.join(scores, "repo_id")
             .groupBy("actor_id", "actor_deg")
             .agg(F.sum(F.col("score") / F.col("repo_deg")).alias("mass"))
+            .checkpoint()
         )
         back = (
             weighted.select("repo_id", "actor_id")

@@ -153,12 +153,17 @@ def daily_commits_in_range(
 
     The window filter sits on the grouping key, so Catalyst pushes it below
     the aggregation (and into the scan as a partition filter on a stored
-    table) without changing any day's sum.
+    table) without changing any day's sum. The same window over
+    ``created_at`` lets a Parquet scan skip row groups.
     """
     lo = dt.date.fromisoformat(str(first))
     hi = dt.date.fromisoformat(str(last))
     d = events_date(events)
-    windowed = events.where(d.between(F.lit(lo), F.lit(hi)))
+    start, end = (
+        F.timestamp_seconds(F.lit(int(dt.datetime.combine(day, dt.time(), dt.timezone.utc).timestamp())))
+        for day in (lo, hi + dt.timedelta(days=1))
+    )
+    windowed = events.where(d.between(F.lit(lo), F.lit(hi)) & (F.col("created_at") >= start) & (F.col("created_at") < end))
     return devs_more_than_one_commit_daily(windowed, n=n)
 
 

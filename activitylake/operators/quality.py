@@ -16,6 +16,7 @@ from activitylake.functions.time import (
     month_key,
 )
 from activitylake.operators.validate import judge_archive_lines, judge_events
+from activitylake.sources.archive import select_archive_days
 
 BOT_SUFFIX = "[bot]"
 
@@ -125,7 +126,7 @@ def archive_file_coverage(
     spark = raw.sparkSession
     lo = dt.date.fromisoformat(str(first))
     hi = dt.date.fromisoformat(str(last))
-    files = raw.select(
+    files = select_archive_days(raw, lo, hi).select(
         archive_day(F.col("source_file")).alias("load_date"), archive_hour(F.col("source_file")).alias("hour")
     ).where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
     per_hour = files.groupBy("load_date", "hour").agg(F.count(F.lit(1)).alias("n"))

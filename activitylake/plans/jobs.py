@@ -17,7 +17,7 @@ import datetime as dt
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from activitylake.functions.time import archive_hour
@@ -31,6 +31,8 @@ log = logging.getLogger("activitylake.jobs")
 
 #: Marks a staged copy of the table that a finished repair has put in place.
 USED = "_USED"
+#: Reason of the row that marks a day's earlier rejects as replaced.
+REPLACED = "replaced"
 REJECT_COLUMNS = ["source", "source_file", "line_no", "id", "reason", "raw", "load_date"]
 
 
@@ -68,20 +70,32 @@ def _rejects_nested(judged: DataFrame) -> DataFrame:
 
 
 def write_rejects(rejects: DataFrame, path: str, replace_day: str | None = None) -> int:
-    """Appends rejected rows under ``path``.
+    """Appends rejected rows under ``path`` and returns their number.
 
-    With ``replace_day``, the day they all belong to, they replace what was
-    rejected of it before, even if nothing is rejected now.
+    With ``replace_day``, the day they all belong to, a row with the reason
+    ``replaced`` is added: ``current_rejects`` passes over what was rejected
+    of that day before. Nothing is deleted, so the history stays.
     """
     seen = Observation("rejected")
     out = rejects.select(*REJECT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
     if replace_day:
-        out.drop("load_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/load_date={replace_day}")
-    else:
-        out.write.partitionBy("load_date").mode("append").parquet(path)
+        day = {"reason": F.lit(REPLACED), "load_date": F.lit(replace_day).cast("date")}
+        mark = rejects.sparkSession.range(1).select(
+            *[day.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in out.schema.fields]
+        )
+        out = out.unionByName(mark)
+    out.withColumn("loaded_at", F.current_timestamp()).write.partitionBy("load_date").mode("append").parquet(path)
     return int(seen.get["rows"])
 
 
+def current_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows under ``path`` that no later load of their day has replaced."""
+    rows = spark.read.parquet(path)
+    replaced = rows.where(F.col("reason") == REPLACED).groupBy("load_date").agg(F.max("loaded_at").alias("_since"))
+    valid = (F.col("reason") != REPLACED) & (F.col("_since").isNull() | (F.col("loaded_at") >= F.col("_since")))
+    return rows.join(replaced, "load_date", "left").where(valid).drop("_since")
+
+
 def _valid(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*FLAT_COLUMNS, "load_date")
 

@@ -7,8 +7,8 @@ handled, the sinks log which batches they committed), and runs with
 resumes after the last committed batch, so no file is lost or read twice.
 
 Sinks are exactly-once: Parquet file sinks commit through their own log, and
-``foreachBatch`` writers overwrite the folder of their batch id, so a
-replayed batch replaces its own earlier attempt.
+what ``foreachBatch`` writers append for a replayed batch either repeats its
+earlier attempt, which readers see through, or adds only what is missing.
 
 Archive files are expected in time order (the file source hands out the
 oldest files first). Several files form one micro-batch; the jobs never rely
@@ -112,69 +112,35 @@ def incremental_import(stream: DataFrame, output: str, rejects: str, checkpoint:
     )
 
 
-_DEDUP_OUT = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("type", T.StringType()),
-        T.StructField("actor_id", T.LongType()),
-        T.StructField("repo_id", T.LongType()),
-        T.StructField("ref_type", T.StringType()),
-        T.StructField("push_id", T.LongType()),
-        T.StructField("commit_amount", T.IntegerType()),
-        T.StructField("load_date", T.DateType()),
-    ]
-)
+def _append_new_ids(output: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rest = [c for c in batch.columns if c not in ("id", "load_date", "_hour")]
+        first = batch.groupBy("id").agg(F.min(F.struct("load_date", "_hour", *rest)).alias("r"))
+        loaded = batch.sparkSession.read.parquet(output).select("id")
+        fresh = first.join(loaded, "id", "left_anti").select("id", *[F.col(f"r.{c}").alias(c) for c in [*rest, "load_date"]])
+        fresh.write.mode("append").parquet(output)
 
+    return write
 
-def _first_copy(retention_ms: int):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["load_date", "_hour"], kind="stable").iloc[[0]]
-        newest = rows["_file_hour"].max()
-        state.update((True,))
-        if not pd.isna(newest):
-            state.setTimeoutTimestamp(int(pd.Timestamp(newest).value // 1_000_000) + retention_ms)
-        yield first[[f.name for f in _DEDUP_OUT.fields]]
-
-    return emit
-
-
-def streaming_dedup_events(stream: DataFrame, output: str, checkpoint: str, retention_hours: int = 24) -> None:
-    """Loads valid events keeping each id once, as the files stream in.
-
-    Rows are grouped by id per micro-batch; an id's first batch emits the
-    copy from its earliest file (day, then hour), later copies are dropped.
-    The seen-id state is keyed by id and expires ``retention_hours`` of
-    archive time after the id's newest file (event-time watermark on the
-    file hour), so state stays bounded while repeats in the following hours
-    are still caught.
+
+def streaming_dedup_events(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Loads valid events keeping each id once, however far apart its copies arrive.
+
+    Each micro-batch keeps an id's copy from its earliest file (day, then
+    hour) and appends the ids that ``output`` does not hold yet. The output is
+    thus the memory of what was loaded: it outlives restarts, takes no
+    executor memory, and a batch that is run again adds only what is missing.
     """
     judged = judge_events(stream).where(F.col("reason").isNull())
-    keyed = judged.select(
-        *FLAT_COLUMNS,
-        "load_date",
-        archive_hour(F.col("source_file")).alias("_hour"),
-        archive_hour_start(F.col("source_file")).alias("_file_hour"),
-    ).withWatermark("_file_hour", f"{retention_hours} hours")
-    deduped = keyed.groupBy("id").applyInPandasWithState(
-        _first_copy(retention_hours * 3600 * 1000),
-        _DEDUP_OUT,
-        T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    _run(deduped.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint))
+    rows = judged.select(*FLAT_COLUMNS, "load_date", archive_hour(F.col("source_file")).alias("_hour"))
+    spark = stream.sparkSession
+    spark.createDataFrame([], rows.drop("_hour").schema).write.mode("append").parquet(output)
+    _run(rows.writeStream.foreachBatch(_append_new_ids(output)).option("checkpointLocation", checkpoint))
 
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{root}/batch_id={batch_id}")
 
     return write
 

@@ -199,9 +199,9 @@ def test_clean_reload_leaves_no_rejects(spark, sf_mid):
     root, table = _table(spark, sf_mid, "clean_reload")
     raw = Q.raw_events(spark, sf_mid)
     jobs.reload_day(table, f"{root}/rejects", raw, "2024-03-05")
-    assert spark.read.parquet(f"{root}/rejects").count() > 0
+    assert jobs.current_rejects(spark, f"{root}/rejects").count() > 0
     jobs.reload_day(table, f"{root}/rejects", raw.where("id is not null and created_at like '____-%Z' and repo.id > 0 and actor.id > 0"), "2024-03-05")
-    assert spark.read.parquet(f"{root}/rejects").count() == 0
+    assert jobs.current_rejects(spark, f"{root}/rejects").count() == 0
 
 
 def test_scan_range_skips_missing_days_and_fails_when_empty(spark):
