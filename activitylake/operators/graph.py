@@ -2,8 +2,8 @@
 
 The graph is bipartite: repositories and the (known, non-zero) actors who
 pushed to them, one edge per distinct pair. Nothing here materializes the
-repository-repository graph: pair counting sends only light actors' pairs
-through a self-join, and the iterative jobs pass messages along the
+repository-repository graph: pair counting joins repositories on their rarer
+pushers only, and the iterative jobs pass messages along the
 bipartite edges (two joins and two aggregations per round), cutting the
 lineage with a reliable checkpoint each round so a lost executor never
 forces a replay from the first round.
@@ -11,7 +11,7 @@ forces a replay from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from activitylake.operators.metrics import is_push
@@ -23,109 +23,54 @@ def push_edges(events: DataFrame) -> DataFrame:
     return events.where(is_push() & (F.col("actor_id") != 0)).select("repo_id", "actor_id").distinct()
 
 
-def repo_pusher_overlap(events: DataFrame, k: int = 5, heavy_degree: int = 200) -> DataFrame:
+def repo_pusher_overlap(events: DataFrame, k: int = 5) -> DataFrame:
     """Repository pairs ``repo_a < repo_b`` sharing at least ``k`` pushers, with Jaccard similarity.
 
-    Exact, and safe when one actor pushes to a large share of all
-    repositories:
-
-    * Repositories with fewer than ``k`` pushers cannot be in a result and
-      are dropped first.
-    * A light actor (at most ``heavy_degree`` repositories) contributes its
-      repository pairs through a self-join; that costs at most
-      ``heavy_degree`` pairs per edge.
-    * A heavy actor never has its pairs listed. Each repository instead
-      carries the sorted list of its heavy pushers, and a pair's heavy share
-      is the size of the intersection of the two lists.
-    * Pairs sharing only heavy pushers are found by grouping repositories by
-      their heavy list: list pairs that overlap in at least ``k`` actors are
-      expanded to repository pairs, every one of which belongs to the
-      result. This step runs only when there are at least ``k`` heavy
-      actors.
+    Exact. Each repository sets aside the ``k - 1`` of its pushers who push
+    to the most repositories. Two repositories that share ``k`` pushers also
+    share one that neither has set aside: the rarest of the shared ones has
+    ``k - 1`` busier ones after it in both. So only the other pushers make
+    candidate pairs, and an actor who pushes nearly everywhere makes hardly
+    any. The shared pushers among those set aside are then added.
     """
     edges = push_edges(events)
-    counts = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers"))
-    eligible = counts.where(F.col("pushers") >= k).select("repo_id")
-    pruned = edges.join(eligible, "repo_id", "left_semi")
-    degree = pruned.groupBy("actor_id").agg(F.count(F.lit(1)).alias("deg"))
-    # Written once to the shared checkpoint folder: the heavy-actor count and
-    # every later join read it instead of recomputing the edges.
-    e = pruned.join(degree, "actor_id").checkpoint()
-    pushers = e.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers"))
-    light = e.where(F.col("deg") <= heavy_degree).select("actor_id", "repo_id")
-    heavy = e.where(F.col("deg") > heavy_degree).select("actor_id", "repo_id")
-    heavy_lists = heavy.groupBy("repo_id").agg(F.array_sort(F.collect_list("actor_id")).alias("hs"))
-
-    a = light.select("actor_id", F.col("repo_id").alias("repo_a"))
-    b = light.select("actor_id", F.col("repo_id").alias("repo_b"))
-    light_pairs = (
+    counts = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("pushers")).where(F.col("pushers") >= k).checkpoint()
+    eligible = edges.join(counts, "repo_id", "left_semi")
+    degree = eligible.groupBy("actor_id").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    ranked = eligible.join(degree, "actor_id").checkpoint()
+    busiest_first = Window.partitionBy("repo_id").orderBy(F.desc("degree"), F.desc("actor_id"))
+    aside = ranked.withColumn("n", F.row_number().over(busiest_first)).where(F.col("n") < k)
+    aside = aside.select("repo_id", "actor_id").checkpoint()
+    rare = ranked.select("repo_id", "actor_id").join(aside, ["repo_id", "actor_id"], "left_anti").checkpoint()
+
+    a, b = (rare.select("actor_id", F.col("repo_id").alias(name)) for name in ("repo_a", "repo_b"))
+    found = (
         a.join(b, "actor_id")
         .where(F.col("repo_a") < F.col("repo_b"))
         .groupBy("repo_a", "repo_b")
-        .agg(F.count(F.lit(1)).alias("shared_light"))
-    )
-    ha = heavy_lists.select(F.col("repo_id").alias("repo_a"), F.col("hs").alias("hs_a"))
-    hb = heavy_lists.select(F.col("repo_id").alias("repo_b"), F.col("hs").alias("hs_b"))
-    with_heavy = (
-        light_pairs.join(ha, "repo_a", "left")
-        .join(hb, "repo_b", "left")
-        .select(
-            "repo_a",
-            "repo_b",
-            (
-                F.col("shared_light")
-                + F.coalesce(F.size(F.array_intersect(F.col("hs_a"), F.col("hs_b"))), F.lit(0))
-            ).alias("shared"),
-        )
-    )
-    pairs = with_heavy.where(F.col("shared") >= k)
-
-    heavy_actors = heavy.select("actor_id").distinct().count()
-    if heavy_actors >= k:
-        pairs = pairs.unionByName(_heavy_only_pairs(heavy_lists, light_pairs, k))
-
-    pa = pushers.select(F.col("repo_id").alias("repo_a"), F.col("pushers").alias("p_a"))
-    pb = pushers.select(F.col("repo_id").alias("repo_b"), F.col("pushers").alias("p_b"))
-    return (
-        pairs.join(pa, "repo_a")
-        .join(pb, "repo_b")
-        .select(
-            "repo_a",
-            "repo_b",
-            F.col("shared").cast("bigint").alias("shared"),
-            (F.col("shared") / (F.col("p_a") + F.col("p_b") - F.col("shared"))).alias("jaccard"),
-        )
-    )
-
-
-def _heavy_only_pairs(heavy_lists: DataFrame, light_pairs: DataFrame, k: int) -> DataFrame:
-    """Pairs with no light pusher in common but at least ``k`` heavy ones."""
-    lists = heavy_lists.where(F.size("hs") >= k)
-    signatures = lists.select("hs").distinct().withColumn("sig", F.xxhash64("hs"))
-    members = signatures.select("sig", F.explode("hs").alias("actor_id"))
-    sig_pairs = (
-        members.alias("x")
-        .join(members.alias("y"), "actor_id")
-        .where(F.col("x.sig") <= F.col("y.sig"))
-        .groupBy(F.col("x.sig").alias("sig_a"), F.col("y.sig").alias("sig_b"))
         .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= k)
+        .checkpoint()
     )
-    repos = lists.join(signatures, "hs").select("sig", "repo_id")
-    ra = repos.select(F.col("sig").alias("sig_a"), F.col("repo_id").alias("ra"))
-    rb = repos.select(F.col("sig").alias("sig_b"), F.col("repo_id").alias("rb"))
-    expanded = (
-        sig_pairs.join(ra, "sig_a")
-        .join(rb, "sig_b")
-        .where(F.col("ra") != F.col("rb"))
-        .select(
-            F.least("ra", "rb").alias("repo_a"),
-            F.greatest("ra", "rb").alias("repo_b"),
-            "shared",
-        )
-        .dropDuplicates(["repo_a", "repo_b"])
+    repos = counts.join(aside.groupBy("repo_id").agg(F.collect_list("actor_id").alias("aside")), "repo_id", "left")
+    repos = repos.withColumn("aside", F.coalesce("aside", F.array().cast("array<bigint>"))).checkpoint()
+    for side in ("a", "b"):
+        found = found.join(repos.select(*[F.col(c).alias(f"{c}_{side}") for c in repos.columns]).withColumnRenamed(
+            f"repo_id_{side}", f"repo_{side}"), f"repo_{side}")
+    both = F.size(F.array_intersect("aside_a", "aside_b"))
+    found = found.withColumn("shared", F.col("shared") + both).checkpoint()
+
+    # pushers that one repository has set aside and the other has not
+    pair = ["repo_a", "repo_b", "pushers_a", "pushers_b"]
+    ask = [
+        found.select(*pair, F.col(mine).alias("repo_id"), F.explode(F.array_except(other, own)).alias("actor_id"))
+        for mine, own, other in (("repo_a", "aside_a", "aside_b"), ("repo_b", "aside_b", "aside_a"))
+    ]
+    more = ask[0].unionByName(ask[1]).join(rare, ["repo_id", "actor_id"]).select(*pair, F.lit(1).alias("shared"))
+    total = found.select(*pair, "shared").unionByName(more).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    either = F.col("pushers_a") + F.col("pushers_b") - F.col("shared")
+    return total.where(F.col("shared") >= k).select(
+        "repo_a", "repo_b", F.col("shared").cast("bigint").alias("shared"), (F.col("shared") / either).alias("jaccard")
     )
-    return expanded.join(light_pairs.select("repo_a", "repo_b"), ["repo_a", "repo_b"], "left_anti")
 
 
 def repo_contributor_components(events: DataFrame, max_rounds: int = 1000) -> DataFrame:

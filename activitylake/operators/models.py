@@ -224,9 +224,9 @@ def actor_anomaly_days(
     For each actor-day the baseline is the mean and standard deviation of
     the actor's other active days (leave one out), derived from per-actor
     sums. A day is flagged when the actor has at least ``min_days`` active
-    days, the day has at least ``min_events`` events, and its z-score is at
-    least ``z_threshold`` (an actor with a perfectly steady baseline counts
-    any rise as anomalous).
+    days, the day or the baseline has at least ``min_events`` events, and the
+    z-score is ``z_threshold`` or more away from zero: busy days and quiet
+    ones (with a perfectly steady baseline, any change is anomalous).
     """
     d = events_date(events)
     per_day = events.groupBy("actor_id", d.alias("events_date")).agg(
@@ -243,7 +243,7 @@ def actor_anomaly_days(
     m = (F.col("s") - x) / (F.col("n") - 1)
     var = F.greatest((F.col("q") - x * x) / (F.col("n") - 1) - m * m, F.lit(0.0))
     sd = F.sqrt(var)
-    z = F.when(sd > 0, (x - m) / sd).when(x > m, F.lit(float("inf"))).otherwise(F.lit(0.0))
+    z = F.when(sd > 0, (x - m) / sd).when(x > m, F.lit(float("inf"))).when(x < m, F.lit(float("-inf"))).otherwise(F.lit(0.0))
     scored = joined.select(
         "actor_id",
         "events_date",
@@ -253,7 +253,8 @@ def actor_anomaly_days(
         sd.alias("baseline_std"),
         z.alias("z_score"),
     )
-    return scored.where((F.col("z_score") >= z_threshold) & (F.col("events") >= min_events))
+    large = F.greatest(F.col("events"), F.col("baseline_mean")) >= min_events
+    return scored.where((F.abs("z_score") >= z_threshold) & large)
 
 
 def roc_auc(scored: DataFrame, label: str = "is_bot", score: str = "bot_score") -> float:

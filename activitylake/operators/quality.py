@@ -40,22 +40,14 @@ def late_event_report(raw: DataFrame) -> DataFrame:
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Ids stored more than once: copies, distinct load days, and whether all copies are equal.
 
-    Two phases on ``(id, load_date)`` then ``id``; equality of all copies is
-    the smallest and the largest whole row being equal, which needs no
-    distinct count.
+    Ids are counted first, so that only rows of repeated ids are compared.
     """
-    row = F.struct(*[F.col(c) for c in events.columns])
-    per_day = events.groupBy("id", "load_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min(row).alias("lo"), F.max(row).alias("hi")
-    )
-    per_id = per_day.groupBy("id").agg(
+    repeated = events.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    rows = events.join(repeated, "id", "left_semi").groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("id").agg(
         F.sum("n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).alias("load_days"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-    )
-    return per_id.where(F.col("copies") > 1).select(
-        "id", "copies", "load_days", (F.col("lo") == F.col("hi")).alias("identical")
+        F.count_distinct("load_date").alias("load_days"),
+        (F.count(F.lit(1)) == 1).alias("identical"),
     )
 
 

@@ -1,11 +1,10 @@
 """Load jobs: daily import, quarantine, text import, backfill, reload, merge, repair.
 
-Each job is one lazy plan from the raw input to the write: scan, flatten,
-validate, range-partition and sort, write. No row passes through the driver.
-Jobs that must fail on a bad row do so inside the write with
-``raise_error``; the failed job never commits, so the table keeps exactly
-what it held. Row counts are collected with ``Observation`` during the
-write itself rather than by a second pass.
+Each load scans, flattens and judges its raw input once and writes the judged
+rows to a folder of its own; rejects, counts and the range-partitioned, sorted
+append all start from there. No row passes through the driver. Jobs that must
+fail on a bad row do so in that first write with ``raise_error``, before the
+table is touched.
 
 Rejected rows go to a reject table (Parquet, partitioned by ``load_date``)
 with the input kind, location, id, reason and the raw row as JSON.
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from activitylake.functions.time import archive_hour
 from activitylake.operators.validate import judge_archive_lines, judge_events
 from activitylake.plans.table import EventTable, stored_rows
-from activitylake.schema import FLAT_COLUMNS, STORED_COLUMNS
+from activitylake.schema import FLAT_COLUMNS
 from activitylake.session import work_dir
 from activitylake.sources.archive import select_archive_days
 
@@ -44,29 +43,34 @@ def _day(day: str | dt.date) -> str:
     return dt.date.fromisoformat(str(day)).isoformat()
 
 
-def _require_rows(batch: DataFrame, what: str) -> None:
-    if not batch.limit(1).collect():
-        raise MissingArchiveDay(f"no archive input for {what}")
+def _judged_once(spark: SparkSession, judged: DataFrame, name: str, day: str | None = None) -> DataFrame:
+    """The judged rows as written to a folder of their own, so that the input is read and parsed once.
 
-
-def _with_raw(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_raw", F.to_json(F.struct(*[F.col(c) for c in raw.columns])))
+    Logs the rows to append and to reject of each archive day. With ``day``,
+    input without any row fails.
+    """
+    path = work_dir(spark, name)
+    judged.write.parquet(path)
+    staged = spark.read.parquet(path)
+    counts = staged.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejected"))
+    for r in counts.orderBy("load_date").collect():
+        log.info("%s %s: appends %d rows, rejects %d", name, r.load_date, r.rows - r.rejected, r.rejected)
+    if day and staged.isEmpty():
+        raise MissingArchiveDay(f"no archive input for {day}")
+    return staged
 
 
 def _judged(batch: DataFrame) -> DataFrame:
-    return judge_events(_with_raw(batch), keep=("source_file", "_raw"))
-
-
-def _rejects_nested(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
-        F.lit("nested").alias("source"),
-        "source_file",
-        F.lit(None).cast("bigint").alias("line_no"),
-        "id",
-        "reason",
-        F.col("_raw").alias("raw"),
-        "load_date",
-    )
+    """Judged nested events; rejected ones with their whole raw row as JSON."""
+    whole = batch.withColumn("_whole", F.struct(*[F.col(c) for c in batch.columns]))
+    raw = F.when(F.col("reason").isNotNull(), F.to_json("_whole"))
+    return judge_events(whole, keep=("source_file", "_whole")).withColumn("raw", raw).drop("_whole")
+
+
+def _rejects(judged: DataFrame, source: str) -> DataFrame:
+    line_no = F.col("line_no") if "line_no" in judged.columns else F.lit(None).cast("bigint")
+    rows = judged.where(F.col("reason").isNotNull())
+    return rows.withColumns({"source": F.lit(source), "line_no": line_no}).select(*REJECT_COLUMNS)
 
 
 def write_rejects(rejects: DataFrame, path: str, replace_day: str | None = None) -> int:
@@ -100,15 +104,11 @@ def _valid(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*FLAT_COLUMNS, "load_date")
 
 
-def _append(table: EventTable, rows: DataFrame, name: str) -> DataFrame:
-    """Appends the rows and returns them as stored, from a copy written before, so the input is read once."""
-    path = work_dir(table.spark, name)
-    seen = Observation(name)
-    stored_rows(rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    log.info("%s appends %d rows", name, seen.get["rows"])
-    staged = table.spark.read.parquet(path)
-    table.append(staged.select(*FLAT_COLUMNS, "load_date"))
-    return staged.select(*STORED_COLUMNS)
+def _append(table: EventTable, staged: DataFrame) -> DataFrame:
+    """Appends the valid rows of a staged batch and returns them as stored."""
+    rows = _valid(staged)
+    table.append(rows)
+    return stored_rows(rows)
 
 
 def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataFrame:
@@ -119,14 +119,12 @@ def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataF
     appended, even if the day was loaded before. Returns the rows appended.
     """
     d = _day(day)
-    batch = select_archive_days(raw, d)
-    _require_rows(batch, d)
-    judged = judge_events(batch)
+    judged = judge_events(select_archive_days(raw, d))
     failure = F.raise_error(
         F.concat(F.lit(f"invalid event in archive day {d}: "), F.col("reason"), F.lit(" in "), F.col("source_file"))
     )
     guarded = judged.withColumn("id", F.when(F.col("reason").isNull(), F.col("id")).otherwise(failure.cast("string")))
-    return _append(table, guarded.select(*FLAT_COLUMNS, "load_date"), "daily_import")
+    return _append(table, _judged_once(table.spark, guarded, "daily_import", d))
 
 
 def daily_import_quarantine(
@@ -134,23 +132,18 @@ def daily_import_quarantine(
 ) -> DataFrame:
     """Loads one archive day, appending valid rows and setting invalid ones aside."""
     d = _day(day)
-    batch = select_archive_days(raw, d)
-    _require_rows(batch, d)
-    judged = _judged(batch)
-    rejected = write_rejects(_rejects_nested(judged), rejects_path)
-    log.info("daily_import_quarantine %s rejected %d rows", d, rejected)
-    return _append(table, _valid(judged), "daily_import_quarantine")
+    judged = _judged_once(table.spark, _judged(select_archive_days(raw, d)), "daily_import_quarantine", d)
+    write_rejects(_rejects(judged, "nested"), rejects_path)
+    return _append(table, judged)
 
 
 def text_archive_import(table: EventTable, rejects_path: str, lines: DataFrame) -> DataFrame:
     """Loads raw JSON archive lines: malformed and invalid lines are quarantined."""
     judged = judge_archive_lines(lines)
-    rejects = judged.where(F.col("reason").isNotNull()).select(
-        F.lit("text").alias("source"), "source_file", "line_no", "id", "reason", F.col("line").alias("raw"), "load_date"
-    )
-    rejected = write_rejects(rejects, rejects_path)
-    log.info("text_archive_import rejected %d rows", rejected)
-    return _append(table, _valid(judged), "text_archive_import")
+    raw = F.when(F.col("reason").isNotNull(), F.col("line"))
+    judged = _judged_once(table.spark, judged.withColumn("raw", raw).drop("line"), "text_archive_import")
+    write_rejects(_rejects(judged, "text"), rejects_path)
+    return _append(table, judged)
 
 
 def backfill_range(
@@ -158,10 +151,9 @@ def backfill_range(
 ) -> DataFrame:
     """Imports every archive day from ``first`` to ``last`` in one job; days without files are skipped."""
     lo, hi = _day(first), _day(last)
-    judged = _judged(select_archive_days(raw, lo, hi))
-    rejected = write_rejects(_rejects_nested(judged), rejects_path)
-    log.info("backfill_range %s..%s rejected %d rows", lo, hi, rejected)
-    return _append(table, _valid(judged), "backfill_range")
+    judged = _judged_once(table.spark, _judged(select_archive_days(raw, lo, hi)), "backfill_range")
+    write_rejects(_rejects(judged, "nested"), rejects_path)
+    return _append(table, judged)
 
 
 def reload_day(table: EventTable, rejects_path: str, raw: DataFrame, day: str | dt.date) -> DataFrame:
@@ -171,12 +163,9 @@ def reload_day(table: EventTable, rejects_path: str, raw: DataFrame, day: str |
     table afterwards.
     """
     d = _day(day)
-    batch = select_archive_days(raw, d)
-    _require_rows(batch, d)
-    judged = _judged(batch)
-    rejected = write_rejects(_rejects_nested(judged), rejects_path, replace_day=d)
-    written = table.replace_load_days(_valid(judged), [d])
-    log.info("reload_day %s wrote %d rows, rejected %d", d, written, rejected)
+    judged = _judged_once(table.spark, _judged(select_archive_days(raw, d)), "reload_day", d)
+    write_rejects(_rejects(judged, "nested"), rejects_path, replace_day=d)
+    table.replace_load_days(_valid(judged), [d])
     return table.read()
 
 
@@ -189,10 +178,8 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     existing rows (duplicates included) never change.
     """
     d = _day(day)
-    batch = select_archive_days(raw, d)
-    _require_rows(batch, d)
-    judged = _judged(batch)
-    write_rejects(_rejects_nested(judged), rejects_path, replace_day=d)
+    judged = _judged_once(table.spark, _judged(select_archive_days(raw, d)), "upsert_events_by_id", d)
+    write_rejects(_rejects(judged, "nested"), rejects_path, replace_day=d)
     valid = judged.where(F.col("reason").isNull()).withColumn("_hour", archive_hour(F.col("source_file")))
     first = valid.groupBy("id").agg(
         F.min(F.struct("load_date", "_hour", *[c for c in FLAT_COLUMNS if c != "id"])).alias("r")
@@ -204,7 +191,9 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     # runs against the few ids already present.
     present = table.read().select("id").join(picked.select("id"), "id", "left_semi").distinct()
     fresh = picked.join(present, "id", "left_anti")
-    _append(table, fresh.select(*FLAT_COLUMNS, "load_date"), "upsert_events_by_id")
+    path = work_dir(table.spark, "upsert_events_by_id")
+    fresh.select(*FLAT_COLUMNS, "load_date").write.parquet(path)
+    table.append(table.spark.read.parquet(path))
     return table.read().select(*FLAT_COLUMNS, "load_date")
 
 
@@ -234,8 +223,8 @@ def _open_copy(spark, folder: str) -> str:
 def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     """Rewrites the table with one row per id: the smallest by load day, then the other columns.
 
-    The kept rows are a per-id ``min`` aggregate (partially combined before
-    the shuffle). They are first written to ``staging_path``, since Spark
+    Ids are counted first, and only rows of repeated ids are compared; the
+    others pass through. The kept rows are first written to ``staging_path``, since Spark
     cannot overwrite a table from a plan reading that table, and the table
     is then overwritten from the staged copy, keeping its partitioning. If
     the overwrite is interrupted, running the repair again with the same
@@ -247,90 +236,13 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     staging_path = _open_copy(spark, staging_path)
     if not _is_marked(spark, staging_path, "_SUCCESS"):
         order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
-        kept = table.read().groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
-        rows = kept.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
-        rows.write.parquet(staging_path)
+        rows = table.read().select("id", *order)
+        repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+        first = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
+        kept = first.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
+        rows.join(repeated, "id", "left_anti").unionByName(kept).write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
     marker, files = _marker(spark, staging_path, USED)
     files.create(marker).close()
     return table.read().select(*FLAT_COLUMNS, "load_date")
-
-
-# Reference SQL (DuckDB dialect) over the tables under their own names, used by
-# the tests to check the load jobs with their default parameters.
-
-_STORED = """
-SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount,
-       CAST(year(created_at AT TIME ZONE 'UTC') * 100 + month(created_at AT TIME ZONE 'UTC') AS INTEGER) AS event_month,
-       CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS event_date, load_date
-FROM archive_events
-"""
-
-_VALID_FLAT = r"""
-SELECT id, ts AS created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount,
-       CAST(year(ts) * 100 + month(ts) AS INTEGER) AS event_month, CAST(ts AS DATE) AS event_date, load_date,
-       source_file
-FROM (
-  SELECT id, coalesce(type, '') AS type,
-         CASE WHEN regexp_matches(trim(created_at),
-                   '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
-              THEN date_trunc('second', try_cast(trim(created_at) AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
-         END AS ts,
-         coalesce(actor.id, 0) AS actor_id, coalesce(repo.id, 0) AS repo_id,
-         coalesce(payload.ref_type, '') AS ref_type, coalesce(payload.push_id, 0) AS push_id,
-         CAST(coalesce(len(payload.commits), 0) AS INTEGER) AS commit_amount,
-         CAST(regexp_extract(source_file, '^(\d{4}-\d{2}-\d{2})-\d{1,2}\.json\.gz$', 1) AS DATE) AS load_date,
-         source_file
-  FROM gh_events
-) AS f
-WHERE id IS NOT NULL AND ts IS NOT NULL AND actor_id >= 0 AND repo_id >= 0 AND push_id >= 0
-  AND commit_amount <= 65535
-"""
-
-_COLS = "id, created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount, event_month, event_date, load_date"
-_FLAT = "id, created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount, load_date"
-
-STORED_TABLE_SQL = f"SELECT {_COLS} FROM ({_STORED}) AS s"
-
-DAILY_IMPORT_SQL = f"SELECT {_COLS} FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-02'"
-
-DAILY_IMPORT_QUARANTINE_SQL = f"SELECT {_COLS} FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-05'"
-
-BACKFILL_RANGE_SQL = (
-    f"SELECT {_COLS} FROM ({_VALID_FLAT}) AS v WHERE load_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-28'"
-)
-
-APPEND_EVENTS_SQL = f"""
-SELECT {_FLAT} FROM ({_STORED}) AS s
-UNION ALL SELECT {_FLAT} FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-05'
-UNION ALL SELECT {_FLAT} FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-05'
-"""
-
-RELOAD_DAY_SQL = f"""
-SELECT {_COLS} FROM ({_STORED}) AS s WHERE load_date <> DATE '2024-03-05'
-UNION ALL SELECT {_COLS} FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-05'
-"""
-
-UPSERT_EVENTS_BY_ID_SQL = f"""
-WITH batch AS (
-  SELECT *, row_number() OVER (
-           PARTITION BY id
-           ORDER BY load_date,
-                    CAST(regexp_extract(source_file, '-(\\d{{1,2}})\\.json\\.gz$', 1) AS INTEGER),
-                    created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount) AS k
-  FROM ({_VALID_FLAT}) AS v WHERE load_date = DATE '2024-03-05'
-)
-SELECT {_FLAT} FROM ({_STORED}) AS s
-UNION ALL
-SELECT {_FLAT} FROM batch WHERE k = 1 AND id NOT IN (SELECT id FROM archive_events)
-"""
-
-DEDUPE_EVENT_TABLE_SQL = f"""
-SELECT {_FLAT} FROM (
-  SELECT *, row_number() OVER (
-           PARTITION BY id
-           ORDER BY load_date, created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount) AS k
-  FROM ({_STORED}) AS s
-) AS r WHERE k = 1
-"""

@@ -8,11 +8,14 @@ a consumer's date filter prunes partitions through the view.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activitylake.operators.metrics import zero_commit_devs_per_day
 from activitylake.plans.table import EventTable
 
 # The four published metric views: name -> Spark SQL over {table}.
@@ -75,17 +78,59 @@ def register_metric_views(table: EventTable, registry: dict[str, str] | None = N
     return reduce(DataFrame.unionByName, counts)
 
 
-def refresh_metric_views_when_ready(
-    table: EventTable, readiness: DataFrame, load_date: str, registry: dict[str, str] | None = None
-) -> DataFrame | None:
-    """Publishes the metric views only once ``load_date`` is ready.
+#: The column of each metric view that its total adds up.
+VALUE_COLUMNS = {
+    "devs_own_more_than_one_repo": "repo_created_count",
+    "devs_more_than_one_commit_daily": "daily_commits",
+    "devs_less_than_one_commit_daily": "daily_commits",
+    "repo_more_than_ten_members": "count_distinct_actors",
+}
+
+
+def metric_totals(table: EventTable) -> DataFrame:
+    """Rows and summed values of each published metric view and of the dashboard series."""
+    series = {name: (table.spark.table(f"{table.database}.{name}"), value) for name, value in VALUE_COLUMNS.items()}
+    series["zero_commit_devs_per_day"] = (zero_commit_devs_per_day(table.read()), "dev_number")
+    totals = [
+        rows.agg(
+            F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("value_sum")
+        ).select(F.lit(name).alias("metric"), "row_count", "value_sum")
+        for name, (rows, value) in series.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+class ImportFailed(RuntimeError):
+    """The import of the day to publish has failed."""
+
+
+def refresh_outcomes(readiness: DataFrame) -> DataFrame:
+    """What a refresh does for each day of the ``load_readiness`` report: ``refreshed``, ``failed`` or ``waiting``."""
+    outcome = F.when(F.col("ready"), "refreshed").when(F.col("final_state") == "failed", "failed").otherwise("waiting")
+    return readiness.select("load_date", outcome.alias("outcome"))
+
+
+def refresh_metrics_when_ready(
+    table: EventTable,
+    readiness: Callable[[], DataFrame],
+    load_date: str,
+    limit_seconds: float = 3600,
+    pause_seconds: float = 60,
+) -> DataFrame:
+    """Publishes the metric views once the import of ``load_date`` has succeeded and its rows are stored.
 
-    ``readiness`` is the per-day report of ``load_readiness``. The views are
-    created (or replaced) when that day's last load attempt succeeded and
-    its rows are stored; otherwise nothing changes and ``None`` is returned,
-    so a scheduler can try again later.
+    ``readiness`` gives the current ``load_readiness`` report. A failed import
+    raises ``ImportFailed`` at once; a day that still waits after
+    ``limit_seconds`` raises ``TimeoutError``. Either way no view changes.
     """
-    day = readiness.where(F.col("load_date") == F.lit(load_date).cast("date")).select("ready").limit(1).collect()
-    if not day or not day[0].ready:
-        return None
-    return register_metric_views(table, registry)
+    deadline = time.monotonic() + limit_seconds
+    while True:
+        day = refresh_outcomes(readiness()).where(F.col("load_date") == F.lit(load_date).cast("date")).collect()
+        outcome = day[0].outcome if day else "waiting"
+        if outcome == "refreshed":
+            return register_metric_views(table)
+        if outcome == "failed":
+            raise ImportFailed(f"the import of {load_date} failed")
+        if time.monotonic() + pause_seconds > deadline:
+            raise TimeoutError(f"{load_date} was not imported within {limit_seconds} seconds")
+        time.sleep(pause_seconds)

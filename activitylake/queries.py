@@ -2,9 +2,8 @@
 
 Each function takes a ``SparkSession`` and the folder holding the Parquet
 tables (``gh_events``, ``archive_lines``, ``archive_events``,
-``import_runs``) and returns the job's result as a DataFrame. Jobs with side
-effects (loads, table and view creation) write under a fresh folder below
-the session's shared checkpoint folder and return what they read back.
+``import_runs``) and returns the job's result as a DataFrame. Loads and views
+need an event table of their own: see ``activitylake.plans``.
 """
 
 from __future__ import annotations
@@ -14,17 +13,12 @@ from pyspark.sql import functions as F
 
 from activitylake.functions import events as _events_fn
 from activitylake.functions import time as _time
-from activitylake.operators import activity, approx, graph, metrics, models, quality
+from activitylake.operators import activity, approx, directory, graph, metrics, models, quality
 from activitylake.operators import flatten as _flatten_mod
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
-from activitylake.plans import jobs as _jobs
-from activitylake.plans import table as _table
-from activitylake.plans import views as _views
-from activitylake.plans.table import EventTable
-from activitylake.schema import FLAT_COLUMNS, STORED_COLUMNS
-from activitylake.session import checkpoint_root, ensure_utc, unique_name, work_dir
-from activitylake.sources.archive import read_archive_lines, read_raw_events, select_archive_days
+from activitylake.session import checkpoint_root, ensure_utc
+from activitylake.sources.archive import read_archive_lines, read_raw_events
 from activitylake.sources.tables import read_event_table, read_import_runs
 
 
@@ -219,99 +213,11 @@ def approx_top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_repos(event_table(spark, tables_dir))
 
 
-# Table, views and load jobs. Each run works in its own folder below the
-# shared checkpoint folder, on an event table that starts as archive_events.
-
-DAILY_IMPORT_DAY = "2024-03-02"
-LOAD_DAY = "2024-03-05"
-
-
-def _workspace(spark: SparkSession, job: str) -> tuple[str, EventTable]:
-    ensure_utc(spark)
-    root = work_dir(spark, job)
-    table = EventTable(spark, unique_name("github_data"), "archive_events", f"{root}/warehouse")
-    return root, table.create()
-
-
-def _seeded(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, EventTable]:
-    root, table = _workspace(spark, job)
-    table.append(event_table(spark, tables_dir))
-    return root, table
-
-
-def create_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _workspace(spark, "create_event_table")
-    table.create()
-    table.append(event_table(spark, tables_dir))
-    table.create()
-    return table.read()
-
-
-def write_monthly_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    path = f"{work_dir(spark, 'write_monthly_sorted')}/events"
-    _table.write_monthly_sorted(event_table(spark, tables_dir), path)
-    return read_event_table(spark, path).select(*STORED_COLUMNS)
-
-
-def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "append_events")
-    batch = _jobs._valid(_jobs._judged(select_archive_days(raw_events(spark, tables_dir), LOAD_DAY)))
-    table.append(batch)
-    table.append(batch)
-    return table.read().select(*FLAT_COLUMNS, "load_date")
-
-
-def scan_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _seeded(spark, tables_dir, "scan_event_table")
-    return table.read()
-
-
-def daily_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _seeded(spark, tables_dir, "daily_import")
-    return _jobs.daily_import(table, raw_events(spark, tables_dir), DAILY_IMPORT_DAY)
-
-
-def daily_import_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "daily_import_quarantine")
-    return _jobs.daily_import_quarantine(table, f"{root}/rejects", raw_events(spark, tables_dir), LOAD_DAY)
-
-
-def text_archive_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "text_archive_import")
-    return _jobs.text_archive_import(table, f"{root}/rejects", archive_lines(spark, tables_dir))
-
-
-def backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "backfill_range")
-    return _jobs.backfill_range(table, f"{root}/rejects", raw_events(spark, tables_dir), "2024-03-01", "2024-03-28")
-
-
-def reload_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "reload_day")
-    return _jobs.reload_day(table, f"{root}/rejects", raw_events(spark, tables_dir), LOAD_DAY)
-
-
-def upsert_events_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "upsert_events_by_id")
-    return _jobs.upsert_events_by_id(table, f"{root}/rejects", raw_events(spark, tables_dir), LOAD_DAY)
-
-
-def dedupe_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, table = _seeded(spark, tables_dir, "dedupe_event_table")
-    return _jobs.dedupe_event_table(table, f"{root}/staging")
-
-
-def register_metric_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _seeded(spark, tables_dir, "register_metric_views")
-    _views.register_metric_views(table)
-    return _views.register_metric_views(table)
-
-
 # Graph analytics
 
 
 def repo_pusher_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return graph.repo_pusher_overlap(event_table(spark, tables_dir))
 
 
@@ -400,19 +306,6 @@ def having_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.having_threshold(metrics.count_by_actor(event_table(spark, tables_dir)), "events", ">", 1)
 
 
-def create_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table = _seeded(spark, tables_dir, "create_view")
-    name = _views.create_view(
-        spark,
-        table.database,
-        "zero_commit_devs_per_day",
-        "SELECT count(*) AS dev_number, events_date FROM ("
-        f"  {_views.METRIC_VIEWS['devs_less_than_one_commit_daily'].format(table=table.full_name)}"
-        ") AS zero_commit_days GROUP BY events_date",
-    )
-    return spark.table(name)
-
-
 def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.actor_sessions(event_table(spark, tables_dir))
 
@@ -423,3 +316,15 @@ def repo_churn_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def org_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.org_activity_daily(raw_events(spark, tables_dir))
+
+
+def name_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.name_directory(raw_events(spark, tables_dir))
+
+
+def commit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.commit_catalog(raw_events(spark, tables_dir))
+
+
+def archive_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory.archive_field_inventory(archive_lines(spark, tables_dir))

@@ -10,7 +10,7 @@ from activitylake.__main__ import jobs, main
 
 def test_lists_jobs():
     names = jobs()
-    assert "zero_commit_devs_per_day" in names and "reload_day" in names
+    assert "zero_commit_devs_per_day" in names and "name_directory" in names
     assert "table_path" not in names
 
 

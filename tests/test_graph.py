@@ -50,16 +50,15 @@ def test_overlap_heavy_actors_split(spark):
     pairs += [(r, 1000 + h) for h in range(6) for r in range(1, 30) if (r + h) % 5]
     pairs += [(r, 0) for r in range(1, 30)]
     events = _pushes(spark, pairs)
-    for heavy_degree in (3, 10, 1000):
-        for k in (2, 5, 8):
-            got = {
-                (r.repo_a, r.repo_b): (r.shared, r.jaccard)
-                for r in graph.repo_pusher_overlap(events, k=k, heavy_degree=heavy_degree).collect()
-            }
-            want = _brute_overlap(pairs, k)
-            assert set(got) == set(want), (heavy_degree, k)
-            for key, (shared, jac) in want.items():
-                assert got[key][0] == shared and abs(got[key][1] - jac) < 1e-12
+    for k in (2, 5, 8):
+        got = {
+            (r.repo_a, r.repo_b): (r.shared, r.jaccard)
+            for r in graph.repo_pusher_overlap(events, k=k).collect()
+        }
+        want = _brute_overlap(pairs, k)
+        assert set(got) == set(want), k
+        for key, (shared, jac) in want.items():
+            assert got[key][0] == shared and abs(got[key][1] - jac) < 1e-12
 
 
 def test_components_match_union_find(spark):

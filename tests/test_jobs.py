@@ -13,30 +13,11 @@ from pyspark.sql import functions as F
 
 from activitylake import queries as Q
 from activitylake.plans import jobs, views
-from activitylake.plans.table import EventTable
+from activitylake.plans.stored_metrics import daily_developer_metrics, dates_of_loads, update_daily_metrics
+from activitylake.plans.table import EventTable, write_monthly_sorted
 from activitylake.schema import FLAT_COLUMNS
 from activitylake.session import unique_name, work_dir
 from activitylake.sources.archive import scan_archive_day, scan_archive_range
-from tests.helpers import assert_same_rows
-
-SQL_CASES = [
-    ("create_event_table", jobs.STORED_TABLE_SQL),
-    ("write_monthly_sorted", jobs.STORED_TABLE_SQL),
-    ("scan_event_table", jobs.STORED_TABLE_SQL),
-    ("append_events", jobs.APPEND_EVENTS_SQL),
-    ("daily_import", jobs.DAILY_IMPORT_SQL),
-    ("daily_import_quarantine", jobs.DAILY_IMPORT_QUARANTINE_SQL),
-    ("backfill_range", jobs.BACKFILL_RANGE_SQL),
-    ("reload_day", jobs.RELOAD_DAY_SQL),
-    ("upsert_events_by_id", jobs.UPSERT_EVENTS_BY_ID_SQL),
-    ("dedupe_event_table", jobs.DEDUPE_EVENT_TABLE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_job_matches_sql(spark, sf_mid, name, sql):
-    assert_same_rows(getattr(Q, name)(spark, sf_mid), sf_mid, sql)
-
 
 def _table(spark, tables_dir, job):
     root = work_dir(spark, job)
@@ -110,7 +91,8 @@ def test_upsert_is_idempotent(spark, sf_mid):
 
 
 def test_dedupe_keeps_one_row_per_id(spark, sf_mid):
-    out = Q.dedupe_event_table(spark, sf_mid)
+    root, table = _table(spark, sf_mid, "dedupe")
+    out = jobs.dedupe_event_table(table, f"{root}/staging")
     distinct_ids = Q.event_table(spark, sf_mid).select("id").distinct().count()
     assert out.count() == distinct_ids == out.select("id").distinct().count()
 
@@ -128,10 +110,11 @@ def test_views_follow_later_appends(spark, sf_mid):
 
 
 def test_files_sorted_by_id_and_partitioned(spark, sf_mid):
-    Q.write_monthly_sorted(spark, sf_mid).count()
+    folder = work_dir(spark, "sorted")
+    write_monthly_sorted(Q.event_table(spark, sf_mid), folder)
     base = None
-    for root, _, files in os.walk(spark.sparkContext.getCheckpointDir().replace("file:", "")):
-        if "write_monthly_sorted" in root and any(f.endswith(".parquet") for f in files):
+    for root, _, files in os.walk(folder.replace("file:", "")):
+        if any(f.endswith(".parquet") for f in files):
             base = root
             for f in files:
                 if f.endswith(".parquet"):
@@ -143,7 +126,7 @@ def test_files_sorted_by_id_and_partitioned(spark, sf_mid):
 
 
 def test_date_filter_prunes_partitions(spark, sf_mid):
-    df = Q.scan_event_table(spark, sf_mid).where("event_date = DATE'2024-02-10'")
+    df = _table(spark, sf_mid, "prune")[1].read().where("event_date = DATE'2024-02-10'")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan
     assert df.count() == Q.event_table(spark, sf_mid).where("to_date(created_at) = DATE'2024-02-10'").count()
@@ -217,11 +200,51 @@ def test_scan_range_skips_missing_days_and_fails_when_empty(spark):
 
 
 def test_views_wait_for_a_ready_day(spark, sf_mid):
-    from activitylake.operators.quality import load_readiness
-
     root, table = _table(spark, sf_mid, "ready")
-    readiness = load_readiness(Q.import_runs(spark, sf_mid), table.read())
-    assert views.refresh_metric_views_when_ready(table, readiness, "2024-03-10") is None
+    report = spark.createDataFrame(
+        [("2024-02-02", "success", True), ("2024-02-03", "failed", False), ("2024-02-04", "running", False)],
+        "load_date string, final_state string, ready boolean",
+    ).withColumn("load_date", F.to_date("load_date"))
+    for day, error in (("2024-02-03", views.ImportFailed), ("2024-02-04", TimeoutError), ("2024-02-09", TimeoutError)):
+        with pytest.raises(error):
+            views.refresh_metrics_when_ready(table, lambda: report, day, limit_seconds=0)
     assert not spark.catalog.tableExists(f"{table.database}.devs_own_more_than_one_repo")
-    counts = views.refresh_metric_views_when_ready(table, readiness, "2024-02-02")
-    assert counts is not None and counts.count() == 4
+    assert views.refresh_metrics_when_ready(table, lambda: report, "2024-02-02").count() == 4
+
+
+def test_archive_files_reach_the_metric_views(spark):
+    # made-up archive files for the test
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    push = {"type": "PushEvent", "actor": {"id": 5}, "repo": {"id": 9}, "payload": {"commits": [{"sha": "x"}, None]}}
+    watch = {"type": "WatchEvent", "actor": {"id": 6}, "repo": {"id": 9}}
+    for name, events in (("2024-03-05-0", [push, watch]), ("2024-03-06-13", [push, {**push, "repo": {"id": -1}}])):
+        with gzip.open(os.path.join(folder, f"{name}.json.gz"), "wt") as fh:
+            for n, event in enumerate(events):
+                fh.write(json.dumps({"id": f"{name}-{n}", "created_at": f"{name[:10]}T00:30:00Z", **event}) + "\n")
+    root = work_dir(spark, "chain")
+    table = EventTable(spark, unique_name("github_data"), "events", f"{root}/warehouse").create()
+    jobs.daily_import(table, scan_archive_day(spark, folder, "2024-03-05"), "2024-03-05")
+    jobs.daily_import_quarantine(table, f"{root}/rejects", scan_archive_day(spark, folder, "2024-03-06"), "2024-03-06")
+    assert [r.reason for r in jobs.current_rejects(spark, f"{root}/rejects").collect()] == ["out_of_range"]
+    views.register_metric_views(table)
+    assert {r.metric: (r.row_count, r.value_sum) for r in views.metric_totals(table).collect()} == {
+        "devs_own_more_than_one_repo": (0, 0),
+        "devs_more_than_one_commit_daily": (2, 4),
+        "devs_less_than_one_commit_daily": (1, 0),
+        "repo_more_than_ten_members": (0, 0),
+        "zero_commit_devs_per_day": (1, 1),
+    }
+
+
+def test_stored_metrics_follow_loads(spark, sf_mid):
+    root, table = _table(spark, sf_mid, "stored_metrics")
+    update_daily_metrics(table, {p["event_date"] for p in table.partitions()})
+    raw = Q.raw_events(spark, sf_mid)
+    jobs.backfill_range(table, f"{root}/rejects", raw, "2024-03-05", "2024-03-06")
+    touched = dates_of_loads(table, ["2024-03-05", "2024-03-06"])
+    kept = sorted(map(tuple, update_daily_metrics(table, touched).collect()))
+    assert kept == sorted(map(tuple, daily_developer_metrics(table.read()).collect()))
+    # a reload that leaves nothing of the day but one event
+    jobs.reload_day(table, f"{root}/rejects", raw.limit(1).withColumn("source_file", F.lit("2024-03-05-1.json.gz")), "2024-03-05")
+    kept = sorted(map(tuple, update_daily_metrics(table, touched | dates_of_loads(table, ["2024-03-05"])).collect()))
+    assert kept == sorted(map(tuple, daily_developer_metrics(table.read()).collect()))

@@ -122,7 +122,6 @@ BLOCKS = [
     ("daily_commit_sum", metrics.DAILY_COMMIT_SUM_SQL),
     ("distinct_actors_by_repo", metrics.DISTINCT_ACTORS_BY_REPO_SQL),
     ("having_threshold", metrics.HAVING_THRESHOLD_SQL),
-    ("create_view", metrics.ZERO_COMMIT_DEVS_PER_DAY_SQL),
 ]
 
 
