@@ -14,7 +14,7 @@ from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.repeated_text import remove_repeated_text
 from activitylake.llm.simhash import simhash_groups
 from activitylake.llm.text import held_out, send_few_texts
-from activitylake.llm.toxicity import ToxicityModel
+from activitylake.llm.toxicity import ToxicityModel, labelled_sample
 from activitylake.llm.url_filter import judge_urls
 
 #: Session setting with the secret that pseudonyms depend on, and its value where it is unset.
@@ -70,7 +70,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is: doc_id, held_out, score, predicted."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labelled = documents.where(~held_out()).join(_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_sample(documents.where(~held_out()), _table(spark, tables_dir, "labels"))
     scored = documents.select("doc_id", held_out().alias("held_out"), ToxicityModel.fit(labelled).score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -155,6 +155,20 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, r
     return weights.tolist()
 
 
+#: Texts of each label that a model learns from.
+TEXTS_PER_LABEL = 4_000
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """``documents`` with their ``label``, for about ``TEXTS_PER_LABEL`` of each label.
+
+    The sample is drawn from the labels of known documents before any text is
+    read. Its size is bounded, so it can be sent to where the texts are.
+    """
+    known = labels.select(key, label).join(documents.select(key), key, "left_semi")
+    return documents.join(F.broadcast(bounded_sample(known, label, TEXTS_PER_LABEL, key)), key)
+
+
 class ToxicityModel:
     """Stems of insults and the weight of each kind of match."""
 
@@ -162,7 +176,7 @@ class ToxicityModel:
         self.insults, self.weights, self.base = insults, weights, base
 
     @classmethod
-    def fit(cls, rows: DataFrame, text: str = "text", label: str = "toxic", texts_per_label: int = 4_000) -> ToxicityModel:
+    def fit(cls, rows: DataFrame, text: str = "text", label: str = "toxic", texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
         """Learn from about ``texts_per_label`` texts of each label (0 or 1), or from all if there are fewer.
 
         If one label is missing, every text gets the same score: 1 if all

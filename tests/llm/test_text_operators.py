@@ -23,7 +23,7 @@ from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import permute, pseudonymize
 from activitylake.llm.simhash import drop_near_duplicates, simhash_groups
 from activitylake.llm.suffix_runs import LoserTree, front_code
-from activitylake.llm.toxicity import ToxicityModel
+from activitylake.llm.toxicity import ToxicityModel, labelled_sample
 from activitylake.llm.url_filter import Segmenter, fitting_rule, judge_urls, url_host, url_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -218,3 +218,12 @@ def test_neighbours_match_all_pairs(spark):
     for query in [*range(0, 400, 50), 30]:
         near = sorted((-round(s, 9), i) for i, s in enumerate(units @ units[query]) if i != query)[:3]
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for _, i in near]
+
+
+def test_labelled_sample_keeps_few_labels_whole(spark):
+    documents = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, "x"), (2, 0, "x"), (3, None, "x"), (9, 1, "x")], "doc_id long, toxic int, text string")
+    found = labelled_sample(documents, labels)
+    assert found.columns == ["doc_id", "text", "toxic"]
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1), (2, None, 0)]
+    assert labelled_sample(documents, labels.limit(0)).count() == 0
