@@ -7,17 +7,17 @@ and path is learned from the addresses that the rules decide.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from activitylake.session import work_dir
+
 #: Words that count as blocked before anything is learned.
 BLOCKED_WORDS = ("adult", "bet", "betting", "casino", "jackpot", "lottery", "poker", "porn", "pills", "sex", "slots", "viagra", "win", "xxx")
-LONGEST_WORD = 24
+#: Letters by which words are looked up in names.
+KEY_LETTERS = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -45,26 +45,38 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def word_frequencies(pages: DataFrame, html: str = "html", words: int = 50_000) -> dict[str, int]:
-    """The most frequent words of ASCII letters in the pages' visible text, as many as the model may hold."""
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to the shared work folder so that they are computed once."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def word_counts(pages: DataFrame, html: str = "html") -> DataFrame:
+    """How often each word of ASCII letters stands in the pages' visible text: word, n. Blocked words count once more."""
     visible = F.lower(F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " "))
-    found = pages.select(F.explode(F.split(visible, "[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    return dict(found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect())
+    found = pages.select(F.explode(F.split(visible, "[^a-z]+")).alias("word")).where("word != ''")
+    blocked = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, BLOCKED_WORDS))).alias("word"))
+    return found.union(blocked).groupBy("word").agg(F.count("*").alias("n"))
 
 
 class Segmenter(dict):
-    """Splits a run of letters into its likeliest words and remembers the result."""
+    """Splits a run of letters into its likeliest words and remembers the result.
 
-    def __init__(self, frequencies: dict[str, int]):
+    ``total`` is the number of all words, if ``frequencies`` has only some.
+    """
+
+    def __init__(self, frequencies: dict[str, int], total: int | None = None):
         super().__init__()
-        total = sum(frequencies.values()) + 1
+        total = (total or sum(frequencies.values())) + 1
         self.costs = {word: np.log(total / n) for word, n in frequencies.items()}
+        self.sizes = sorted({len(word) for word in frequencies}, reverse=True)
         self.unknown = np.log(total) + 3
 
     def __missing__(self, name: str) -> list[str]:
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
+            starts = [end - size for size in self.sizes if size <= end]
             ways = [(best[i][0] + self.costs[name[i:end]], i) for i in starts if name[i:end] in self.costs]
             best.append(min([*ways, (best[end - 1][0] + self.unknown, end - 1)]))
         words, end = [], len(name)
@@ -75,41 +87,59 @@ class Segmenter(dict):
         return words[::-1]
 
 
-def url_words(host: Column, path: Column, frequencies: dict[str, int]) -> Column:
-    """Words of host and path, marked by where they stand; a number is ``0``."""
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """The likeliest words of each distinct ``name``: name, words.
+
+    A name meets the words it contains by their first ``KEY_LETTERS`` letters,
+    so no task holds more of the vocabulary than its names do.
+    """
+    total = counts.agg(F.sum("n")).first()[0]
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at"))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(KEY_LETTERS), F.length("name") - F.col("at") + 1))
+    parts = starts.select("name", "at", F.explode(sizes).alias("size")).select("name", F.expr("substring(name, at, size)").alias("key"))
+    keyed = counts.withColumn("key", F.substring("word", 1, KEY_LETTERS))
+    held = parts.join(keyed, "key").where(F.col("name").contains(F.col("word")))
+    own = names.join(held.groupBy("name").agg(F.collect_set(F.struct("word", "n")).alias("own")), "name", "left")
+
+    def run(names: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
+        known = [dict(zip(w, n, strict=True)) if w is not None else {} for w, n in zip(words, counts, strict=True)]
+        return pd.Series([Segmenter(k, total)[name] for name, k in zip(names, known, strict=True)], dtype=object)
 
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        segmenter = Segmenter(frequencies)
+    run.__annotations__ = {"names": pd.Series, "words": pd.Series, "counts": pd.Series, "return": pd.Series}
+    return own.select("name", F.pandas_udf(run, "array<string>")("name", "own.word", "own.n").alias("words"))
 
-        def words(value: str, mark: str) -> list[str]:
-            names = re.findall(r"[a-z]+|[0-9]+", value.lower())
-            return [mark + word for name in names for word in (["0"] if name.isdigit() else segmenter[name])]
 
-        for hosts, paths in batches:
-            if len(segmenter) > 100_000:
-                segmenter.clear()
-            yield pd.Series([words(h, "host:") + words(p, "path:") for h, p in zip(hosts, paths, strict=True)], dtype=object)
+def marked_names(host: Column, path: Column) -> Column:
+    """Runs of letters in host and path, with a mark for where they stand; a number is ``0``."""
 
-    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, "array<string>")(host, path)
+    def names(value: Column, mark: str) -> Column:
+        found = F.regexp_extract_all(F.regexp_replace(F.lower(value), "[0-9]+", "0"), F.lit("[a-z]+|0"), F.lit(0))
+        return F.transform(found, lambda name: F.struct(F.lit(mark).alias("mark"), name.alias("name")))
 
+    return F.concat(names(host, "host:"), names(path, "path:"))
 
-def learn_weights(known: DataFrame, seed_share: float = 0.001) -> tuple[dict[str, float], float]:
-    """Log-odds of each word for being blocked, and of an address before its words are seen.
 
-    ``known`` has ``words`` and ``verdict``. Each of ``BLOCKED_WORDS`` counts
-    as ``seed_share`` of all words of blocked addresses more than were seen.
-    The number of different words is bounded by the segmenter's.
+def learn_weights(known: DataFrame, seed_share: float = 0.001) -> DataFrame:
+    """Log-odds of each word for being blocked: word, weight.
+
+    ``known`` has ``word``, ``verdict`` and how often they meet, ``n``. Each of
+    ``BLOCKED_WORDS`` counts as ``seed_share`` of all words of blocked
+    addresses more than were seen.
     """
-    docs = dict(known.groupBy("verdict").count().collect())
-    counts = known.select("verdict", F.explode("words").alias("word")).groupBy("verdict", "word").count().toPandas()
-    table = counts.pivot_table(index="word", columns="verdict", values="count", fill_value=0.0).reindex(columns=["allow", "block"], fill_value=0.0)
-    seeds = [mark + word for word in BLOCKED_WORDS for mark in ("host:", "path:")]
-    table = table.reindex(table.index.union(seeds), fill_value=0.0).astype(float)
-    table.loc[seeds, "block"] += max(1.0, seed_share * table["block"].sum())
-    logs = np.log((table + 0.5) / (table + 0.5).sum())
-    prior = np.log((docs.get("block", 0) + 1) / (docs.get("allow", 0) + 1))
-    return (logs["block"] - logs["allow"]).to_dict(), float(prior)
+    seen = [F.when(F.col("verdict") == x, F.col("n")).otherwise(0).alias(x) for x in ("allow", "block")]
+    seeds = F.array(*[F.lit(mark + word) for word in BLOCKED_WORDS for mark in ("host:", "path:")])
+    seeded = known.sparkSession.range(1).select(F.explode(seeds).alias("word"), F.lit(0).alias("allow"), F.lit(0).alias("block"), F.lit(1).alias("seed"))
+    rows = known.select("word", *seen, F.lit(0).alias("seed")).union(seeded)
+    table = _stored(rows.groupBy("word").agg(*[F.sum(x).alias(x) for x in ("allow", "block", "seed")]), "url-word-counts")
+    words, allow, block, n_seeds = table.agg(F.count("*"), F.sum("allow"), F.sum("block"), F.sum("seed")).first()
+    extra = max(1.0, seed_share * block)
+    blocked = F.log((F.col("block") + F.col("seed") * extra + 0.5) / (block + n_seeds * extra + 0.5 * words))
+    return table.select("word", (blocked - F.log((F.col("allow") + 0.5) / (allow + 0.5 * words))).alias("weight"))
+
+
+def _sum(values: str) -> Column:
+    """Sum of a group's values in a fixed order, so that it is the same in every run."""
+    return F.aggregate(F.array_sort(F.collect_list(values)), F.lit(0.0), lambda total, x: total + x)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -119,18 +149,21 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
     above even. A null address, or one without ``://``, has empty host and
     path and is judged by how often the rules block at all.
     """
-    frequencies = word_frequencies(pages, html)
-    frequencies |= {word: frequencies.get(word, 0) + 1 for word in BLOCKED_WORDS}
     parts = pages.select(F.col(page_id), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     ruled = parts.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    worded = ruled.withColumn("words", url_words(F.col("host"), F.col("path"), frequencies))
-    weights, prior = learn_weights(worded.where("_rule is not null").select("words", F.col("_rule.verdict").alias("verdict")))
-
-    def run(words: pd.Series) -> pd.Series:
-        return pd.Series([prior + sum(weights.get(w, 0.0) for w in found) for found in words], dtype=float)
-
-    run.__annotations__ = {"words": pd.Series, "return": pd.Series}
-    log_odds = F.pandas_udf(run, "double")("words")
-    judged = worded.withColumn("log_odds", log_odds)
+    addresses = ruled.groupBy("host", "path", F.col("_rule.verdict").alias("verdict")).agg(F.count("*").alias("n"))
+    names = addresses.withColumn("_name", F.explode(marked_names(F.col("host"), F.col("path")))).select("*", "_name.*").drop("_name")
+    words = _stored(split_names(names.select("name").distinct(), _stored(word_counts(pages, html), "page-words")), "url-names")
+    word = F.explode(F.transform("words", lambda w: F.concat("mark", w))).alias("word")
+
+    uses = names.where("verdict is not null").groupBy("mark", "name", "verdict").agg(F.sum("n").alias("n"))
+    weights = learn_weights(uses.join(words, "name").select(word, "verdict", "n"))
+    known = dict(addresses.where("verdict is not null").groupBy("verdict").agg(F.sum("n")).collect())
+    prior = float(np.log((known.get("block", 0) + 1) / (known.get("allow", 0) + 1)))
+
+    worded = names.select("mark", "name").distinct().join(words, "name").select("mark", "name", word)
+    by_name = worded.join(weights, "word").groupBy("mark", "name").agg(_sum("weight").alias("weight"))
+    by_address = names.join(by_name, ["mark", "name"]).groupBy("host", "path").agg(_sum("weight").alias("weight"))
+    judged = ruled.join(by_address, ["host", "path"], "left").withColumn("log_odds", prior + F.coalesce("weight", F.lit(0.0)))
     own = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return judged.select(page_id, "host", "path", "_rule.rule", F.coalesce("_rule.verdict", own).alias("verdict"), "log_odds")
