@@ -2,8 +2,8 @@
 
 Words are read as symbols (insult, threat, target, negation, report). Three
 finite-state transducers, composed into one, rewrite an insult or a threat by
-what stood before it in its clause: aimed at someone, denied, or reported from
-someone else. A text's score is a logistic function of how much of each it
+what stood before it in its clause: aimed at someone, denied, reported from
+someone else, or several of these. A text's score is a logistic function of how much of each it
 holds. Insults are weighted stems learned from labelled texts, so inflected
 forms and every language that the labels cover count.
 """
@@ -39,9 +39,9 @@ WORD_SYMBOLS = {word: symbol for symbol, words in SYMBOLS.items() for word in wo
 Transducer = dict[tuple[int, str], tuple[int, str]]
 
 
-def after(trigger: str, mark: str) -> Transducer:
-    """Mark insults and threats that follow the trigger in a clause. What has no arc passes and keeps the state."""
-    marked = {(1, x): (1, f"{mark} {x}") for x in ("insult", "threat")}
+def after(trigger: str, mark: str, matches: list[str]) -> Transducer:
+    """Mark the matches that follow the trigger in a clause. What has no arc passes and keeps the state."""
+    marked = {(1, x): (1, f"{mark} {x}") for x in matches}
     return {(0, trigger): (1, trigger), (1, "end"): (0, "end"), **marked}
 
 
@@ -59,8 +59,12 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return out
 
 
-GRAMMAR = compose(compose(after("target", "aimed"), after("negation", "denied")), after("report", "reported"))
-MATCHES = [f"{mark}{x}" for x in ("insult", "threat") for mark in ("", "aimed ", "denied ", "reported ")]
+#: Insults and threats with every combination of marks; each transducer also marks what those before it have marked.
+MATCHES = ["insult", "threat"]
+GRAMMAR: Transducer = {(0, "end"): (0, "end")}
+for _trigger, _mark in {"target": "aimed", "negation": "denied", "report": "reported"}.items():
+    GRAMMAR = compose(GRAMMAR, after(_trigger, _mark, MATCHES))
+    MATCHES = [*MATCHES, *[f"{_mark} {x}" for x in MATCHES]]
 
 
 def stems(word: str) -> list[str]:
