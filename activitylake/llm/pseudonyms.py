@@ -17,15 +17,31 @@ ROUNDS = 8
 #: Dates from 1900-01-01 on that are permuted among themselves: DAYS * DAYS of them, up to 2099-08-04.
 DAYS = 270
 FIRST_DAY = "1900-01-01"
+#: Most permutations in a row until a day after the 12th comes up; two in five days are earlier.
+DAY_TURNS = 64
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
 IPV4 = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(0\) ?)?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+#: Without country code: ten digits as in North America, five pairs as in France, or an area code with a leading zero.
+NATIONAL_PHONE = (
+    r"(?<![\w.+-])(?:(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]?\d\d){4}"
+    r"|(?:\(0\d{2,5}\) ?|0\d{2,5}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{5,8}))(?![\w-]|\.\d)"
+)
+#: Countries by the length of their account numbers (IBAN).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items())
+IBAN = rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNTS})(?!\w)"
 ISO_DATE = r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])"
 LOCAL_DATE = r"(?<![\w./])(?:\d{1,2}\.\d{1,2}\.|\d{1,2}/\d{1,2}/)\d{4}(?!\w|[./]\d)"
 SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w])\d(?:[ -]?\d){12,18}(?!\w)"
-VALUE = "|".join([EMAIL, IPV4, PHONE, ISO_DATE, LOCAL_DATE, SOCIAL_SECURITY, CARD])
+VALUE = "|".join([EMAIL, IBAN, IPV4, PHONE, ISO_DATE, LOCAL_DATE, SOCIAL_SECURITY, NATIONAL_PHONE, CARD])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -112,26 +128,39 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date stands for its day number; one that the calendar doesn't have stays."""
+    """A date stands for its day number; one that the calendar doesn't have stays.
+
+    With slashes the month comes first if it can, else the day. Dates of the
+    second kind have days after the 12th, and so have their pseudonyms, which
+    therefore differ from all of the first kind.
+    """
     first = F.lit(FIRST_DAY).cast("date")
 
-    def moved(form: str) -> Column:
+    def day_of(number: Column) -> Column:
+        return F.date_add(first, F.get(number, F.lit(0)) * DAYS + F.get(number, F.lit(1)))
+
+    def turned(number: Column) -> Column:
+        return permute(number, _all(number, DAYS), key)
+
+    def moved(form: str, otherwise: Column = value) -> Column:
         def shown(new: Column) -> Column:
-            day = F.date_add(first, F.get(new, F.lit(0)) * DAYS + F.get(new, F.lit(1)))
-            long_form = form.replace("d.M", "dd.MM").replace("M/d", "MM/dd")
-            return F.when(F.length(value) == 10, F.date_format(day, long_form)).otherwise(F.date_format(day, form))
+            long_form = form.replace("d.M", "dd.MM").replace("M/d", "MM/dd").replace("d/M/", "dd/MM/")
+            return F.when(F.length(value) == 10, F.date_format(day_of(new), long_form)).otherwise(F.date_format(day_of(new), form))
 
         def inside(day: Column) -> Column:
-            number = F.array((day / DAYS).cast("int"), day % DAYS)
-            return F.when(day.between(0, DAYS * DAYS - 1), _let(permute(number, _all(number, DAYS), key), shown)).otherwise(value)
+            new = turned(F.array((day / DAYS).cast("int"), day % DAYS))
+            if form == "d/M/yyyy":
+                new = F.aggregate(F.sequence(F.lit(1), F.lit(DAY_TURNS)), new, lambda n, _: F.when(F.dayofmonth(day_of(n)) > 12, n).otherwise(turned(n)))
+            return F.when(day.between(0, DAYS * DAYS - 1), _let(new, shown)).when(day.isNull(), otherwise).otherwise(value)
 
         return _let(F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first), inside)
 
-    return F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("d.M.yyyy")).otherwise(moved("M/d/yyyy"))
+    slashed = moved("M/d/yyyy", moved("d/M/yyyy"))
+    return F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("d.M.yyyy")).otherwise(slashed)
 
 
-def _email(value: Column, key: str) -> Column:
-    """The letters and digits before the @ are permuted; the domain stays."""
+def _letters(text: Column, key: str) -> Column:
+    """``text`` with its ASCII letters and digits permuted, each within its kind."""
 
     def symbol(c: Column) -> Column:
         base = F.when(c.between("0", "9"), 48).when(c.between("A", "Z"), 65).when(c.between("a", "z"), 97).otherwise(0)
@@ -142,8 +171,41 @@ def _email(value: Column, key: str) -> Column:
         new = permute(symbols["value"], symbols["size"], key)
         return F.array_join(F.zip_with(symbols, new, lambda s, v: F.when(s["base"] == 0, s["c"]).otherwise(F.char(s["base"] + v))), "")
 
-    name = _let(F.transform(F.split(F.substring_index(value, "@", 1), ""), symbol), moved)
-    return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
+    return _let(F.transform(F.split(text, ""), symbol), moved)
+
+
+def _email(value: Column, key: str) -> Column:
+    """The letters and digits before the @ are permuted; the domain stays."""
+    return F.concat(_letters(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, and the check digits are made to fit; a number whose check digits are wrong stays."""
+
+    def remainder(text: Column) -> Column:
+        def add(total: Column, c: Column) -> Column:
+            return F.when(c.between("0", "9"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+
+        return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+    def moved(plain: Column) -> Column:
+        country = F.substring(plain, 1, 2)
+
+        def checked(account: Column) -> Column:
+            digits = F.lpad((98 - remainder(F.concat(account, country, F.lit("00")))).cast("string"), 2, "0")
+            return F.concat(country, digits, account)
+
+        def spaced(new: Column) -> Column:
+            def put(c: Column, i: Column) -> Column:
+                at = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), " ", ""))
+                return F.when(c == " ", c).otherwise(F.substring(new, at, F.lit(1)))
+
+            return F.array_join(F.transform(F.split(value, ""), put), "")
+
+        new = _let(_let(_letters(F.substring(plain, 5, 30), key), checked), spaced)
+        return F.when(remainder(F.concat(F.substring(plain, 5, 30), F.substring(plain, 1, 4))) == 1, new).otherwise(value)
+
+    return _let(F.regexp_replace(value, " ", ""), moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -151,6 +213,7 @@ def pseudonym(value: Column, key: str) -> Column:
     is_date = value.rlike(f"^(?:{ISO_DATE}|{LOCAL_DATE})$")
     return (
         F.when(value.contains("@"), _email(value, key))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
         .when(value.rlike(f"^(?:{IPV4})$"), _address(value, key))
         .when(is_date, _date(value, key))
         .otherwise(_number(value, key))
@@ -160,9 +223,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | None = None) -> DataFrame:
     """``docs`` with all personal values in ``text`` replaced by their pseudonyms.
 
-    Replaced are e-mail names, IPv4 addresses, international phone numbers,
-    calendar dates from 1900 to mid 2099, social security numbers, and card
-    numbers with a right check digit. Null texts stay null. ``changed`` names
+    Replaced are e-mail names, IPv4 addresses, international and national
+    phone numbers, calendar dates from 1900 to mid 2099, social security
+    numbers, and card and account numbers (IBAN) with right check digits. Null texts stay null. ``changed`` names
     a column for the number of values found and replaced.
     """
     gaps, found = F.split(text, VALUE, -1), F.regexp_extract_all(text, F.lit(VALUE), F.lit(0))
