@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,13 @@ from activitylake.llm.ann import nearest_vectors
 from activitylake.llm.decontaminate import covered_words, find_benchmark
 from activitylake.llm.language import LanguageModel, identify_language
 from activitylake.llm.license_scan import find_licenses
+from activitylake.llm.metric_join import near_vectors
 from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.repeated_text import remove_repeated_text
 from activitylake.llm.simhash import simhash_groups
 from activitylake.llm.text import held_out, send_few_texts
+from activitylake.llm.token_alignment import TokenAlignment, TokenizerPair, group_text
 from activitylake.llm.toxicity import ToxicityModel, labelled_sample
 from activitylake.llm.url_filter import judge_urls
 
@@ -97,3 +102,30 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_sort(F.map_keys("found"))
     shares = F.transform(names, lambda name: F.element_at("found", name))
     return found.select("doc_id", F.size("found").cast("long").alias("n_licenses"), names.alias("licenses"), shares.alias("shares"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked at a cosine of 0.95 or more: vec_id, n_links, component_id, kept."""
+    found = near_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document.
+
+    Returns doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; it is ``TOKENIZER_DIR`` by default.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    alignment = TokenAlignment(_table(spark, tables_dir, "documents"), pair)
+
+    def write(a: pd.Series, b: pd.Series, sizes_a: pd.Series, sizes_b: pd.Series) -> pd.Series:
+        return pd.Series([group_text(*row) for row in zip(a, b, sizes_a, sizes_b, strict=True)], dtype=object)
+
+    write.__annotations__ = dict.fromkeys(["a", "b", "sizes_a", "sizes_b", "return"], pd.Series)
+    grouped = alignment.figures().withColumn("groups", alignment.group_sizes())
+    text = F.pandas_udf(write, "string")("a", "b", "groups.a", "groups.b")
+    long = {name: F.size(of).cast("long").alias(name) for name, of in (("n_a", "a"), ("n_b", "b"), ("n_groups", "groups.a"))}
+    digest = F.when(F.size("a") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256")
+    return grouped.select("doc_id", *long.values(), "n_links", "n_best", "count_sum", digest)

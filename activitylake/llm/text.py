@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,8 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds == 0
 
 
-def pieces(texts: Sequence[str | None], limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts hold about ``limit`` characters together.
+def pieces(texts: Sequence[Sized | None], limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts (or lists) hold about ``limit`` characters (or entries) together.
 
     Arrays over all words of a batch are several times as large as its text,
     so the operators work through a batch in such ranges. A longer text is a
@@ -29,7 +29,7 @@ def pieces(texts: Sequence[str | None], limit: int = PIECE_BYTES) -> Iterator[tu
     """
     start, size = 0, 0
     for i, text in enumerate(texts):
-        n = len(text) if text else 0
+        n = 0 if text is None else len(text)
         if i > start and size + n > limit:
             yield start, i
             start, size = i, 0
