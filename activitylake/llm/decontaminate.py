@@ -115,7 +115,9 @@ def _find(texts: pd.Series, spans: pd.Series, items: pd.Series, windows: Windows
     return pd.DataFrame(out, columns=["n_words", "spans", "items"])
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "text", item_id: str = "item_id", length: int = 10) -> DataFrame:
+def find_benchmark(
+    docs: DataFrame, benchmark: DataFrame, into: str, text: str = "text", item_id: str = "item_id", length: int = 10, cut: bool = False
+) -> DataFrame:
     """``docs`` with one more column, a struct that tells which words lie in passages of the benchmark.
 
     An item's windows are its runs of ``length`` words, or all its words if it
@@ -123,7 +125,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str, text: str =
     each maximal run of covered words, end to end in one list) and ``items``
     (ids of the items with a window in the text). Null texts have no words.
     Items without id or words are passed over; repeated items count once.
-    A benchmark of over ``BLOCK_WORDS`` words takes a pass for each block.
+    With ``cut`` it also has ``rest``: the text without covered words and what
+    stands between them, or null if none is covered. A benchmark of over
+    ``BLOCK_WORDS`` words takes a pass for each block.
     """
     spark = docs.sparkSession
     empty = F.array().cast("array<long>")
@@ -133,15 +137,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, into: str, text: str =
             path = work_dir(spark, "benchmark-pass")
             out.write.parquet(path)
             out = spark.read.parquet(path)
-        out = out.withColumn(into, _finder(spark.sparkContext.broadcast(windows))(F.col(text), F.col(into)["spans"], F.col(into)["items"]))
+        out = out.withColumn(into, _finder(spark.sparkContext.broadcast(windows), cut)(F.col(text), F.col(into)["spans"], F.col(into)["items"]))
     return out
 
 
-def _finder(windows):
+def _finder(windows, cut: bool):
+    """The search as a function that Spark evaluates once for each text, also where a filter uses its result."""
+
     def run(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
-        return _find(texts, spans, items, windows.value)
+        found = _find(texts, spans, items, windows.value)
+        return found.assign(rest=_rest(texts, found["spans"])) if cut else found
 
-    return F.pandas_udf(run, FOUND)
+    return F.pandas_udf(run, f"{FOUND}, rest string" if cut else FOUND).asNondeterministic()
 
 
 def covered_words(found: Column) -> Column:
@@ -150,14 +157,8 @@ def covered_words(found: Column) -> Column:
     return F.aggregate(signed, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def cut_spans(text: Column, found: Column) -> Column:
-    """The text without the words in the struct's spans and what stands between them; other texts stay as they are."""
-
-    def run(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_cut(t, s) if len(s) else t for t, s in zip(texts, spans, strict=True)], dtype=object)
-
-    run.__annotations__ = {"texts": pd.Series, "spans": pd.Series, "return": pd.Series}
-    return F.when(F.size(found["spans"]) > 0, F.pandas_udf(run, "string")(text, found["spans"])).otherwise(text)
+def _rest(texts: pd.Series, spans: pd.Series) -> list[str | None]:
+    return [_cut(t, s) if len(s) else None for t, s in zip(texts, spans, strict=True)]
 
 
 def _cut(text: str, spans: np.ndarray) -> str:

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from activitylake.llm.text import free_name
+
 ROUNDS = 8
 #: Dates from 1900-01-01 on that are permuted among themselves: DAYS * DAYS of them, up to 2099-08-04.
 DAYS = 270
@@ -229,10 +231,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | N
     a column for the number of values found and replaced.
     """
     gaps, found = F.split(text, VALUE, -1), F.regexp_extract_all(text, F.lit(VALUE), F.lit(0))
-    marked = docs.withColumn("_found", F.when(F.col(text).rlike("[0-9@]"), found)).withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    joined = F.array_join(F.zip_with(gaps, F.col("_new"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    count = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda differs: differs))
-    out = marked.withColumn(text, F.when(F.size("_new") > 0, joined).otherwise(F.col(text)))
+    old, new = free_name(docs, "old_values"), free_name(docs, "new_values")
+    marked = docs.withColumn(old, F.when(F.col(text).rlike("[0-9@]"), found)).withColumn(new, F.transform(old, lambda v: pseudonym(v, key)))
+    joined = F.array_join(F.zip_with(gaps, F.col(new), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+    count = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda differs: differs))
+    out = marked.withColumn(text, F.when(F.size(new) > 0, joined).otherwise(F.col(text)))
     if changed:
-        out = out.withColumn(changed, F.when(F.size("_new") > 0, count).otherwise(0))
-    return out.drop("_found", "_new")
+        out = out.withColumn(changed, F.when(F.size(new) > 0, count).otherwise(0))
+    return out.drop(old, new)

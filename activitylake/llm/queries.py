@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.repeated_text import remove_repeated_text
 from activitylake.llm.simhash import simhash_groups
 from activitylake.llm.text import held_out, send_few_texts
-from activitylake.llm.token_alignment import TokenAlignment, TokenizerPair, group_text
+from activitylake.llm.token_alignment import TokenAlignment, TokenizerPair
 from activitylake.llm.toxicity import ToxicityModel, labelled_sample
 from activitylake.llm.url_filter import judge_urls
 
@@ -118,14 +117,5 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pair = TokenizerPair.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    alignment = TokenAlignment(_table(spark, tables_dir, "documents"), pair)
-
-    def write(a: pd.Series, b: pd.Series, sizes_a: pd.Series, sizes_b: pd.Series) -> pd.Series:
-        return pd.Series([group_text(*row) for row in zip(a, b, sizes_a, sizes_b, strict=True)], dtype=object)
-
-    write.__annotations__ = dict.fromkeys(["a", "b", "sizes_a", "sizes_b", "return"], pd.Series)
-    grouped = alignment.figures().withColumn("groups", alignment.group_sizes())
-    text = F.pandas_udf(write, "string")("a", "b", "groups.a", "groups.b")
-    long = {name: F.size(of).cast("long").alias(name) for name, of in (("n_a", "a"), ("n_b", "b"), ("n_groups", "groups.a"))}
-    digest = F.when(F.size("a") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256")
-    return grouped.select("doc_id", *long.values(), "n_links", "n_best", "count_sum", digest)
+    figures = TokenAlignment(_table(spark, tables_dir, "documents"), pair).figures()
+    return figures.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.col("groups_sha256")).otherwise(""))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activitylake.llm.components import connected_components
-from activitylake.llm.text import offsets, pieces
+from activitylake.llm.text import free_name, offsets, pieces
 from activitylake.session import work_dir
 
 TILE = 512
@@ -159,7 +159,8 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row left of each group of ``simhash_groups``: the first by id and then by text hash."""
     groups = simhash_groups(docs, doc_id, text, words, radius)
-    key = {"_id": F.coalesce(F.col(doc_id).cast("string"), F.lit("")), "_hash": F.xxhash64(text)}
+    own_id, own_hash = free_name(docs, "own_id"), free_name(docs, "own_hash")
+    key = {own_id: F.coalesce(F.col(doc_id).cast("string"), F.lit("")), own_hash: F.xxhash64(text)}
     first = F.col(doc_id).eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))
-    kept = groups.where(first).select(key["_id"].alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = groups.where(first).select(key[own_id].alias(own_id), F.col("text_hash").alias(own_hash)).distinct()
     return docs.withColumns(key).join(kept, [*key]).dropDuplicates([*key]).drop(*key)

@@ -59,10 +59,19 @@ def bounded_sample(rows: DataFrame, by: str, limit: int, key: str = "text") -> D
     return known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share[F.col(by)] * 1_000_000)
 
 
-def send_few_texts(spark: SparkSession, rows: int = 1000) -> None:
-    """Hand texts to Python tasks in batches of so many rows.
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as it takes to differ from the table's columns in any letter case."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
-    Spark's 10,000 suit numbers; so many texts take hundreds of megabytes in
-    the executor and again in its Python worker.
+
+def send_few_texts(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
+    """Hand texts to Python tasks in batches of so many rows and bytes.
+
+    Spark's 10,000 rows suit numbers; so many texts take hundreds of megabytes
+    in the executor and again in its Python worker.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

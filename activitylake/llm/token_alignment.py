@@ -11,15 +11,16 @@ whole corpus is counted from those, and then looked up for every text.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator, Sequence
+import hashlib
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from activitylake.session import work_dir
 
 #: Pairs of ids whose counts are sent to the tasks; texts meet the counts of rarer pairs in a join.
 FREQUENT = 1 << 20
-#: Characters that are encoded at a time, and tokens that are aligned at a time.
-ENCODED, ALIGNED = 1 << 19, 1 << 19
+#: Tokens that are aligned at a time.
+ALIGNED = 1 << 18
 #: Distinct pairs that a task counts before it hands them on.
-COUNTED = 1 << 20
+COUNTED = 1 << 19
+#: How byte-level vocabularies of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,7 +46,7 @@ def _byte_letters() -> dict[str, int]:
 
 @dataclass
 class TokenizerPair:
-    """A byte-level BPE (``tokenizers`` JSON) and a SentencePiece model with byte fallback, as their files' contents."""
+    """A byte-level BPE (a ``tokenizers`` JSON file) and a SentencePiece model with byte fallback, as their files' contents."""
 
     byte_level: str
     piece_model: bytes
@@ -55,33 +58,40 @@ class TokenizerPair:
             return cls(first.read(), second.read())
 
     @cached_property
-    def encoders(self) -> tuple[tokenizers.Tokenizer, sentencepiece.SentencePieceProcessor]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        first = tokenizers.Tokenizer.from_str(self.byte_level)
-        first.encode_special_tokens = True
+    def encoders(self) -> tuple[tiktoken.Encoding, sentencepiece.SentencePieceProcessor]:
+        """Both encoders. The first merges by rank, so the file's ids must follow its merges."""
+        model = json.loads(self.byte_level)["model"]
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+        if [model["vocab"][m] for m in merged] != [*range(256, 256 + len(merged))]:
+            raise ValueError("the ids of the byte-level vocabulary don't follow its merges")
+        ranks = {name: i for i, name in enumerate(self.token_bytes[0][: 256 + len(merged)])}
+        first = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         return first, sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
 
     @cached_property
     def token_bytes(self) -> tuple[list[bytes], list[bytes]]:
         """The bytes that each id of either vocabulary stands for."""
-        first, second = self.encoders
-        letters = _byte_letters()
-        names = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
-        a = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
-        pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
-        b = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        return a, b
+        letters, vocab = _byte_letters(), json.loads(self.byte_level)["model"]["vocab"]
+        a = [bytes(letters.get(c, 0) for c in name) for name in sorted(vocab, key=vocab.get)]
+        second = sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
+        names = [second.id_to_piece(i) for i in range(second.get_piece_size())]
+        return a, [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both for a blank and the text; none if the text is null or empty or either can't give it back."""
+        """Ids of both for a blank and each text; none if the text is null or empty or either can't give it back.
+
+        Names of special tokens in a text are ordinary text.
+        """
         first, second = self.encoders
         a_bytes, b_bytes = self.token_bytes
-        whole = [f" {t}" if t else "" for t in texts]
-        encoded = first.encode_batch_fast(whole, add_special_tokens=False)
-        for text, own, b in zip(whole, encoded, second.encode([t or "" for t in texts], num_threads=1), strict=True):
-            a, data = own.ids, text.encode()
-            same = data and b"".join(map(a_bytes.__getitem__, a)) == data == b"".join(map(b_bytes.__getitem__, b))
-            yield (a, b) if same else ([], [])
+        for text in texts:
+            if text:
+                whole = f" {text}"
+                a, b, data = first.encode_ordinary(whole), second.encode(text), whole.encode()
+                if b"".join(map(a_bytes.__getitem__, a)) == data == b"".join(map(b_bytes.__getitem__, b)):
+                    yield a, b
+                    continue
+            yield [], []
 
 
 @dataclass
@@ -101,6 +111,11 @@ class Alignment:
     links: np.ndarray
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
 def align(sizes_a: np.ndarray, sizes_b: np.ndarray, counts_a: np.ndarray) -> Alignment:
     """Align tokens of these sizes in bytes; ``counts_a`` is how many of the first kind each text has."""
     ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
@@ -111,7 +126,8 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray, counts_a: np.ndarray) -> Ali
     while (further := farthest[farthest]).tobytes() != farthest.tobytes():
         farthest = further
     last_a = np.flatnonzero(farthest[:n] == own)
-    ends = np.union1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    ends = ends[_runs(ends)]
     bounds = offsets(counts_a)
     text_ends = np.concatenate([[0], ends_a])[bounds]
     return Alignment(
@@ -126,6 +142,13 @@ def _aligned(a: pd.Series, b: pd.Series, sizes: tuple[np.ndarray, np.ndarray]) -
         yield flat_a, flat_b, align(sizes[0][flat_a], sizes[1][flat_b], a.iloc[low:high].map(len).to_numpy())
 
 
+def _added(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the counts of equal codes."""
+    order = np.argsort(codes, kind="stable")
+    starts = _runs(codes[order])
+    return codes[order][starts], np.add.reduceat(times[order], starts) if len(starts) else times
+
+
 class TokenAlignment:
     """Token groups and links of all texts of a corpus.
 
@@ -142,7 +165,7 @@ class TokenAlignment:
 
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                found = [x for low, high in pieces(texts, ENCODED) for x in sent.value.encode(texts.iloc[low:high].tolist())]
+                found = [tuple(np.array(ids, dtype=np.int32) for ids in both) for both in sent.value.encode(texts)]
                 yield pd.DataFrame(found, columns=["a", "b"])
 
         ids = F.pandas_udf(encode, "a array<int>, b array<int>")(F.col(text)).alias("ids")
@@ -162,9 +185,9 @@ class TokenAlignment:
             codes, times = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
             for batch in batches:
                 for a, b, found in _aligned(batch["a"], batch["b"], sizes):
-                    new, n = np.unique(a[found.link_a] << 32 | b[found.link_b], return_counts=True)
-                    codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
-                    times = np.bincount(place, np.concatenate([times, n]), len(codes)).astype(np.int64)
+                    new = np.sort(a[found.link_a] << 32 | b[found.link_b])
+                    n = np.diff(np.append(_runs(new), len(new)))
+                    codes, times = _added(np.concatenate([codes, new[_runs(new)]]), np.concatenate([times, n]))
                     if len(codes) > COUNTED:
                         yield pd.DataFrame({"a": codes >> 32, "b": codes & 0xFFFFFFFF, "n": times})
                         codes, times = codes[:0], times[:0]
@@ -184,52 +207,62 @@ class TokenAlignment:
         return self.pairs.where(power >= min(held, default=64)).select(code, "n", "best").toPandas().sort_values("code", ignore_index=True)
 
     def figures(self) -> DataFrame:
-        """For each document: id, row, a, b, and its links: ``n_links``, ``n_best`` (no other ``a`` is linked to their ``b`` more often) and ``count_sum`` (counts of their pairs)."""
+        """For each document: id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+
+        ``n_best`` counts the links to a ``b`` to which no other ``a`` is linked
+        more often, and ``count_sum`` adds up how often the links' pairs are
+        linked in the corpus. The digest is that of ``group_text``.
+        """
         sizes, frequent = self.sizes, self.spark.sparkContext.broadcast(self._frequent())
+        numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
         def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
             known, n, best = (frequent.value[c].to_numpy() for c in ("code", "n", "best"))
             for first, second in batches:
-                out = []
+                out, rare, digests = [], [], []
                 for a, b, found in _aligned(first, second, sizes):
                     codes = a[found.link_a] << 32 | b[found.link_b]
                     place = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
                     held = known[place] == codes if len(known) else np.zeros(len(codes), dtype=bool)
                     values = np.zeros((2, len(codes) + 1), dtype=np.int64)
                     values[:, 1:][:, held] = best[place[held]], n[place[held]]
-                    sums = np.cumsum(values, axis=1)[:, found.links]
-                    rare = [codes[x:y][~held[x:y]] for x, y in zip(found.links[:-1], found.links[1:], strict=True)]
-                    out += zip(np.diff(found.links), *np.diff(sums, axis=1), rare, strict=True)
-                yield pd.DataFrame(out, columns=["n_links", "n_best", "count_sum", "rare"])
-
-        links = F.pandas_udf(measure, "n_links long, n_best long, count_sum long, rare array<long>")("a", "b").alias("links")
-        found = self._stored(self.encoded.select("*", links).select(*self.encoded.columns, "links.*"), "token-links")
+                    sums = np.diff(np.cumsum(values, axis=1)[:, found.links], axis=1)
+                    out.append(np.stack([np.diff(found.groups), np.diff(found.links), *sums], axis=1))
+                    rare += [codes[x:y][~held[x:y]] for x, y in zip(found.links[:-1], found.links[1:], strict=True)]
+                    digests += [hashlib.sha256(text.encode()).hexdigest() for text in _texts(a, b, found)]
+                counts = np.column_stack([first.map(len), second.map(len), np.concatenate(out)])
+                yield pd.DataFrame(counts, columns=numbers).assign(groups_sha256=digests, rare=rare)
+
+        fields = ", ".join([*(f"{name} long" for name in numbers), "groups_sha256 string", "rare array<long>"])
+        links = F.pandas_udf(measure, fields)("a", "b").alias("links")
+        found = self._stored(self.encoded.select(self.doc_id, "row", links).select(F.col(self.doc_id).alias("id"), "row", "links.*"), "token-links")
         rare = found.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
-        rare = rare.select("row", "times", F.shiftright("code", 32).cast("int").alias("a"), F.col("code").bitwiseAND(0xFFFFFFFF).cast("int").alias("b")).join(self.pairs, ["a", "b"])
-        rest = rare.groupBy("row").agg(F.sum(F.col("best").cast("long") * F.col("times")).alias("more_best"), F.sum(F.col("n") * F.col("times")).alias("more"))
-        whole = found.drop("rare").join(rest, "row", "left")
+        rare = rare.select("row", "times", F.shiftright("code", 32).cast("int").alias("a"), F.col("code").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"))
+        sums = {"more_best": F.sum(F.col("best").cast("long") * F.col("times")), "more": F.sum(F.col("n") * F.col("times"))}
+        rest = rare.join(self.pairs, ["a", "b"]).groupBy("row").agg(*[value.alias(name) for name, value in sums.items()])
         more = {name: F.col(name) + F.coalesce(extra, F.lit(0)) for name, extra in (("n_best", "more_best"), ("count_sum", "more"))}
-        return whole.withColumns(more).drop("more_best", "more")
+        whole = found.drop("rare").join(rest, "row", "left").withColumns(more)
+        return whole.select(F.col("id").alias(self.doc_id), *numbers, "groups_sha256")
 
-    def group_sizes(self, a: str = "a", b: str = "b"):
-        """How many tokens of either kind each group of a text holds: a struct of the lists ``a`` and ``b``."""
+    def groups(self) -> DataFrame:
+        """For each document: its id and ``groups``, the text that ``group_text`` makes of it."""
         sizes = self.sizes
 
-        def run(first: pd.Series, second: pd.Series) -> pd.DataFrame:
-            out = []
-            for _, _, found in _aligned(first, second, sizes):
-                held = [np.diff(last, prepend=-1).astype(np.int32) for last in (found.last_a, found.last_b)]
-                out += [[x[i:j] for x in held] for i, j in zip(found.groups[:-1], found.groups[1:], strict=True)]
-            return pd.DataFrame(out, columns=["a", "b"])
+        def run(first: pd.Series, second: pd.Series) -> pd.Series:
+            return pd.Series([text for a, b, found in _aligned(first, second, sizes) for text in _texts(a, b, found)], dtype=object)
+
+        run.__annotations__ = {"first": pd.Series, "second": pd.Series, "return": pd.Series}
+        return self.encoded.select(self.doc_id, F.pandas_udf(run, "string")("a", "b").alias("groups"))
+
 
-        run.__annotations__ = {"first": pd.Series, "second": pd.Series, "return": pd.DataFrame}
-        return F.pandas_udf(run, "a array<int>, b array<int>")(a, b)
+def group_text(names_a: list[str], names_b: list[str], groups: Iterable[tuple[int, int, int, int]]) -> str:
+    """A text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order. A group is a start and end among each."""
+    return ";".join([f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in groups])
 
 
-def group_text(a: Sequence[int], b: Sequence[int], sizes_a: Sequence[int], sizes_b: Sequence[int]) -> str:
-    """A text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order."""
-    ends = [np.cumsum(s) for s in (sizes_a, sizes_b)]
-    starts = [np.concatenate([[0], e[:-1]]) for e in ends]
-    names = [list(map(str, x)) for x in (a, b)]
-    both = zip(*(x.tolist() for x in (starts[0], ends[0], starts[1], ends[1])), strict=True)
-    return ";".join([f"{','.join(names[0][i:j])}|{','.join(names[1][k:m])}" for i, j, k, m in both]) if len(sizes_a) else ""
+def _texts(a: np.ndarray, b: np.ndarray, found: Alignment) -> Iterator[str]:
+    names = [list(map(str, ids.tolist())) for ids in (a, b)]
+    ends = [last + 1 for last in (found.last_a, found.last_b)]
+    both = [x.tolist() for end in ends for x in (np.concatenate([[0], end[:-1]])[: len(end)], end)]
+    for low, high in zip(found.groups[:-1].tolist(), found.groups[1:].tolist(), strict=True):
+        yield group_text(*names, zip(*(x[low:high] for x in both), strict=True))

@@ -1,9 +1,10 @@
 """Toxicity of texts by a weighted grammar of clauses.
 
-Words are read as symbols (insult, threat, target, negation, report). Three
-finite-state transducers, composed into one, rewrite an insult or a threat by
-what stood before it in its clause: aimed at someone, denied, reported from
-someone else, or several of these. A text's score is a logistic function of how much of each it
+Words are read as symbols (insult, threat, target, negation, report). Four
+finite-state transducers, composed into one, turn a threatening verb and its
+object into a direct threat, and rewrite an insult or a threat by what stood
+before it in its clause: aimed at someone, denied, reported from someone else,
+or several of these. A text's score is a logistic function of how much of each it
 holds. Insults are weighted stems learned from labelled texts, so inflected
 forms and every language that the labels cover count.
 """
@@ -23,14 +24,16 @@ from activitylake.llm.text import bounded_sample
 from activitylake.session import work_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:]\W*$")
+CLAUSE_END = re.compile(r"[.!?;]\W*$")
 STEM_LENGTHS = range(3, 9)
 CACHED_WORDS = 100_000
 
-#: Words in English, German, French and Spanish.
+#: Words in English, German, French and Spanish. Objects that follow their verb stand apart from those that precede it.
 SYMBOLS = {
-    "threat": "kill hurt destroy die beat burn shoot töten umbringen verletzen tuer frapper mourir matar morir golpear",
-    "target": "you your u he she they them her his du dich dein ihr euch sie tu toi vous ton il elle tú te usted él ella ellos",
+    "threat": "kill hurt destroy beat burn shoot töten umbringen verletzen tuer frapper matar golpear",
+    "object after": "you u him her them",
+    "object before": "dich euch te toi",
+    "target": "your he she they his du dein ihr sie tu vous ton il elle tú usted él ella ellos",
     "negation": "not no never isn aren don nicht kein keine nie pas jamais non nunca jamás",
     "report": "said says called wrote quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -39,10 +42,21 @@ WORD_SYMBOLS = {word: symbol for symbol, words in SYMBOLS.items() for word in wo
 Transducer = dict[tuple[int, str], tuple[int, str]]
 
 
-def after(trigger: str, mark: str, matches: list[str]) -> Transducer:
-    """Mark the matches that follow the trigger in a clause. What has no arc passes and keeps the state."""
+#: A verb with its object, in either order, is a direct threat.
+DIRECT: Transducer = {
+    (0, "threat"): (1, "threat"),
+    (1, "object after"): (0, "direct threat"),
+    (1, "end"): (0, "end"),
+    (0, "object before"): (2, "object before"),
+    (2, "threat"): (2, "direct threat"),
+    (2, "end"): (0, "end"),
+}
+
+
+def after(triggers: list[str], mark: str, matches: list[str]) -> Transducer:
+    """Mark the matches that follow a trigger in a clause. What has no arc passes and keeps the state."""
     marked = {(1, x): (1, f"{mark} {x}") for x in matches}
-    return {(0, trigger): (1, trigger), (1, "end"): (0, "end"), **marked}
+    return {**{(0, x): (1, x) for x in triggers}, (1, "end"): (0, "end"), **marked}
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -60,12 +74,15 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 #: Insults and threats with every combination of marks; each transducer also marks what those before it have marked.
-MATCHES = ["insult", "threat"]
-GRAMMAR: Transducer = {(0, "end"): (0, "end")}
-for _trigger, _mark in {"target": "aimed", "negation": "denied", "report": "reported"}.items():
-    GRAMMAR = compose(GRAMMAR, after(_trigger, _mark, MATCHES))
+MATCHES = ["insult", "threat", "direct threat"]
+GRAMMAR = DIRECT
+for _mark, _triggers in {"aimed": ["target", "object after", "object before"], "denied": ["negation"], "reported": ["report"]}.items():
+    GRAMMAR = compose(GRAMMAR, after(_triggers, _mark, MATCHES))
     MATCHES = [*MATCHES, *[f"{_mark} {x}" for x in MATCHES]]
 
+#: Weights before anything is learned: a direct threat that is neither denied nor reported is toxic, however rare threats are among the labelled texts.
+PRIOR = [12.0 if "direct" in x and "denied" not in x and "reported" not in x else 0.0 for x in MATCHES]
+
 
 def stems(word: str) -> list[str]:
     """Beginnings of a word, and the word itself closed by a blank."""
@@ -87,6 +104,8 @@ def learn_insults(rows: DataFrame, text: str, label: str, least: int = 5, share:
                 words = set(LETTERS.findall(value.lower()))
                 found[toxic].update({s for word in words for s in stems(word)})
         for toxic, counter in found.items():
+            if not counter:
+                continue
             yield pd.DataFrame({"stem": list(counter), "toxic": toxic, "n": list(counter.values())})
 
     known = rows.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).dropna()
@@ -146,14 +165,15 @@ def clause_matches(text: Column, insults: dict[str, float]) -> Column:
     return F.pandas_udf(run, "array<double>")(text)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> list[float]:
-    """Weights of a ridge logistic regression by Newton's method, the base last."""
+def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: list[float], ridge: float = 1.0, rounds: int = 25) -> list[float]:
+    """Weights of a logistic regression, drawn towards ``prior``, by Newton's method; the base comes last."""
     rows = np.column_stack([features, np.ones(len(features))])
     penalty = np.diag([ridge] * features.shape[1] + [1e-6])
+    expected = np.array([*prior, 0.0])
     weights = np.zeros(rows.shape[1])
     for _ in range(rounds):
         likely = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (likely - labels) + penalty @ weights
+        slope = rows.T @ (likely - labels) + penalty @ (weights - expected)
         curve = (rows * (likely * (1 - likely))[:, None]).T @ rows + penalty
         weights = weights - np.linalg.solve(curve, slope)
     return weights.tolist()
@@ -194,7 +214,7 @@ class ToxicityModel:
             return cls({}, [0.0] * len(MATCHES), 40.0 if labels == [1] else -40.0)
         insults = learn_insults(sample, text, label)
         known = sample.select(clause_matches(F.col(text), insults).alias("matches"), F.col(label).cast("double").alias("label")).toPandas()
-        *weights, base = fit_logistic(np.stack(known["matches"]), known["label"].to_numpy())
+        *weights, base = fit_logistic(np.stack(known["matches"]), known["label"].to_numpy(), PRIOR)
         return cls(insults, weights, base)
 
     def score(self, text: Column) -> Column:

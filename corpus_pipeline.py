@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitylake.llm.decontaminate import cut_spans, find_benchmark
+from activitylake.llm.decontaminate import find_benchmark
 from activitylake.llm.language import UNDETERMINED, LanguageModel, identify_language
 from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import pseudonymize
 from activitylake.llm.queries import PSEUDONYM_KEY
 from activitylake.llm.simhash import drop_near_duplicates
-from activitylake.llm.text import held_out, send_few_texts
+from activitylake.llm.text import free_name, held_out, send_few_texts
 from activitylake.session import work_dir
 
 
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop documents in which no language can be told: those without any letter."""
     send_few_texts(spark)
     model = LanguageModel.fit(docs.where(~held_out()))
-    return docs.withColumn("_found", identify_language(model)).where(F.col("_found.lang") != UNDETERMINED).drop("_found")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, identify_language(model)).where(F.col(found)["lang"] != UNDETERMINED).drop(found)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,10 +42,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut the benchmark's passages out of the documents; a document that is nothing else goes."""
     send_few_texts(spark)
-    found = find_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), into="_found")
-    cut = found.withColumn("text", cut_spans(F.col("text"), F.col("_found")))
-    emptied = (F.size("_found.spans") > 0) & ~F.col("text").rlike(r"[\p{L}\p{N}]")
-    return _recounted(cut.where(~F.coalesce(emptied, F.lit(False))).drop("_found"))
+    found = free_name(docs, "found")
+    searched = find_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), into=found, cut=True)
+    rest = F.col(found)["rest"]
+    kept = searched.where(rest.isNull() | rest.rlike(r"[\p{L}\p{N}]"))
+    return _recounted(kept.withColumn("text", F.coalesce(rest, "text")).drop(found))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from activitylake.llm import repeated_text
 from activitylake.llm.ann import nearest_vectors
 from activitylake.llm.components import connected_components
-from activitylake.llm.decontaminate import covered_words, cut_spans, find_benchmark
+from activitylake.llm.decontaminate import covered_words, find_benchmark
 from activitylake.llm.fm_index import FMIndex
 from activitylake.llm.language import LanguageModel, identify_language
 from activitylake.llm.license_scan import find_licenses
@@ -117,8 +117,8 @@ def test_fm_index_finds_every_occurrence():
 def test_benchmark_passages_match_a_plain_search(spark, docs):
     texts = _texts()
     items = [(1, texts[0][40:200]), (1, texts[0][40:200]), (2, texts[4][:120]), (3, "NO id, at all"), (4, None), (5, ""), (None, texts[1])]
-    found = find_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"), into="found")
-    out = found.select("doc_id", "text", "found.*", covered_words(F.col("found")).alias("n_hit"), cut_spans(F.col("text"), F.col("found")).alias("cut"))
+    found = find_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"), into="found", cut=True)
+    out = found.select("doc_id", "text", "found.*", covered_words(F.col("found")).alias("n_hit"), F.coalesce("found.rest", "text").alias("cut"))
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     for row in out.collect():
         words, hit, ids = split(row.text), set(), set()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from activitylake.llm import token_alignment
-from activitylake.llm.token_alignment import TokenAlignment, TokenizerPair, group_text
+from activitylake.llm.token_alignment import TokenAlignment, TokenizerPair
 
 # Made-up texts: other scripts, control characters, names of special tokens and a sign that one tokenizer can't give back.
 TEXTS = ["Hello there, hello world", "été <|endoftext|> </s> 東京\n\n\tx", "a▁b", "", None, " ", "x" * 300, "é 🙂 hello world 123456", "hello there"]
@@ -57,14 +60,20 @@ def test_groups_and_links_match_all_pairs(spark, pair, monkeypatch, frequent):
         for i, (n_a, n_b, groups, links) in zip(ids, want, strict=True)
     )
     alignment = TokenAlignment(docs, pair)
-    rows = alignment.figures().withColumn("groups", alignment.group_sizes()).collect()
-    found = Counter((r.doc_id, len(r.a), len(r.b), group_text(r.a, r.b, r.groups.a, r.groups.b), r.n_links, r.n_best, r.count_sum) for r in rows)
-    assert found == expected
-
-
-def test_texts_that_cannot_be_given_back_have_no_tokens(pair):
-    empty = [a == b == [] for a, b in pair.encode(TEXTS)]
-    assert empty == [False, False, True, True, True, False, False, False, False]
+    assert Counter(tuple(r) for r in alignment.groups().collect()) == Counter((x[0], x[3]) for x in expected.elements())
+    found = Counter(tuple(r) for r in alignment.figures().collect())
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found == Counter((i, n_a, n_b, groups.count(";") + (n_a > 0), *links, digest(groups)) for i, n_a, n_b, groups, *links in expected.elements())
+
+
+def test_ids_are_those_of_the_vocabulary_file(pair, sf_small):
+    plain = Tokenizer.from_str(pair.byte_level)
+    plain.encode_special_tokens = True
+    rng = random.Random(2)
+    texts = [*filter(None, TEXTS), *pd.read_parquet(f"{sf_small}/documents.parquet")["text"]]
+    texts += ["".join(rng.choice(["a", "it's", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "é", "12", "_", "...", "\xa0"]) for _ in range(30)) for _ in range(300)]
+    assert [pair.encoders[0].encode_ordinary(f" {t}") for t in texts] == [plain.encode(f" {t}", add_special_tokens=False).ids for t in texts]
+    assert [not a for a, _ in pair.encode(TEXTS)] == [False, False, True, True, True, False, False, False, False]
 
 
 def test_no_texts(spark, pair):
