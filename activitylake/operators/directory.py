@@ -52,7 +52,11 @@ KINDS = {dict: "object", list: "list", str: "text", bool: "boolean", type(None):
 
 
 def _fields(line: str) -> set[tuple[str, str]]:
-    """The paths of a JSON object with the kind of value at each; nothing for any other text."""
+    """The paths of a JSON object with the kind of value at each; nothing for any other text.
+
+    Nor is there anything for an object nested deeper than the parser can go.
+    Half of a surrogate pair in a key becomes U+FFFD.
+    """
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
@@ -62,7 +66,7 @@ def _fields(line: str) -> set[tuple[str, str]]:
 
     try:
         event = json.loads(line.strip(), parse_int=number, parse_float=number, parse_constant=refuse)
-    except ValueError:
+    except (ValueError, RecursionError):
         return set()
     if not isinstance(event, dict):
         return set()
@@ -75,7 +79,7 @@ def _fields(line: str) -> set[tuple[str, str]]:
             inner = [(f"{path}[]", v) for v in value]
         found.update((p, KINDS[type(v)]) for p, v in inner)
         open_values += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
-    return found
+    return {(p.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), kind) for p, kind in found}
 
 
 def archive_field_inventory(lines: DataFrame) -> DataFrame:

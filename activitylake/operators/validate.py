@@ -73,21 +73,23 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     nested columns flattening reads, ``source_file``, ``line_no``, the raw
     ``line`` and ``_malformed``. ``from_json`` runs in permissive mode with a
     corrupt-record column, so one bad line never fails the job. Each line is
-    read as the elements of a list, which must come out as one object: the
-    parser would ignore text behind a complete object otherwise.
+    read as the elements of a list, which must come out as one object, and a
+    hash of the line behind the list must come out too: the parser would
+    ignore text behind a complete object otherwise.
     """
+    end = F.hex(F.xxhash64("line"))
     parsed = lines.where(F.col("line").rlike(r"\S")).select(
         "source_file",
         "line_no",
         "line",
         F.from_json(
-            F.concat(F.lit('{"e":['), F.col("line"), F.lit("]}")),
+            F.concat(F.lit('{"e":['), F.col("line"), F.lit('],"end":"'), end, F.lit('"}')),
             LINE_SCHEMA,
             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"},
         ).alias("parsed"),
     )
     event = F.get("parsed.e", F.lit(0))
-    single = F.col(f"parsed.{CORRUPT_COLUMN}").isNull() & (F.size("parsed.e") == 1) & event.isNotNull()
+    single = F.col(f"parsed.{CORRUPT_COLUMN}").isNull() & (F.size("parsed.e") == 1) & event.isNotNull() & (F.col("parsed.end") == end)
     return parsed.select(
         "source_file",
         "line_no",

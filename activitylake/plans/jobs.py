@@ -208,7 +208,7 @@ def _is_marked(spark, path: str, name: str) -> bool:
     return bool(files.exists(marker))
 
 
-def _open_copy(spark, folder: str) -> str:
+def open_copy(spark, folder: str) -> str:
     """The first numbered folder below ``folder`` that is new, or holds a whole copy no repair has put in place.
 
     Used and half-written copies stay where they are.
@@ -220,6 +220,16 @@ def _open_copy(spark, folder: str) -> str:
             return path
 
 
+def is_whole_copy(spark, path: str) -> bool:
+    return _is_marked(spark, path, "_SUCCESS")
+
+
+def finish_copy(spark, path: str) -> None:
+    """Mark a copy as put in place."""
+    marker, files = _marker(spark, path, USED)
+    files.create(marker).close()
+
+
 def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     """Rewrites the table with one row per id: the smallest by load day, then the other columns.
 
@@ -233,8 +243,8 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     so the next one reads the table again and keeps what was added since.
     """
     spark = table.spark
-    staging_path = _open_copy(spark, staging_path)
-    if not _is_marked(spark, staging_path, "_SUCCESS"):
+    staging_path = open_copy(spark, staging_path)
+    if not is_whole_copy(spark, staging_path):
         order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
         rows = table.read().select("id", *order)
         repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
@@ -243,6 +253,5 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
         rows.join(repeated, "id", "left_anti").unionByName(kept).write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
-    marker, files = _marker(spark, staging_path, USED)
-    files.create(marker).close()
+    finish_copy(spark, staging_path)
     return table.read().select(*FLAT_COLUMNS, "load_date")

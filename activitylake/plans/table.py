@@ -130,6 +130,11 @@ class EventTable:
                 )
         return int(result["rows"])
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replaces the partitions that ``rows`` fall into, with their files and order as given."""
+        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.select(*STORED_COLUMNS).write.insertInto(self.full_name, overwrite=True)
+
     def overwrite_all(self, rows: DataFrame) -> None:
         """Replaces the whole content by ``rows`` (which must not read this table)."""
         self.create()

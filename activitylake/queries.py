@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from activitylake.functions import events as _events_fn
 from activitylake.functions import time as _time
-from activitylake.operators import activity, approx, directory, graph, metrics, models, quality
+from activitylake.operators import activity, approx, directory, graph, metrics, models, quality, timelines
 from activitylake.operators import flatten as _flatten_mod
 from activitylake.operators.flatten import flatten_events as _flatten
 from activitylake.operators.validate import validate_events as _validate
-from activitylake.session import checkpoint_root, ensure_utc
+from activitylake.session import checkpoint_root, ensure_utc, work_dir
 from activitylake.sources.archive import read_archive_lines, read_raw_events
 from activitylake.sources.tables import read_event_table, read_import_runs
 
@@ -328,3 +328,29 @@ def commit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.archive_field_inventory(archive_lines(spark, tables_dir))
+
+
+# Matching events in time
+
+
+def events_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.events_with_names(event_table(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "repo_names")))
+
+
+def last_push_before_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.last_push_before_star(event_table(spark, tables_dir))
+
+
+def repo_launch_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.repo_launch_funnel(event_table(spark, tables_dir))
+
+
+def trending_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.trending_repos(event_table(spark, tables_dir))
+
+
+def active_actors_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the daily summaries first; the ranges are then answered from those alone."""
+    path = work_dir(spark, "daily-actors")
+    timelines.daily_actor_sketches(event_table(spark, tables_dir)).write.parquet(path)
+    return timelines.active_actors_any_range(spark.read.parquet(path))

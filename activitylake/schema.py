@@ -106,6 +106,7 @@ RAW_TEXT_SCHEMA = T.StructType(
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("e", T.ArrayType(T.StructType([f for f in RAW_TEXT_SCHEMA.fields if f.name != CORRUPT_COLUMN]))),
+        T.StructField("end", T.StringType()),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("gh_events", "archive_lines", "archive_events", "import_runs")
+TABLES = ("gh_events", "archive_lines", "archive_events", "import_runs", "repo_names")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

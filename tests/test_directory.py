@@ -31,3 +31,10 @@ def test_field_inventory(spark):
         ("a.b[].c", "null"): (1, 5), ("a.b[].c", "text"): (1, 5),
         ("b", "list"): (1, 4), ("b[]", "list"): (1, 4), ("b[][]", "boolean"): (1, 4),
     }
+
+
+def test_deep_nesting_and_half_surrogate_pairs(spark):
+    # made-up archive lines for the test
+    lines = ["{" * 200_000, '{"a": ' * 150_000 + "1" + "}" * 150_000, '{"\\ud800x": 1, "\\ud83d\\ude42": 2}']
+    frame = spark.createDataFrame([("2024-03-05-1.json.gz", x) for x in lines], "source_file string, line string")
+    assert {r.path for r in directory.archive_field_inventory(frame).collect()} == {"�x", "🙂"}

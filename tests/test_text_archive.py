@@ -98,3 +98,12 @@ def test_text_judge_matches_brute_force(spark, folder):
             key += (r.id, r.created_at, r.actor_id, r.repo_id, r.push_id, r.commit_amount)
         got[key] += 1
     assert got == want
+
+
+def test_text_behind_an_object_is_malformed(spark):
+    # made-up archive lines for the test
+    event = '{"id": "1", "created_at": "2024-03-05T00:00:00Z"}'
+    lines = [event, f"{event}]}} junk", f"{event} junk", f'{event}],"end":"1"}}', f" {event}\t"]
+    frame = spark.createDataFrame([("2024-03-05-0.json.gz", i, x) for i, x in enumerate(lines)], "source_file string, line_no long, line string")
+    found = {r.line_no: r.reason for r in judge_archive_lines(frame).collect()}
+    assert found == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None}
