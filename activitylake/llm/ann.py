@@ -108,7 +108,8 @@ def nearest_vectors(
     def proper(table: DataFrame) -> DataFrame:
         return table.select(F.col(row_id).cast("long").alias("id"), value.alias("vector")).where(usable & F.col("id").isNotNull())
 
-    own, asked = proper(rows), proper(queries)
+    # A shard returns its k best rows, so repeated ones must be gone before.
+    own, asked = proper(rows).distinct(), proper(queries).distinct()
     shards = max(1, -(-own.count() // SHARD))
     dealt = own.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
     blocks = max(1, -(-asked.count() // QUERIES))

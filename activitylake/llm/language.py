@@ -81,9 +81,9 @@ class LanguageModel:
     of the corpus it is learned from.
     """
 
-    def __init__(self, langs: list[str], logs: np.ndarray, max_langs: int = 3, rounds: int = 8, penalty: float = 2.0):
+    def __init__(self, langs: list[str], logs: np.ndarray, rounds: int = 8, penalty: float = 2.0):
         self.langs, self.logs = langs, logs
-        self.max_langs, self.rounds, self.penalty = max_langs, rounds, penalty
+        self.rounds, self.penalty = rounds, penalty
 
     @classmethod
     def fit(
@@ -101,26 +101,29 @@ class LanguageModel:
         return cls(langs, np.log(n / n.sum(axis=0)).astype(np.float32), **settings)
 
     def identify(self, texts: pd.Series, words: _Words) -> pd.DataFrame:
-        """Language and its proportion for each text."""
+        """Main language, its proportion, and the proportions of all languages of the chosen set, for each text."""
         out = []
         for start, end in pieces(texts):
             found = [t.lower().split() if t and any(map(str.isalpha, t)) else [] for t in texts.iloc[start:end]]
             out.append(self._infer(found, words))
-        best, share = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [])
-        names = np.array([*self.langs, UNDETERMINED], dtype=object)
-        return pd.DataFrame({"lang": names[np.asarray(best, dtype=int)], "score": np.asarray(share, dtype=float)})
-
-    def _infer(self, found: list[list[str]], words: _Words) -> tuple[np.ndarray, np.ndarray]:
-        best, share = np.full(len(found), len(self.langs)), np.zeros(len(found))
+        shares = np.concatenate(out) if out else np.empty((0, len(self.langs)))
+        held = [{self.langs[i]: float(row[i]) for i in np.flatnonzero(row)} for row in shares]
+        main = [max(own, key=own.get) if own else UNDETERMINED for own in held]
+        return pd.DataFrame({"lang": main, "score": [max(own.values(), default=0.0) for own in held], "shares": held})
+
+    def _infer(self, found: list[list[str]], words: _Words) -> np.ndarray:
+        """The proportion of each language in each text; zeros for texts without words."""
+        out = np.zeros((len(found), len(self.langs)))
         rows = [i for i, w in enumerate(found) if w]
         if not rows or not self.langs:
-            return best, share
+            return out
         counts = np.array([len(found[i]) for i in rows])
         starts = offsets(counts)[:-1]
         ids = np.concatenate([words.ids(found[i]) for i in rows])
         logs = words.logs()[:, ids]
-        top = logs.max(axis=0)
-        likely = np.exp(logs - top)
+        # Below this single precision ends, and a word would belong to no language of a set.
+        behind = np.maximum(logs - logs.max(axis=0), np.float32(-69))
+        likely = np.exp(behind)
 
         def mixture(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Shares after some rounds from these, and each document's log-likelihood less that of its words' best languages."""
@@ -135,15 +138,18 @@ class LanguageModel:
         order = np.argsort(-everything, axis=0, kind="stable")
         rank = np.argsort(order, axis=0, kind="stable")
         chosen = (rank == 0).astype(np.float32)
-        fit = np.add.reduceat(logs[np.repeat(order[0], counts), np.arange(len(ids))] - top, starts)
-        for size in range(2, min(self.max_langs, len(self.langs)) + 1):
-            held = np.where(rank < size, everything + 1e-3, 1e-30)
+        fit = np.add.reduceat(behind[np.repeat(order[0], counts), np.arange(len(ids))], starts)
+        growing = np.ones(len(rows), dtype=bool)
+        for size in range(2, len(self.langs) + 1):
+            held = np.where(rank < size, everything + 1e-3, 0)
             shares, reached = mixture((held / held.sum(axis=0)).astype(np.float32))
             reached = reached - self.penalty * (size - 1) * np.log(counts + 1)
-            better = reached > fit
-            chosen, fit = np.where(better, shares, chosen), np.where(better, reached, fit)
-        best[rows], share[rows] = chosen.argmax(axis=0), np.clip(chosen.max(axis=0), 0, 1)
-        return best, share
+            growing &= reached > fit
+            if not growing.any():
+                break
+            chosen, fit = np.where(growing, shares, chosen), np.where(growing, reached, fit)
+        out[rows] = np.clip(chosen, 0, 1).T
+        return out
 
 
 class _Words(dict):
@@ -171,13 +177,14 @@ class _Words(dict):
 
 
 def identify_language(model: LanguageModel, text: str = "text") -> Column:
-    """The language of each text: a struct of ``lang`` and ``score``.
+    """The languages of each text: a struct of ``lang``, ``score`` and ``shares``.
 
-    ``lang`` is the main language of the chosen set and ``score`` the share of
-    the words it accounts for. A text that is null or has no letter is
+    ``shares`` maps each language of the chosen set to the share of the words
+    it accounts for; languages join the set by their share, for as long as
+    the penalised likelihood grows. ``lang`` is the main one and ``score`` its share. A text that is null or has no letter is
     ``und`` with score 0, and so is every text if the model knows no language.
     """
-    shared = F.pandas_udf(_identifier(model), "lang string, score double")
+    shared = F.pandas_udf(_identifier(model), "lang string, score double, shares map<string,double>")
     return shared(F.col(text))
 
 

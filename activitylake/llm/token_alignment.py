@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -135,11 +137,14 @@ def align(sizes_a: np.ndarray, sizes_b: np.ndarray, counts_a: np.ndarray) -> Ali
     )
 
 
-def _aligned(a: pd.Series, b: pd.Series, sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, Alignment]]:
-    """Ids and alignment of a batch, a bounded number of tokens at a time."""
-    for low, high in pieces(a, ALIGNED):
-        flat_a, flat_b = (np.concatenate([np.empty(0, dtype=np.int64), *x.iloc[low:high]]).astype(np.int64) for x in (a, b))
-        yield flat_a, flat_b, align(sizes[0][flat_a], sizes[1][flat_b], a.iloc[low:high].map(len).to_numpy())
+def _aligned(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, Alignment]]:
+    """Ids and alignment of a batch's texts, a bounded number of tokens at a time."""
+    flat = [batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b")]
+    counts = [pc.list_value_length(batch.column(name)).to_numpy() for name in ("a", "b")]
+    bounds = [offsets(n) for n in counts]
+    for low, high in pieces(list(map(range, counts[0])), ALIGNED):
+        a, b = (ids[ends[low] : ends[high]] for ids, ends in zip(flat, bounds, strict=True))
+        yield a, b, align(sizes[0][a], sizes[1][b], counts[0][low:high])
 
 
 def _added(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +157,8 @@ def _added(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class TokenAlignment:
     """Token groups and links of all texts of a corpus.
 
-    ``encoded`` has one row for each document: its id, ``row`` (a unique
-    number), and the ids ``a`` and ``b`` of its tokens. A text that is null or
+    ``encoded`` has one row for each document: ``id``, the ids ``a`` and ``b``
+    of its tokens, and ``row``, a unique number. A text that is null or
     empty, or that one of the tokenizers can't give back byte for byte, has
     none. It lies in the shared checkpoint folder.
     """
@@ -163,13 +168,15 @@ class TokenAlignment:
         self.sizes = tuple(np.array(list(map(len, x)), dtype=np.int64) for x in pair.token_bytes)
         sent = self.spark.sparkContext.broadcast(TokenizerPair(pair.byte_level, pair.piece_model))
 
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                found = [tuple(np.array(ids, dtype=np.int32) for ids in both) for both in sent.value.encode(texts)]
-                yield pd.DataFrame(found, columns=["a", "b"])
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = list(sent.value.encode(batch.column("text").to_pylist()))
+                lists = [pa.array([both[kind] for both in found], pa.list_(pa.int32())) for kind in (0, 1)]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "a", "b"])
 
-        ids = F.pandas_udf(encode, "a array<int>, b array<int>")(F.col(text)).alias("ids")
-        self.encoded = self._stored(docs.select(F.col(doc_id), F.monotonically_increasing_id().alias("row"), ids).select(doc_id, "row", "ids.*"), "tokens")
+        self.id_type = docs.select(doc_id).dtypes[0][1]
+        ids = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(encode, f"id {self.id_type}, a array<int>, b array<int>")
+        self.encoded = self._stored(ids.withColumn("row", F.monotonically_increasing_id()), "tokens")
 
     def _stored(self, rows: DataFrame, name: str) -> DataFrame:
         path = work_dir(self.spark, name)
@@ -181,19 +188,22 @@ class TokenAlignment:
         """How many links of the corpus hold each pair of ids: a, b, n, and whether no other ``a`` is linked to ``b`` more often: best."""
         sizes = self.sizes
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def sent(codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array((codes >> 32).astype(np.int32)), pa.array(codes.astype(np.int32)), pa.array(times)], ["a", "b", "n"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, times = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
             for batch in batches:
-                for a, b, found in _aligned(batch["a"], batch["b"], sizes):
+                for a, b, found in _aligned(batch, sizes):
                     new = np.sort(a[found.link_a] << 32 | b[found.link_b])
                     n = np.diff(np.append(_runs(new), len(new)))
                     codes, times = _added(np.concatenate([codes, new[_runs(new)]]), np.concatenate([times, n]))
                     if len(codes) > COUNTED:
-                        yield pd.DataFrame({"a": codes >> 32, "b": codes & 0xFFFFFFFF, "n": times})
+                        yield sent(codes, times)
                         codes, times = codes[:0], times[:0]
-            yield pd.DataFrame({"a": codes >> 32, "b": codes & 0xFFFFFFFF, "n": times})
+            yield sent(codes, times)
 
-        counts = self.encoded.select("a", "b").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+        counts = self.encoded.select("a", "b").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
         most = F.max("n").over(Window.partitionBy("b"))
         return self._stored(counts.withColumn("best", F.col("n") == most), "token-pairs")
 
@@ -211,16 +221,17 @@ class TokenAlignment:
 
         ``n_best`` counts the links to a ``b`` to which no other ``a`` is linked
         more often, and ``count_sum`` adds up how often the links' pairs are
-        linked in the corpus. The digest is that of ``group_text``.
+        linked in the corpus. The digest is that of the text that ``groups`` gives.
         """
         sizes, frequent = self.sizes, self.spark.sparkContext.broadcast(self._frequent())
+        ids = tuple(map(len, sizes))
         numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
-        def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, n, best = (frequent.value[c].to_numpy() for c in ("code", "n", "best"))
-            for first, second in batches:
-                out, rare, digests = [], [], []
-                for a, b, found in _aligned(first, second, sizes):
+            for batch in batches:
+                out, rare, digests = [np.empty((0, 4), dtype=np.int64)], [], []
+                for a, b, found in _aligned(batch, sizes):
                     codes = a[found.link_a] << 32 | b[found.link_b]
                     place = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
                     held = known[place] == codes if len(known) else np.zeros(len(codes), dtype=bool)
@@ -229,13 +240,14 @@ class TokenAlignment:
                     sums = np.diff(np.cumsum(values, axis=1)[:, found.links], axis=1)
                     out.append(np.stack([np.diff(found.groups), np.diff(found.links), *sums], axis=1))
                     rare += [codes[x:y][~held[x:y]] for x, y in zip(found.links[:-1], found.links[1:], strict=True)]
-                    digests += [hashlib.sha256(text.encode()).hexdigest() for text in _texts(a, b, found)]
-                counts = np.column_stack([first.map(len), second.map(len), np.concatenate(out)])
-                yield pd.DataFrame(counts, columns=numbers).assign(groups_sha256=digests, rare=rare)
-
-        fields = ", ".join([*(f"{name} long" for name in numbers), "groups_sha256 string", "rare array<long>"])
-        links = F.pandas_udf(measure, fields)("a", "b").alias("links")
-        found = self._stored(self.encoded.select(self.doc_id, "row", links).select(F.col(self.doc_id).alias("id"), "row", "links.*"), "token-links")
+                    digests += [hashlib.sha256(text.encode()).hexdigest() for text in _texts(a, b, found, ids)]
+                tokens = [pc.list_value_length(batch.column(name)).cast(pa.int64()) for name in ("a", "b")]
+                figures = [pa.array(np.ascontiguousarray(x)) for x in np.concatenate(out).T]
+                columns = [batch.column("id"), batch.column("row"), *tokens, *figures, pa.array(digests, pa.string()), pa.array(rare, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "row", *numbers, "groups_sha256", "rare"])
+
+        fields = ", ".join([f"id {self.id_type}, row long", *(f"{name} long" for name in numbers), "groups_sha256 string", "rare array<long>"])
+        found = self._stored(self.encoded.select("id", "row", "a", "b").mapInArrow(measure, fields), "token-links")
         rare = found.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
         rare = rare.select("row", "times", F.shiftright("code", 32).cast("int").alias("a"), F.col("code").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"))
         sums = {"more_best": F.sum(F.col("best").cast("long") * F.col("times")), "more": F.sum(F.col("n") * F.col("times"))}
@@ -245,24 +257,38 @@ class TokenAlignment:
         return whole.select(F.col("id").alias(self.doc_id), *numbers, "groups_sha256")
 
     def groups(self) -> DataFrame:
-        """For each document: its id and ``groups``, the text that ``group_text`` makes of it."""
-        sizes = self.sizes
-
-        def run(first: pd.Series, second: pd.Series) -> pd.Series:
-            return pd.Series([text for a, b, found in _aligned(first, second, sizes) for text in _texts(a, b, found)], dtype=object)
+        """For each document: its id and ``groups`` as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order."""
+        sizes, ids = self.sizes, tuple(map(len, self.sizes))
 
-        run.__annotations__ = {"first": pd.Series, "second": pd.Series, "return": pd.Series}
-        return self.encoded.select(self.doc_id, F.pandas_udf(run, "string")("a", "b").alias("groups"))
-
-
-def group_text(names_a: list[str], names_b: list[str], groups: Iterable[tuple[int, int, int, int]]) -> str:
-    """A text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order. A group is a start and end among each."""
-    return ";".join([f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in groups])
-
-
-def _texts(a: np.ndarray, b: np.ndarray, found: Alignment) -> Iterator[str]:
-    names = [list(map(str, ids.tolist())) for ids in (a, b)]
-    ends = [last + 1 for last in (found.last_a, found.last_b)]
-    both = [x.tolist() for end in ends for x in (np.concatenate([[0], end[:-1]])[: len(end)], end)]
-    for low, high in zip(found.groups[:-1].tolist(), found.groups[1:].tolist(), strict=True):
-        yield group_text(*names, zip(*(x[low:high] for x in both), strict=True))
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = [text for a, b, found in _aligned(batch, sizes) for text in _texts(a, b, found, ids)]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "groups"])
+
+        return self.encoded.select("id", "a", "b").mapInArrow(write, f"id {self.id_type}, groups string").withColumnRenamed("id", self.doc_id)
+
+
+@cache
+def _written(size: int, last: str) -> list[str]:
+    """Every id below ``size`` as text with a comma behind it, and then with ``last`` behind it."""
+    return [f"{i}{end}" for end in (",", last) for i in range(size)]
+
+
+def _texts(a: np.ndarray, b: np.ndarray, found: Alignment, sizes: tuple[int, int]) -> Iterator[str]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order."""
+    names = []
+    for ids, last, size, end in zip((a, b), (found.last_a, found.last_b), sizes, "|;", strict=True):
+        closing = np.zeros(len(ids), dtype=np.int64)
+        closing[last] = size
+        names.append(list(map(_written(size, end).__getitem__, (ids + closing).tolist())))
+    # Tokens of the second kind follow those of the first in each group.
+    held_a, held_b = (np.diff(last, prepend=-1) for last in (found.last_a, found.last_b))
+    starts = offsets(held_a + held_b)
+    order = np.empty(len(a) + len(b), dtype=np.int64)
+    order[np.arange(len(a)) + np.repeat(offsets(held_b)[:-1], held_a)] = np.arange(len(a))
+    order[np.arange(len(b)) + np.repeat(offsets(held_a)[1:], held_b)] = np.arange(len(a), len(order))
+    both = names[0] + names[1]
+    whole = list(map(both.__getitem__, order.tolist()))
+    bounds = starts[found.groups].tolist()
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        yield "".join(whole[low:high])[:-1]

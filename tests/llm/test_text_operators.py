@@ -178,7 +178,7 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     model = LanguageModel.fit(learned)
     assert held.where(identify_language(model)["lang"] != F.col("lang")).count() == 0
     odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
-    assert {tuple(r[0]) for r in odd.select(identify_language(model)).collect()} == {("und", 0.0)}
+    assert {tuple(r[0]) for r in odd.select(identify_language(model).alias("x")).select(F.struct("x.lang", "x.score")).collect()} == {("und", 0.0)}
     judge = ToxicityModel.fit(learned)
     assert held.where((judge.score(F.col("text")) >= 0.5).cast("int") != F.col("toxic")).count() == 0
     assert all(0 <= r[0] < 0.5 for r in odd.select(judge.score(F.col("text"))).collect())
@@ -186,6 +186,18 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert odd.select(ToxicityModel.fit(learned.limit(0)).score(F.col("text")).alias("s")).where("s < 0.01").count() == 3
 
 
+def test_every_language_of_a_text_is_named(spark):
+    # made-up words stand for four languages
+    words = {"aa": "schlon brecht wurf einden", "bb": "olla mirado vente quesa", "cc": "ikkopu mukki pakku", "dd": "thyx ryzyx wyxt"}
+    rng = random.Random(5)
+    rows = [(_text(rng, 30, own), lang) for lang, own in words.items() for _ in range(40)]
+    model = LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = " ".join(_text(rng, n, own) for n, own in zip((50, 30, 60, 40), words.values(), strict=True))
+    found = spark.createDataFrame([(mixed,), (rows[0][0],)], "text string").coalesce(1).select(identify_language(model).alias("x")).select("x.*").collect()
+    assert found[0].lang == "cc" and all(abs(found[0].shares[k] - n / 180) < 0.05 for k, n in zip(words, (50, 30, 60, 40), strict=True))
+    assert list(found[1].shares) == ["aa"]
+
+
 def test_licenses_in_changed_case_and_line_breaks(spark):
     texts = ["x " * 300 + "RELEASED under\nthe MIT license! " + "y " * 50, "Licensed under CC BY-NC 4.0", "the MIT press released it", None, ""]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
@@ -215,6 +227,8 @@ def test_neighbours_match_all_pairs(spark):
     found = nearest_vectors(rows, rows.where("vec_id % 50 = 0 or vec_id = 30"), k=3).collect()
     values = np.array(vectors, dtype=np.float32).astype(float)
     units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    again = rows.union(rows).union(rows).repartition(4)
+    assert sorted(nearest_vectors(again, again.where("vec_id % 50 = 0 or vec_id = 30"), k=3).collect()) == sorted(found)
     for query in [*range(0, 400, 50), 30]:
         near = sorted((-round(s, 9), i) for i, s in enumerate(units @ units[query]) if i != query)[:3]
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for _, i in near]
