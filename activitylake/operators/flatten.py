@@ -95,6 +95,11 @@ def flatten_events(raw: DataFrame) -> DataFrame:
     return raw.select(*flat_columns(raw.schema), archive_day(F.col("source_file")).alias("load_date"))
 
 
+def with_details(raw: DataFrame) -> DataFrame:
+    """Raw events with the columns that only an extended table holds, taken as they are."""
+    return raw.withColumns({"commit_total": F.col("payload.size"), "org_id": F.col("org.id")})
+
+
 def with_partition_columns(flat: DataFrame) -> DataFrame:
     """Adds ``event_month`` and ``event_date`` (UTC) derived from ``created_at``."""
     return flat.withColumn("event_month", event_month(F.col("created_at"))).withColumn(

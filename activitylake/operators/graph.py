@@ -113,6 +113,45 @@ def repo_contributor_components(events: DataFrame, max_rounds: int = 1000) -> Da
     )
 
 
+def _supported(links: DataFrame, node: str, other: str, depths: DataFrame) -> DataFrame:
+    """For each ``node``, the largest k such that k of the ``other`` nodes it is linked to have depth k or more."""
+    counts = links.join(depths, other).groupBy(node, "core").agg(F.count(F.lit(1)).alias("n"))
+    deepest_first = Window.partitionBy(node).orderBy(F.desc("core"))
+    reached = counts.withColumn("core", F.least("core", F.sum("n").over(deepest_first)))
+    return reached.groupBy(node).agg(F.max("core").alias("core")).checkpoint()
+
+
+def collaboration_cores(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """How deep each actor and repository lies in the core of the push graph.
+
+    ``core`` is the largest k for which the node belongs to a set in which
+    every node is linked to at least k others of the set. Depths start at the
+    number of links and fall to what the linked nodes support, actors and
+    repositories in turn, until none changes; what is left is the core
+    number. A round only counts links by depth, so a node with very many
+    links is counted in parts and never gathered in one task.
+
+    Returns ``kind`` ('actor' or 'repo'), ``id``, ``links`` and ``core``.
+    """
+    edges = push_edges(events).checkpoint()
+    repo_links, actor_links = (edges.groupBy(c).agg(F.count(F.lit(1)).alias("links")).checkpoint() for c in ("repo_id", "actor_id"))
+    repos, total = repo_links.withColumnRenamed("links", "core"), None
+    for _ in range(max_rounds):
+        actors = _supported(edges, "actor_id", "repo_id", repos)
+        repos = _supported(edges, "repo_id", "actor_id", actors)
+        # Depths never rise, so an equal sum means that none has changed.
+        before, total = total, repos.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    else:
+        raise RuntimeError(f"cores did not settle within {max_rounds} rounds")
+    sides = [
+        links.join(cores, key).select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "links", "core")
+        for kind, key, links, cores in (("actor", "actor_id", actor_links, actors), ("repo", "repo_id", repo_links, repos))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
 def repo_rank(
     events: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 200
 ) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from activitylake.functions.time import archive_hour
+from activitylake.operators.flatten import with_details
 from activitylake.operators.validate import judge_archive_lines, judge_events
 from activitylake.plans.table import EventTable, stored_rows
-from activitylake.schema import FLAT_COLUMNS
+from activitylake.schema import DETAIL_COLUMNS, FLAT_COLUMNS
 from activitylake.session import work_dir
 from activitylake.sources.archive import select_archive_days
 
@@ -64,7 +65,8 @@ def _judged(batch: DataFrame) -> DataFrame:
     """Judged nested events; rejected ones with their whole raw row as JSON."""
     whole = batch.withColumn("_whole", F.struct(*[F.col(c) for c in batch.columns]))
     raw = F.when(F.col("reason").isNotNull(), F.to_json("_whole"))
-    return judge_events(whole, keep=("source_file", "_whole")).withColumn("raw", raw).drop("_whole")
+    judged = judge_events(with_details(whole), keep=("source_file", "_whole", *DETAIL_COLUMNS))
+    return judged.withColumn("raw", raw).drop("_whole")
 
 
 def _rejects(judged: DataFrame, source: str) -> DataFrame:
@@ -101,7 +103,7 @@ def current_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _valid(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select(*FLAT_COLUMNS, "load_date")
+    return judged.where(F.col("reason").isNull()).select(*FLAT_COLUMNS, *DETAIL_COLUMNS, "load_date")
 
 
 def _append(table: EventTable, staged: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def daily_import(table: EventTable, raw: DataFrame, day: str | dt.date) -> DataF
     appended, even if the day was loaded before. Returns the rows appended.
     """
     d = _day(day)
-    judged = judge_events(select_archive_days(raw, d))
+    judged = judge_events(with_details(select_archive_days(raw, d)), keep=("source_file", *DETAIL_COLUMNS))
     failure = F.raise_error(
         F.concat(F.lit(f"invalid event in archive day {d}: "), F.col("reason"), F.lit(" in "), F.col("source_file"))
     )
@@ -140,6 +142,10 @@ def daily_import_quarantine(
 def text_archive_import(table: EventTable, rejects_path: str, lines: DataFrame) -> DataFrame:
     """Loads raw JSON archive lines: malformed and invalid lines are quarantined."""
     judged = judge_archive_lines(lines)
+    details = {"commit_total": "$.payload.size", "org_id": "$.org.id"}
+    judged = judged.withColumns(
+        {c: F.get_json_object("line", path).try_cast(DETAIL_COLUMNS[c]) for c, path in details.items()}
+    )
     raw = F.when(F.col("reason").isNotNull(), F.col("line"))
     judged = _judged_once(table.spark, judged.withColumn("raw", raw).drop("line"), "text_archive_import")
     write_rejects(_rejects(judged, "text"), rejects_path)
@@ -181,10 +187,9 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     judged = _judged_once(table.spark, _judged(select_archive_days(raw, d)), "upsert_events_by_id", d)
     write_rejects(_rejects(judged, "nested"), rejects_path, replace_day=d)
     valid = judged.where(F.col("reason").isNull()).withColumn("_hour", archive_hour(F.col("source_file")))
-    first = valid.groupBy("id").agg(
-        F.min(F.struct("load_date", "_hour", *[c for c in FLAT_COLUMNS if c != "id"])).alias("r")
-    )
-    picked = first.select("id", *[F.col(f"r.{c}").alias(c) for c in FLAT_COLUMNS if c != "id"], F.col("r.load_date"))
+    rest = [*FLAT_COLUMNS[1:], *DETAIL_COLUMNS]
+    first = valid.groupBy("id").agg(F.min(F.struct("load_date", "_hour", *rest)).alias("r"))
+    picked = first.select("id", *[F.col(f"r.{c}").alias(c) for c in rest], F.col("r.load_date"))
     # Semi-join first: the stored ids are filtered by the batch's ids, a side
     # small enough for Spark to broadcast when its measured size allows, so
     # the table's id column is scanned but not shuffled. The anti-join then
@@ -192,7 +197,7 @@ def upsert_events_by_id(table: EventTable, rejects_path: str, raw: DataFrame, da
     present = table.read().select("id").join(picked.select("id"), "id", "left_semi").distinct()
     fresh = picked.join(present, "id", "left_anti")
     path = work_dir(table.spark, "upsert_events_by_id")
-    fresh.select(*FLAT_COLUMNS, "load_date").write.parquet(path)
+    fresh.write.parquet(path)
     table.append(table.spark.read.parquet(path))
     return table.read().select(*FLAT_COLUMNS, "load_date")
 
@@ -245,13 +250,13 @@ def dedupe_event_table(table: EventTable, staging_path: str) -> DataFrame:
     spark = table.spark
     staging_path = open_copy(spark, staging_path)
     if not is_whole_copy(spark, staging_path):
-        order = ["load_date", *[c for c in FLAT_COLUMNS if c != "id"]]
+        order = ["load_date", *FLAT_COLUMNS[1:], *table.details()]
         rows = table.read().select("id", *order)
         repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
         first = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct(*order)).alias("r"))
         kept = first.select("id", *[F.col(f"r.{c}").alias(c) for c in order])
         rows.join(repeated, "id", "left_anti").unionByName(kept).write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    table.overwrite_all(staged.select(*FLAT_COLUMNS, "load_date"))
+    table.overwrite_all(staged)
     finish_copy(spark, staging_path)
     return table.read().select(*FLAT_COLUMNS, "load_date")

@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from activitylake.operators.flatten import stored_rows
-from activitylake.schema import PARTITION_COLUMNS, STORED_COLUMNS, TABLE_DDL
+from activitylake.operators.flatten import stored_rows, with_partition_columns
+from activitylake.schema import DETAIL_COLUMNS, FLAT_COLUMNS, PARTITION_COLUMNS, TABLE_DDL
 
 
 @contextmanager
@@ -84,13 +84,24 @@ class EventTable:
         """Every stored row of all loaded days; partition filters prune folders."""
         return self.spark.table(self.full_name)
 
+    def details(self) -> list[str]:
+        """The detail columns that the table has been extended by."""
+        return [c for c in self.read().columns if c in DETAIL_COLUMNS]
+
+    def _laid_out(self, flat: DataFrame) -> DataFrame:
+        """Flat rows with the table's columns in its order; details that they lack are null."""
+        if not {"event_month", "event_date"} <= set(flat.columns):
+            flat = with_partition_columns(flat)
+        absent = {c: F.lit(None).cast(DETAIL_COLUMNS[c]) for c in self.details() if c not in flat.columns}
+        return flat.withColumns(absent).select(*FLAT_COLUMNS, *self.details(), *PARTITION_COLUMNS)
+
     def append(self, flat: DataFrame, observation: Observation | None = None) -> None:
         """Appends flat rows, keeping every earlier row and every duplicate."""
         self.create()
-        rows = sorted_for_write(stored_rows(flat))
+        rows = sorted_for_write(self._laid_out(flat))
         if observation is not None:
             rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-        rows.select(*STORED_COLUMNS).write.insertInto(self.full_name)
+        rows.write.insertInto(self.full_name)
 
     def partitions(self, load_date: str | None = None) -> list[dict[str, str]]:
         """The stored partitions (optionally of one load day) as column-to-value mappings."""
@@ -113,7 +124,7 @@ class EventTable:
         self.create()
         filled = Observation("filled_partitions")
         key = F.concat_ws("/", *[F.col(c).cast("string") for c in PARTITION_COLUMNS])
-        rows = sorted_for_write(stored_rows(flat)).select(*STORED_COLUMNS)
+        rows = sorted_for_write(self._laid_out(flat))
         rows = rows.observe(filled, F.count(F.lit(1)).alias("rows"), F.collect_set(key).alias("keys"))
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.write.insertInto(self.full_name, overwrite=True)
@@ -133,11 +144,11 @@ class EventTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replaces the partitions that ``rows`` fall into, with their files and order as given."""
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.select(*STORED_COLUMNS).write.insertInto(self.full_name, overwrite=True)
+            self._laid_out(rows).write.insertInto(self.full_name, overwrite=True)
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Replaces the whole content by ``rows`` (which must not read this table)."""
         self.create()
-        out = sorted_for_write(stored_rows(rows)).select(*STORED_COLUMNS)
+        out = sorted_for_write(self._laid_out(rows))
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             out.write.insertInto(self.full_name, overwrite=True)

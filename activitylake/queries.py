@@ -226,6 +226,10 @@ def repo_contributor_components(spark: SparkSession, tables_dir: str) -> DataFra
     return graph.repo_contributor_components(event_table(spark, tables_dir))
 
 
+def collaboration_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.collaboration_cores(event_table(spark, tables_dir))
+
+
 def repo_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return graph.repo_rank(event_table(spark, tables_dir))

@@ -125,6 +125,11 @@ FLAT_COLUMNS = [
 
 PARTITION_COLUMNS = ["event_month", "event_date", "load_date"]
 
+# Columns that an extended table holds besides, null where the raw event has
+# none: all commits of a push, as its list may be cut short, and the owning
+# organization.
+DETAIL_COLUMNS = {"commit_total": "INT", "org_id": "BIGINT"}
+
 # Stored table: flat columns followed by the partition columns.
 STORED_COLUMNS = FLAT_COLUMNS + PARTITION_COLUMNS
 

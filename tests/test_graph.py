@@ -121,3 +121,33 @@ def test_components_on_a_long_chain(spark):
     pairs = [(r, 1000 + r) for r in range(1, 40)] + [(r + 1, 1000 + r) for r in range(1, 40)]
     out = {r.repo_id: (r.component_id, r.component_size) for r in graph.repo_contributor_components(_pushes(spark, pairs)).collect()}
     assert out == {r: (1, 40) for r in range(1, 41)}
+
+
+def _brute_cores(pairs):
+    """Core numbers by removing, again and again, a node with the fewest links left."""
+    links = defaultdict(set)
+    for repo, actor in pairs:
+        if actor:
+            links["repo", repo].add(("actor", actor))
+            links["actor", actor].add(("repo", repo))
+    left, core, depth = {node: set(others) for node, others in links.items()}, {}, 0
+    while left:
+        node = min(left, key=lambda n: len(left[n]))
+        depth = max(depth, len(left[node]))
+        core[node] = depth
+        for other in left.pop(node):
+            left[other].discard(node)
+    return {(*node, len(links[node]), core[node]) for node in core}
+
+
+def test_cores_match_peeling(spark, sf_mid):
+    rng = np.random.default_rng(3)
+    dense = [(int(r), int(a)) for r, a in zip(rng.integers(0, 12, 90), rng.integers(0, 12, 90))]
+    chain = [(100 + i + step, 100 + i) for i in range(12) for step in (0, 1)]
+    hub = [(500, 1000 + i) for i in range(50)]
+    pairs = [*dense, *dense[:20], *chain, *hub]
+    found = graph.collaboration_cores(_pushes(spark, pairs))
+    assert sorted(map(tuple, found.collect())) == sorted(_brute_cores(pairs))
+    assert graph.collaboration_cores(_pushes(spark, pairs).limit(0)).count() == 0
+    stored = [tuple(r) for r in graph.push_edges(Q.event_table(spark, sf_mid)).collect()]
+    assert sorted(map(tuple, Q.collaboration_cores(spark, sf_mid).collect())) == sorted(_brute_cores(stored))
