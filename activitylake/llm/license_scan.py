@@ -6,11 +6,14 @@ whole in one of them and makes up at least an eighth of it, or a little less
 if some of its words differ. A window is a candidate if any of ``HASHES``
 minimum hashes is that of a template, which misses such a notice about once in
 200 times at worst. Candidates are then verified by how many of the template's
-shingles the window holds.
+shingles the window holds. Neighbours such as two versions of a license share
+most of their words: a match counts only if most of its place in the text
+isn't taken by one with more shingles.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,37 +23,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from activitylake.llm.decontaminate import split_words
+from activitylake.llm.license_notices import license_notices
 from activitylake.llm.text import offsets, pieces
 
 SHINGLE, CONTAINED = 5, 0.8
 HASHES, SMALLEST = 48, 4
 CACHED_WORDS = 100_000
 
-#: Notices by SPDX identifier: short forms, and the sentence that opens the license or its notice.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Released under the BSD 3-Clause License",
-    ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
-    "CC-BY-NC-4.0": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
+#: A tag that names licenses outright, and what stands between them.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)", re.IGNORECASE)
+JOINTS = re.compile(r"[()\s]+|\b(?:AND|OR)\b|\bWITH\s+\S+")
 
 
 class _Hashes(dict):
@@ -67,6 +49,12 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return out ^ out >> np.uint64(31)
 
 
+def tagged_licenses(text: str | None) -> list[str]:
+    """Licenses that SPDX tags in the text name, without ``-only`` and ``-or-later``."""
+    names = [name for tag in TAG.findall(text or "") for name in JOINTS.split(tag)]
+    return [re.sub(r"(-only|-or-later|\+)$", "", name).rstrip(".-") for name in names if name]
+
+
 class LicenseIndex:
     """Minimum hashes and shingles of the templates, by class. Templates of fewer words than a shingle can't be found."""
 
@@ -105,27 +93,36 @@ class LicenseIndex:
 
     def scan(self, texts: list[str | None], known: _Hashes) -> list[dict[str, float]]:
         """Licenses of each text, with the largest share of a template's shingles that a window holds."""
-        out: list[dict[str, float]] = [{} for _ in texts]
+        out: list[dict[str, float]] = [dict.fromkeys(tagged_licenses(t), 1.0) for t in texts]
+        matches = []
         own = [shingles(np.fromiter(map(known.__getitem__, split_words(t)), dtype=np.uint64)) for t in texts]
         values, bounds = np.concatenate(own), offsets([len(x) for x in own])
         for size, number, window in self._candidates(values) if len(values) and self.classes else ():
             name, template, _ = self.classes[size][number]
             low, high = window * size, min((window + 2) * size, len(values))
             for text in range(np.searchsorted(bounds, low, side="right") - 1, np.searchsorted(bounds, high)):
-                held = values[max(low, bounds[text]) : min(high, bounds[text + 1])]
-                share = float(np.isin(template, held).mean())
-                if share >= CONTAINED:
-                    out[text][name] = max(share, out[text].get(name, 0.0))
+                start = max(low, bounds[text])
+                held = values[start : min(high, bounds[text + 1])]
+                found = np.isin(template, held)
+                if found.mean() >= CONTAINED:
+                    matches.append((-int(found.sum()), -float(found.mean()), name, text, start + np.flatnonzero(np.isin(held, template))))
+        taken = np.zeros(len(values), dtype=bool)
+        for _, share, name, text, places in sorted(matches, key=lambda m: m[:4]):
+            if taken[places].mean() < 0.5:
+                taken[places] = True
+                out[text][name] = max(-share, out[text].get(name, 0.0))
         return out
 
 
-def find_licenses(text: Column, notices: dict[str, list[str]] = NOTICES) -> Column:
+def find_licenses(text: Column, notices: dict[str, list[str]] | None = None) -> Column:
     """Licenses whose notice stands in each text: a map from name to the share of the notice's 5-word shingles found.
 
     Shares are at least 0.8. Letter case, punctuation and line breaks don't
-    matter. A text that is null, empty or shorter than 5 words has none.
+    matter. Licenses named by an SPDX tag have a share of 1. Other texts that
+    are null, empty or shorter than 5 words have none. ``notices`` are those
+    of common licenses by default.
     """
-    index = LicenseIndex(notices)
+    index = LicenseIndex(notices or license_notices())
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = _Hashes()

@@ -92,7 +92,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without repeated strings of 200 bytes: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
-    return remove_repeated_text(_table(spark, tables_dir, "documents"))
+    left = remove_repeated_text(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, run: n + run["ends"] - run["starts"])
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ exactly which windows occur twice.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,6 +31,8 @@ ANCHORS = WINDOW - ANCHOR + 1
 PLACE_BITS = 28
 #: Different stretches of one anchor that are compared in one go; more are dealt out as pairs of parts.
 GROUP = 8192
+#: Windows of a long text that are looked at together.
+SECTION = 1 << 22
 #: Bytes of stretches for each merge, and in a task's memory before it sends its runs.
 MERGE_BYTES, RUN_BYTES = 16 << 20, 64 << 20
 
@@ -51,8 +52,6 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Stretches of windows with one anchor: text number, first window, number of windows, anchor's place, anchor's hash, hash of all its bytes."""
     sizes = np.array([len(t) for t in texts])
     bounds = offsets(sizes)
-    if bounds[-1] >= 1 << PLACE_BITS:
-        raise ValueError(f"a text has over {1 << PLACE_BITS} bytes")
     if bounds[-1] < WINDOW:
         return tuple(np.empty(0, dtype=np.int64) for _ in range(6))
     hashes = anchor_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
@@ -74,12 +73,22 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text[first], first - bounds[text[first]], count, anchors[first] - bounds[text[first]], anchor, (whole >> np.uint64(32)).astype(np.int32)
 
 
+def _sections(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts together, or one long text in sections that share no window, with where they start."""
+    if len(texts) > 1:
+        yield 0, texts
+        return
+    for start in range(0, len(texts[0]) - WINDOW + 1, SECTION):
+        yield start, [texts[0][start : start + SECTION + WINDOW - 1]]
+
+
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low, high in pieces(batch["text"], 1 << 20):
-            text, first, count, place, anchor, whole = stretches([(t or "").encode() for t in batch["text"].iloc[low:high]])
-            packed = first << 16 | count << 8 | place - first
-            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "stretch": packed, "anchor": anchor, "whole": whole})
+            for start, texts in _sections([(t or "").encode() for t in batch["text"].iloc[low:high]]):
+                text, first, count, place, anchor, whole = stretches(texts)
+                packed = start + first << 16 | count << 8 | place - first
+                yield pd.DataFrame({"doc": batch["doc"].to_numpy()[low:high][text], "stretch": packed, "anchor": anchor, "whole": whole})
 
 
 def _send_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.DataFrame]:
@@ -178,30 +187,28 @@ def _merge(runs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
+    """The bytes outside the ranges, and the ranges merged where they meet."""
     out = []
     for text, low, high in zip(texts, lows, highs, strict=True):
         data = (text or "").encode()
-        kept, at, removed, spans = hashlib.sha256(), 0, 0, 0
-        ends = [] if low is None else sorted(zip(low, high, strict=True))
-        last = -1
-        for a, b in ends:
-            if a > last:
-                kept.update(data[at:a])
-                spans += 1
-                at = last = a
-            if b > last:
-                removed += b - last
-                at = last = b
-        kept.update(data[at:])
-        out.append((len(data), removed, spans, kept.hexdigest()))
-    return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        starts, ends = [], []
+        for a, b in sorted(zip(low, high, strict=True)) if low is not None else ():
+            if ends and a <= ends[-1]:
+                ends[-1] = max(ends[-1], b)
+            else:
+                starts.append(a)
+                ends.append(b)
+        kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
+        out.append((kept, starts, ends))
+    return pd.DataFrame(out, columns=["kept", "starts", "ends"])
 
 
 def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of each document without strings of ``WINDOW`` bytes that occur more than once.
 
-    Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    runs) and ``kept_sha256`` of the UTF-8 bytes that stay. Overlapping
+    Returns the id, ``kept``, the UTF-8 bytes that stay, and where each removed
+    run ``starts`` and ``ends`` in the bytes of the document. A run can end
+    inside a character, so ``kept`` needn't be valid text. Overlapping
     occurrences count, also in one document; no match crosses documents. Null
     texts are empty. A repeated row is an occurrence like any other.
     """
@@ -224,5 +231,5 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     # The texts meet ``mine`` and ``cuts`` with the same columns, so that Spark shuffles them once.
     cuts = ranges.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("cuts"))
     _cut.__annotations__ = {"texts": pd.Series, "lows": pd.Series, "highs": pd.Series, "return": pd.DataFrame}
-    left = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "cuts.low", "cuts.high")
+    left = F.pandas_udf(_cut, "kept binary, starts array<int>, ends array<int>")("text", "cuts.low", "cuts.high")
     return keyed.join(cuts, "doc", "left").select(F.col("id").alias(doc_id), left.alias("left")).select(doc_id, "left.*")

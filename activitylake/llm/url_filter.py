@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from activitylake.session import work_dir
 
-#: Words that count as blocked before anything is learned.
+#: Words whose addresses the model learns to block.
 BLOCKED_WORDS = ("adult", "bet", "betting", "casino", "jackpot", "lottery", "poker", "porn", "pills", "sex", "slots", "viagra", "win", "xxx")
 #: Letters by which words are looked up in names.
 KEY_LETTERS = 24
@@ -119,22 +119,16 @@ def marked_names(host: Column, path: Column) -> Column:
     return F.concat(names(host, "host:"), names(path, "path:"))
 
 
-def learn_weights(known: DataFrame, seed_share: float = 0.001) -> DataFrame:
+def learn_weights(known: DataFrame) -> DataFrame:
     """Log-odds of each word for being blocked: word, weight.
 
-    ``known`` has ``word``, ``verdict`` and how often they meet, ``n``. Each of
-    ``BLOCKED_WORDS`` counts as ``seed_share`` of all words of blocked
-    addresses more than were seen.
+    ``known`` has ``word``, whether its address is ``listed``, and how often they meet, ``n``.
     """
-    seen = [F.when(F.col("verdict") == x, F.col("n")).otherwise(0).alias(x) for x in ("allow", "block")]
-    seeds = F.array(*[F.lit(mark + word) for word in BLOCKED_WORDS for mark in ("host:", "path:")])
-    seeded = known.sparkSession.range(1).select(F.explode(seeds).alias("word"), F.lit(0).alias("allow"), F.lit(0).alias("block"), F.lit(1).alias("seed"))
-    rows = known.select("word", *seen, F.lit(0).alias("seed")).union(seeded)
-    table = _stored(rows.groupBy("word").agg(*[F.sum(x).alias(x) for x in ("allow", "block", "seed")]), "url-word-counts")
-    words, allow, block, n_seeds = table.agg(F.count("*"), F.sum("allow"), F.sum("block"), F.sum("seed")).first()
-    extra = max(1.0, seed_share * block)
-    blocked = F.log((F.col("block") + F.col("seed") * extra + 0.5) / (block + n_seeds * extra + 0.5 * words))
-    return table.select("word", (blocked - F.log((F.col("allow") + 0.5) / (allow + 0.5 * words))).alias("weight"))
+    seen = [F.sum(F.when(F.col("listed") == x, F.col("n")).otherwise(0)).alias(name) for name, x in (("allow", False), ("block", True))]
+    table = _stored(known.groupBy("word").agg(*seen), "url-word-counts")
+    words, allow, block = table.agg(F.count("*"), *[F.coalesce(F.sum(x), F.lit(0)) for x in ("allow", "block")]).first()
+    blocked = F.log((F.col("block") + 0.5) / (block + 0.5 * words + 1))
+    return table.select("word", (blocked - F.log((F.col("allow") + 0.5) / (allow + 0.5 * words + 1))).alias("weight"))
 
 
 def _sum(values: str) -> Column:
@@ -147,19 +141,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id"
 
     The longest fitting rule decides, else the model does; it blocks at odds
     above even. A null address, or one without ``://``, has empty host and
-    path and is judged by how often the rules block at all.
+    path and is judged by how many addresses hold a listed word.
     """
     parts = pages.select(F.col(page_id), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     ruled = parts.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    addresses = ruled.groupBy("host", "path", F.col("_rule.verdict").alias("verdict")).agg(F.count("*").alias("n"))
+    addresses = parts.groupBy("host", "path").agg(F.count("*").alias("n"))
     names = addresses.withColumn("_name", F.explode(marked_names(F.col("host"), F.col("path")))).select("*", "_name.*").drop("_name")
     words = _stored(split_names(names.select("name").distinct(), _stored(word_counts(pages, html), "page-words")), "url-names")
     word = F.explode(F.transform("words", lambda w: F.concat("mark", w))).alias("word")
 
-    uses = names.where("verdict is not null").groupBy("mark", "name", "verdict").agg(F.sum("n").alias("n"))
-    weights = learn_weights(uses.join(words, "name").select(word, "verdict", "n"))
-    known = dict(addresses.where("verdict is not null").groupBy("verdict").agg(F.sum("n")).collect())
-    prior = float(np.log((known.get("block", 0) + 1) / (known.get("allow", 0) + 1)))
+    bad = words.where(F.arrays_overlap("words", F.array(*map(F.lit, BLOCKED_WORDS)))).select("name")
+    bad = names.join(bad, "name", "left_semi").select("host", "path", F.lit(True).alias("listed")).distinct()
+    labelled = names.join(bad, ["host", "path"], "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+    uses = labelled.groupBy("mark", "name", "listed").agg(F.sum("n").alias("n"))
+    weights = learn_weights(uses.join(words, "name").select(word, "listed", "n"))
+    n_bad, n_all = addresses.join(bad, ["host", "path"], "left").agg(F.sum(F.when(F.col("listed"), F.col("n"))), F.sum("n")).first()
+    prior = float(np.log(((n_bad or 0) + 1) / ((n_all or 0) - (n_bad or 0) + 2)))
 
     worded = names.select("mark", "name").distinct().join(words, "name").select("mark", "name", word)
     by_name = worded.join(weights, "word").groupBy("mark", "name").agg(_sum("weight").alias("weight"))

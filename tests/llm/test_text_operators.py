@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from activitylake.llm.components import connected_components
 from activitylake.llm.decontaminate import covered_words, find_benchmark
 from activitylake.llm.fm_index import FMIndex
 from activitylake.llm.language import LanguageModel, identify_language
+from activitylake.llm.license_notices import license_notices
 from activitylake.llm.license_scan import find_licenses
 from activitylake.llm.mixing import mix_sources
 from activitylake.llm.pseudonyms import permute, pseudonymize
@@ -79,6 +80,22 @@ def test_components_of_paths_and_stars(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}}
 
 
+def test_long_texts_are_searched_in_sections(monkeypatch):
+    text = _text(random.Random(8), 900).encode()
+
+    def windows():
+        frame = pd.concat(repeated_text._find_stretches(iter([pd.DataFrame({"doc": [1], "text": [text.decode()]})])))
+        out = {}
+        for packed, anchor in zip(frame["stretch"].tolist(), frame["anchor"].tolist(), strict=True):
+            first, count, before = packed >> 16, packed >> 8 & 0xFF, packed & 0xFF
+            out.update({w: (first + before, anchor) for w in range(first, first + count)})
+        return out
+
+    whole = windows()
+    monkeypatch.setattr(repeated_text, "SECTION", 333)
+    assert windows() == whole and list(whole) == list(range(len(text) - 199))
+
+
 @pytest.mark.parametrize("parts", [8192, 2])
 def test_repeated_text_matches_every_window(docs, monkeypatch, parts):
     monkeypatch.setattr(repeated_text, "GROUP", parts)
@@ -91,9 +108,11 @@ def test_repeated_text_matches_every_window(docs, monkeypatch, parts):
             if seen[text[i : i + 200]] > 1:
                 gone[i : i + 200] = b"\1" * 200
         kept = bytes(b for b, g in zip(text, gone, strict=True) if not g)
-        spans = sum(g and not before for g, before in zip(gone, b"\0" + gone, strict=False))
-        want[doc_id, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest()] += 1
-    assert Counter(map(tuple, repeated_text.remove_repeated_text(docs).collect())) == want
+        edges = [i for i, (before, g) in enumerate(zip(b"\0" + gone, gone + b"\0", strict=True)) if before != g]
+        want[doc_id, kept, tuple(edges[::2]), tuple(edges[1::2])] += 1
+    found = repeated_text.remove_repeated_text(docs).collect()
+    assert Counter((r.doc_id, bytes(r.kept), tuple(r.starts), tuple(r.ends)) for r in found) == want
+    assert repeated_text.remove_repeated_text(docs.limit(0)).count() == 0
 
 
 def test_loser_tree_merges_runs():
@@ -204,6 +223,35 @@ def test_licenses_in_changed_case_and_line_breaks(spark):
     assert [sorted(r[0]) for r in frame.orderBy("doc_id").select(find_licenses(F.col("text"))).collect()] == [["MIT"], ["CC-BY-NC-4.0"], [], [], []]
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    notices = license_notices()
+    wrap = lambda notice: "def run(): pass " * 30 + f"This program is free software; {notice}." + " more words follow here" * 20
+    texts = {name: wrap(own[0].upper()) for name, own in notices.items()}
+    texts |= {"AGPL-3.0 ": "// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;", "CC-BY-SA-4.0 ": "Licensed under CC BY-SA 4.0"}
+    texts["GPL-2.0 "] = "This work is licensed under the GNU General Public License, version 2"
+    frame = spark.createDataFrame(list(texts.items()), "name string, text string")
+    found = {r.name: set(r.found) for r in frame.select("name", find_licenses(F.col("text")).alias("found")).collect()}
+    assert found == {name: {name.strip()} for name in texts}
+    both = spark.createDataFrame([(texts["MIT"] + texts["ISC"] + " SPDX-License-Identifier: (Zlib OR GPL-2.0-only)",)], "text string")
+    assert set(both.select(find_licenses(F.col("text"))).first()[0]) == {"MIT", "ISC", "Zlib", "GPL-2.0"}
+    assert both.limit(0).select(find_licenses(F.col("text"))).count() == 0
+
+
+def test_ordinary_pages_are_allowed_in_every_language(spark):
+    # made-up addresses; the rules block most of one ending and one language
+    rng = random.Random(6)
+    names = ["goodnews", "newsday", "dayvalley", "valleygood"]
+    urls = [f"https://{rng.choice(names)}.example.{rng.choice(['com', 'net', 'org'])}/{rng.choice(['en', 'de', 'fr', 'es'])}/{i}" for i in range(400)]
+    urls += [f"https://cheappills.example.com/{lang}/{i}" for i in range(5) for lang in ("en", "es")]
+    pages = spark.createDataFrame([(i, u, "<p>good news day valley cheap</p>") for i, u in enumerate(urls)], "page_id int, url string, html string")
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    for part in (pages, pages.where("page_id % 4 = 0 or page_id >= 400")):
+        free = judge_urls(part, rules).where("rule is null").select("host", "verdict").distinct().collect()
+        assert {r.host for r in free if r.verdict == "block"} == {"cheappills.example.com"}
+        assert len(free) == len({r.host for r in free}) > 5
+    assert judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_urls_are_cut_and_judged(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.NET/en/x?q=1", "https://example.net/de#t", "x://notexample.net", "no scheme", None, "http://casinowin.example.com/"]
