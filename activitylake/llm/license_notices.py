@@ -15,6 +15,7 @@ TITLES = {
     "MPL-2.0": ["the Mozilla Public License, v. 2.0", "the Mozilla Public License 2.0"],
     "Zlib": ["the zlib License"],
 }
+#: Words before a name that is too short to be searched for alone.
 GRANTS = ("Licensed", "Released", "Distributed", "Available", "Published")
 
 #: License texts, or the notice that a license asks for.
@@ -73,7 +74,9 @@ def license_notices() -> dict[str, list[str]]:
     out = {name: [text] for name, text in TEXTS.items()}
     out["BSD-2-Clause"], out["BSD-3-Clause"] = [BSD_TWO], [f"{BSD_TWO} {BSD_THIRD}"]
     for name, titles in TITLES.items():
-        out.setdefault(name, []).extend(f"{grant} under {title}" for title in titles for grant in GRANTS)
+        for title in titles:
+            grants = GRANTS if len(title.split()) < 4 else ("",)
+            out.setdefault(name, []).extend(f"{grant} under {title}" for grant in grants)
     for name, kind in GNU.items():
         version = name.split("-")[1]
         short = version.removesuffix(".0")
@@ -83,6 +86,6 @@ def license_notices() -> dict[str, list[str]]:
         out[name] = [later, f"{notice} version {short} of the License", *titles]
     for code, title in CREATIVE_COMMONS.items():
         for version, place in (("4.0", "International"), ("3.0", "Unported")):
-            short = [f"{grant} under {the}CC {code} {version}" for grant in GRANTS for the in ("", "a ", "the ")]
+            short = [f"under {the}CC {code} {version}" for the in ("", "a ", "the ")]
             out[f"CC-{code}-{version}"] = [f"Creative Commons {title} {version} {place} License", *short]
     return out

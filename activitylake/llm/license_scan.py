@@ -86,8 +86,13 @@ class LicenseIndex:
             size = SMALLEST
             while size <= largest:
                 windows = np.minimum(least, np.append(least[1:], least[-1]))
-                for number, (_, _, own) in enumerate(self.classes.get(size, ())):
-                    found.update((size, number, w) for w in np.flatnonzero(windows == own[i]).tolist())
+                if size in self.classes:
+                    own = np.array([least[i] for _, _, least in self.classes[size]])
+                    likely = np.zeros(1 << 16, dtype=bool)
+                    likely[own >> np.uint32(16)] = True
+                    places = np.flatnonzero(likely[windows >> np.uint32(16)])
+                    at, numbers = np.nonzero(windows[places][:, None] == own)
+                    found.update((size, number, w) for number, w in zip(numbers.tolist(), places[at].tolist(), strict=True))
                 least, size = np.minimum(least[::2], least[1::2]) if size < largest else least, size * 2
         yield from sorted(found)
 
