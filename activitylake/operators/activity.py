@@ -119,24 +119,24 @@ def new_repos_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def create_to_first_push(events: DataFrame, within_seconds: int = SECONDS_PER_WEEK, salts: int = 64) -> DataFrame:
+def create_to_first_push(events: DataFrame, within_seconds: int = SECONDS_PER_WEEK) -> DataFrame:
     """For each created repository, its first push within ``within_seconds`` of creation.
 
-    The creations reduce to one row per repository, repeated for each of
-    ``salts`` salts. Pushes join on repository and salt, and each salt keeps
-    its earliest push, so a repository that takes most pushes is spread over
-    that many tasks.
+    The creations reduce to one row per repository, repeated for each date
+    on which its first push can fall. Pushes join on repository and date, and
+    each date keeps its earliest push, so a repository that takes most pushes
+    is spread over its dates.
     """
     created = events.where(is_repo_creation()).groupBy("repo_id").agg(F.min("created_at").alias("created_at_first"))
-    salt = F.pmod(F.xxhash64("created_at"), F.lit(salts)).cast("int")
-    pushes = events.where(is_push()).select("repo_id", salt.alias("salt"), F.col("created_at").alias("push_at"))
-    salted = created.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = pushes.join(salted, ["repo_id", "salt"]).where(
+    pushes = events.where(is_push()).select("repo_id", event_date(F.col("created_at")).alias("d"), F.col("created_at").alias("push_at"))
+    last = F.timestamp_seconds(F.unix_seconds("created_at_first") + within_seconds)
+    dates = created.withColumn("d", F.explode(F.sequence(event_date(F.col("created_at_first")), event_date(last))))
+    joined = pushes.join(dates, ["repo_id", "d"]).where(
         (F.col("push_at") >= F.col("created_at_first"))
         & (F.unix_seconds("push_at") - F.unix_seconds("created_at_first") <= within_seconds)
     )
-    per_salt = joined.groupBy("repo_id", "salt").agg(F.min("push_at").alias("push_at"))
-    first = per_salt.groupBy("repo_id").agg(F.min("push_at").alias("first_push_at"))
+    per_date = joined.groupBy("repo_id", "d").agg(F.min("push_at").alias("push_at"))
+    first = per_date.groupBy("repo_id").agg(F.min("push_at").alias("first_push_at"))
     return created.join(first, "repo_id", "left").select(
         "repo_id",
         "created_at_first",

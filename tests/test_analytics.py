@@ -160,3 +160,22 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def _rows_made(plan, kind: str) -> int:
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == kind else 0
+    return own + sum(_rows_made(plan.children().apply(i), kind) for i in range(plan.children().size()))
+
+
+def test_first_push_repeats_creations_only_for_the_dates_of_a_week(spark):
+    # made-up events: a push exactly seven days after its repository's creation, and one a second later
+    rows = [(1, "CreateEvent", "repository", "2024-02-01 23:59:59"), (1, "PushEvent", "", "2024-02-08 23:59:59"), (1, "PushEvent", "", "2024-02-01 10:00:00"),
+            (2, "CreateEvent", "repository", "2024-02-01 00:00:00"), (2, "PushEvent", "", "2024-02-08 00:00:01")]
+    events = spark.createDataFrame(rows, "repo_id long, type string, ref_type string, at string").withColumn("created_at", F.col("at").cast("timestamp"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = activity.create_to_first_push(events)
+        assert {r.repo_id: r.seconds_to_push for r in found.collect()} == {1: 604_800, 2: None}
+        assert 0 < _rows_made(found._jdf.queryExecution().executedPlan(), "Generate") <= 2 * 8
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
