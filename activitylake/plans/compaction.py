@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +13,23 @@ from activitylake.plans.table import EventTable
 from activitylake.schema import PARTITION_COLUMNS
 
 
+def _file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of rows and each file in it: number of rows, lowest and highest id."""
+    for batch in batches:
+        files = pa.Table.from_batches([batch]).group_by([*PARTITION_COLUMNS, "file", "size"])
+        found = files.aggregate([([], "count_all"), ("id", "min"), ("id", "max")])
+        yield from found.select([*PARTITION_COLUMNS, "file", "size", "count_all", "id_min", "id_max"]).to_batches()
+
+
 def partition_files(table: EventTable) -> DataFrame:
-    """For each partition: rows, files, bytes, and whether ids of its files overlap."""
-    rows = table.read().select(*PARTITION_COLUMNS, "id", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-    files = rows.groupBy(*PARTITION_COLUMNS, "path", "size").agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high"))
+    """For each partition: rows, files, bytes, and whether ids of its files overlap.
+
+    The ids of a file are compared batch by batch as they are read, since
+    Spark would sort all rows of a task to find the lowest and highest text.
+    """
+    rows = table.read().select(*PARTITION_COLUMNS, F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("size"), "id")
+    parts = rows.mapInArrow(_file_parts, "event_month int, event_date date, load_date date, file string, size bigint, rows bigint, low string, high string")
+    files = parts.groupBy(*PARTITION_COLUMNS, "file", "size").agg(F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high"))
     spans = F.array_sort(F.collect_list(F.struct("low", "high")))
     found = files.groupBy(*PARTITION_COLUMNS).agg(F.sum("rows").alias("rows"), F.count("*").cast("int").alias("files"), F.sum("size").alias("bytes"), spans.alias("spans"))
     pairs = F.arrays_zip(F.expr("slice(spans, 1, files - 1)").alias("a"), F.expr("slice(spans, 2, files - 1)").alias("b"))

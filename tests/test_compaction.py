@@ -73,3 +73,11 @@ def test_a_stopped_run_is_finished_by_the_next(scattered, monkeypatch):
     assert _rows(table) != before
     compact_event_table(table, staging)
     assert _rows(table) == before
+
+
+def test_file_spans_are_found_without_sorting_the_rows(scattered):
+    table, _ = scattered
+    plan = partition_files(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Sort [") < plan.index("MapInArrow") < plan.index("FileScan")
+    ids = table.read().groupBy("_metadata.file_path").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    assert partition_files(table).agg(F.sum("files"), F.sum("rows")).first()[:] == ids.agg(F.count("*"), F.sum("n")).first()[:]
