@@ -51,18 +51,21 @@ def actor_features(valid: DataFrame) -> DataFrame:
 
     Two phases: per actor-day first (bounded by the calendar per actor),
     then per actor, so a hot automation account is combined on the map side.
+    The hours of a day are kept as bits of a number, and distinct repositories
+    are counted apart from the other figures, in narrow rows.
     """
     push = F.col("type") == "PushEvent"
-    day = valid.groupBy("actor_id", event_date(F.col("created_at")).alias("d")).agg(
+    valid = valid.withColumns({"d": event_date(F.col("created_at")), "hour": event_hour(F.col("created_at"))})
+    day = valid.groupBy("actor_id", "d").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(F.when(F.col("type") == t, F.lit(1))).alias(f"t_{i}") for i, t in enumerate(PROFILE_TYPES)],
         F.sum(F.when(push, F.col("commit_amount")).otherwise(0)).alias("commits"),
         F.count(F.when(push & (F.col("commit_amount") <= 2), F.lit(1))).alias("small_pushes"),
         F.count(F.when(F.col("ref_type") == "branch", F.lit(1))).alias("branches"),
-        F.countDistinct(event_hour(F.col("created_at"))).alias("hours"),
-        F.countDistinct("repo_id").alias("repos_day"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)"))).alias("hours"),
     )
-    repos = valid.groupBy("actor_id").agg(F.count_distinct("repo_id").alias("repos"))
+    repo_days = valid.select("actor_id", "repo_id", "d").distinct().groupBy("actor_id", "repo_id").agg(F.count(F.lit(1)).alias("days"))
+    repos = repo_days.groupBy("actor_id").agg(F.count(F.lit(1)).alias("repos"), F.sum("days").alias("repo_days"))
     per = day.groupBy("actor_id").agg(
         F.sum("n").alias("events"),
         F.count(F.lit(1)).alias("days"),
@@ -72,9 +75,8 @@ def actor_features(valid: DataFrame) -> DataFrame:
         F.sum("branches").alias("branches"),
         F.avg("hours").alias("hours_per_day"),
         F.max("n").alias("max_day"),
-        F.avg("repos_day").alias("repos_per_day"),
     )
-    per = per.join(repos, "actor_id")
+    per = per.join(repos, "actor_id").withColumn("repos_per_day", F.col("repo_days") / F.col("days"))
     pushes = F.col(f"t_{PROFILE_TYPES.index('PushEvent')}")
     return per.select(
         "actor_id",

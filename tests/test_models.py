@@ -25,6 +25,16 @@ def test_bot_classifier_separates_bots(spark, sf_mid):
     assert models.roc_auc(scored) >= 0.8
 
 
+def test_actor_features_count_hours_and_repositories_without_multiplying_rows(spark):
+    # made-up events: two days of one actor, with 2 and 1 distinct hours, and 2 and 2 repositories
+    events = [("2024-03-01 05:10:00", 1), ("2024-03-01 05:50:00", 2), ("2024-03-01 23:00:00", 1), ("2024-03-02 00:00:00", 1), ("2024-03-02 00:30:00", 3)]
+    valid = spark.createDataFrame([(7, "PushEvent", at, repo, "", 1) for at, repo in events], "actor_id long, type string, at string, repo_id long, ref_type string, commit_amount int")
+    features = models.actor_features(valid.withColumn("created_at", F.col("at").cast("timestamp")))
+    assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
+    row = features.first()
+    assert [round(math.expm1(row[c]), 6) for c in ("f_hours", "f_repos", "f_repos_day")] == [1.5, 3, 2]
+
+
 def test_forecast_beats_mean_on_held_out_week(spark, sf_mid):
     events = Q.event_table(spark, sf_mid)
     series = models.daily_series(events).collect()
