@@ -11,6 +11,11 @@ from activitylake.plans.table import EventTable
 from activitylake.schema import FLAT_COLUMNS
 
 
+def stored_on(table: EventTable, days: DataFrame) -> DataFrame:
+    """The stored rows of the archive days in ``days``, which are few, so the table isn't shuffled to find them."""
+    return table.read().join(F.broadcast(days), "load_date", "left_semi")
+
+
 def compare_with_archive(table: EventTable, raw: DataFrame, path: str) -> DataFrame:
     """For each archive day: valid rows, stored rows, and how many of either have no partner.
 
@@ -23,11 +28,12 @@ def compare_with_archive(table: EventTable, raw: DataFrame, path: str) -> DataFr
     judged = judge_events(raw).where(F.col("load_date").isNotNull())
     valid = F.col("reason").isNull()
     days = judged.groupBy("load_date").agg(F.count_if(valid).alias("source_rows")).checkpoint()
-    stored = table.read().join(days, "load_date", "left_semi")
+    stored = stored_on(table, days)
 
     columns = ["load_date", *FLAT_COLUMNS]
     sides = judged.where(valid).select(*columns, F.lit(1).alias("more")).unionByName(stored.select(*columns, F.lit(-1).alias("more")))
-    unequal = sides.groupBy(*columns).agg(F.sum("more").alias("more")).where("more != 0")
+    # Hardly any two rows of one side are equal, so they meet before they are counted.
+    unequal = sides.repartition(*columns).groupBy(*columns).agg(F.sum("more").alias("more")).where("more != 0")
     found = {"missing": F.greatest("more", F.lit(0)), "surplus": F.greatest(-F.col("more"), F.lit(0))}
     unequal.withColumns(found).drop("more").write.parquet(f"{path}/rows")
 

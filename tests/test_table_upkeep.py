@@ -97,3 +97,11 @@ def test_only_days_that_differ_are_reloaded(loaded):
     assert {p for p in paths if p[0] != FIRST} <= _paths(table)
     surplus = table.spark.read.parquet(f"{root}/report/before/rows").where("surplus > 0").agg(F.sum("surplus")).first()[0]
     assert surplus == 3
+
+
+def test_comparison_finds_stored_days_without_shuffling_the_table(loaded):
+    _, table, _ = loaded
+    days = table.read().select("load_date").where("load_date < '2024-02-04'").distinct().checkpoint()
+    found = reconcile.stored_on(table, days)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert _rows(found.select(table.read().columns)) == _rows(table.read().where("load_date < '2024-02-04'"))
