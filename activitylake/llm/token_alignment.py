@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -37,6 +40,8 @@ ALIGNED = 1 << 18
 COUNTED = 1 << 19
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A blank between two visible characters.
+WORD_BREAK = re.compile(r" (?=\S)(?<=\S )")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -79,21 +84,72 @@ class TokenizerPair:
         names = [second.id_to_piece(i) for i in range(second.get_piece_size())]
         return a, [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
 
+    @cached_property
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many bytes each id of either vocabulary stands for."""
+        first, second = (np.array(list(map(len, names)), dtype=np.int64) for names in self.token_bytes)
+        return first, second
+
+    @cached_property
+    def joins_words(self) -> bool:
+        """Whether a piece reaches over a blank from one word into the next."""
+        second = self.encoders[1]
+        return any("▁" in second.id_to_piece(i).lstrip("▁") for i in range(second.get_piece_size()))
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both for a blank and each text; none if the text is null or empty or either can't give it back.
 
         Names of special tokens in a text are ordinary text.
         """
+        a, b = self.encode_arrays(texts)
+        return zip(a.to_pylist(), b.to_pylist(), strict=True)
+
+    def encode_arrays(self, texts: Sequence[str | None]) -> tuple[pa.ListArray, pa.ListArray]:
+        """What ``encode`` finds, as one list array for each tokenizer.
+
+        No token reaches over a blank between two visible characters, unless
+        ``joins_words``. So each distinct word is encoded once.
+        """
+        numbers = defaultdict(count().__next__)
+        split = [[] if not text else [text] if self.joins_words else WORD_BREAK.split(text) for text in texts]
+        counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+        found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
+        first, second, kept = self._encode_words(list(numbers))
+        lost = np.diff(offsets(~kept[found])[offsets(counts)]) > 0
+        found = found[~np.repeat(lost, counts)]
+        bounds = offsets(np.where(lost, 0, counts))
+        return _gathered(*first, found, bounds), _gathered(*second, found, bounds)
+
+    def _encode_words(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """For each tokenizer all ids and where each word's begin and end; and whether the second gives the word back.
+
+        The first merges bytes, so it gives back every word. It gets all words
+        as one text, with a full stop behind those that end in white space,
+        which would otherwise run on into the next word.
+        """
         first, second = self.encoders
-        a_bytes, b_bytes = self.token_bytes
-        for text in texts:
-            if text:
-                whole = f" {text}"
-                a, b, data = first.encode_ordinary(whole), second.encode(text), whole.encode()
-                if b"".join(map(a_bytes.__getitem__, a)) == data == b"".join(map(b_bytes.__getitem__, b)):
-                    yield a, b
-                    continue
-            yield [], []
+        names = self.token_bytes[1]
+        data = [f" {word}".encode() for word in words]
+        a = np.array(first.encode_ordinary("".join([f" {word} ." if word[-1].isspace() else f" {word}" for word in words])), dtype=np.int32)
+        starts = offsets([len(x) + 2 * word[-1].isspace() for x, word in zip(data, words, strict=True)])[:-1]
+        ends = starts + np.fromiter(map(len, data), dtype=np.int64, count=len(data))
+        at = offsets(self.sizes[0][a])
+        b = second.encode(words, num_threads=1) if words else []
+        kept = np.array([b"".join(map(names.__getitem__, ids)) == x for ids, x in zip(b, data, strict=True)], dtype=bool)
+        b_bounds = offsets(list(map(len, b)))
+        return (
+            (a, np.stack([np.searchsorted(at, starts), np.searchsorted(at, ends)])),
+            (np.fromiter(chain.from_iterable(b), dtype=np.int32, count=b_bounds[-1]), np.stack([b_bounds[:-1], b_bounds[1:]])),
+            kept,
+        )
+
+
+def _gathered(ids: np.ndarray, spans: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The ids of these words, given where each word's begin and end, as one list for each text; ``bounds`` says where the texts' words begin."""
+    starts, ends = spans[:, words]
+    at = offsets(ends - starts)
+    values = ids[np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts)]
+    return pa.ListArray.from_arrays(pa.array(at[bounds].astype(np.int32)), pa.array(values))
 
 
 @dataclass
@@ -165,13 +221,12 @@ class TokenAlignment:
 
     def __init__(self, docs: DataFrame, pair: TokenizerPair, doc_id: str = "doc_id", text: str = "text"):
         self.spark, self.doc_id = docs.sparkSession, doc_id
-        self.sizes = tuple(np.array(list(map(len, x)), dtype=np.int64) for x in pair.token_bytes)
+        self.sizes = pair.sizes
         sent = self.spark.sparkContext.broadcast(TokenizerPair(pair.byte_level, pair.piece_model))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(sent.value.encode(batch.column("text").to_pylist()))
-                lists = [pa.array([both[kind] for both in found], pa.list_(pa.int32())) for kind in (0, 1)]
+                lists = sent.value.encode_arrays(batch.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "a", "b"])
 
         self.id_type = docs.select(doc_id).dtypes[0][1]
@@ -269,26 +324,21 @@ class TokenAlignment:
 
 
 @cache
-def _written(size: int, last: str) -> list[str]:
-    """Every id below ``size`` as text with a comma behind it, and then with ``last`` behind it."""
-    return [f"{i}{end}" for end in (",", last) for i in range(size)]
+def _written(sizes: tuple[int, int]) -> pa.Array:
+    """Every id of the first kind as text with a comma behind it, then with ``|``; every id of the second with a comma, then with ``;``."""
+    return pa.array([f"{i}{end}" for size, last in zip(sizes, "|;", strict=True) for end in (",", last) for i in range(size)], pa.large_string())
 
 
-def _texts(a: np.ndarray, b: np.ndarray, found: Alignment, sizes: tuple[int, int]) -> Iterator[str]:
+def _texts(a: np.ndarray, b: np.ndarray, found: Alignment, sizes: tuple[int, int]) -> list[str]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of either kind, in order."""
-    names = []
-    for ids, last, size, end in zip((a, b), (found.last_a, found.last_b), sizes, "|;", strict=True):
-        closing = np.zeros(len(ids), dtype=np.int64)
-        closing[last] = size
-        names.append(list(map(_written(size, end).__getitem__, (ids + closing).tolist())))
+    names = a.copy(), b + 2 * sizes[0]
+    for codes, last, size in zip(names, (found.last_a, found.last_b), sizes, strict=True):
+        codes[last] += size
     # Tokens of the second kind follow those of the first in each group.
     held_a, held_b = (np.diff(last, prepend=-1) for last in (found.last_a, found.last_b))
-    starts = offsets(held_a + held_b)
-    order = np.empty(len(a) + len(b), dtype=np.int64)
-    order[np.arange(len(a)) + np.repeat(offsets(held_b)[:-1], held_a)] = np.arange(len(a))
-    order[np.arange(len(b)) + np.repeat(offsets(held_a)[1:], held_b)] = np.arange(len(a), len(order))
-    both = names[0] + names[1]
-    whole = list(map(both.__getitem__, order.tolist()))
-    bounds = starts[found.groups].tolist()
-    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        yield "".join(whole[low:high])[:-1]
+    whole = np.empty(len(a) + len(b), dtype=np.int64)
+    whole[np.arange(len(a)) + np.repeat(offsets(held_b)[:-1], held_a)] = names[0]
+    whole[np.arange(len(b)) + np.repeat(offsets(held_a)[1:], held_b)] = names[1]
+    bounds = offsets(held_a + held_b)[found.groups]
+    written = pa.LargeListArray.from_arrays(pa.array(bounds), _written(sizes).take(pa.array(whole)))
+    return pc.ascii_rtrim(pc.binary_join(written, pa.scalar("", pa.large_string())), ";").to_pylist()

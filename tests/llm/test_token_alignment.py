@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import random
 from collections import Counter
 
 import pandas as pd
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -76,5 +78,49 @@ def test_ids_are_those_of_the_vocabulary_file(pair, sf_small):
     assert [not a for a, _ in pair.encode(TEXTS)] == [False, False, True, True, True, False, False, False, False]
 
 
+def _encoded_whole(texts, pair):
+    """Ids of both tokenizers for each text as a whole."""
+    for text in texts:
+        a, b = (pair.encoders[0].encode_ordinary(f" {text}"), pair.encoders[1].encode(text)) if text else ([], [])
+        whole = f" {text}".encode()
+        same = all(b"".join(map(names.__getitem__, ids)) == whole for names, ids in zip(pair.token_bytes, (a, b), strict=True))
+        yield (a, b) if same else ([], [])
+
+
+def test_words_are_encoded_as_in_their_texts(pair):
+    rng = random.Random(3)
+    parts = ["a", "it's", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "é", "12", "...", "\u0301", "東京", "</s>"]
+    texts = [*TEXTS, *("".join(rng.choice([*parts, "▁"] if i % 9 == 0 else parts) for _ in range(rng.randint(0, 30))) for i in range(2000))]
+    assert [*pair.encode(texts)] == [*_encoded_whole(texts, pair)]
+
+
+def test_texts_stay_whole_if_pieces_join_words(pair):
+    model = io.BytesIO()
+    options = {"vocab_size": 300, "model_type": "bpe", "byte_fallback": True, "split_by_whitespace": False, "normalization_rule_name": "identity"}
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(["one of the many", "out of the way"] * 50), model_writer=model, minloglevel=2, **options)
+    joined = TokenizerPair(pair.byte_level, model.getvalue())
+    texts = ["one of the many", "", "out of the way of the one"]
+    assert (joined.joins_words, pair.joins_words) == (True, False)
+    assert [*joined.encode(texts)] == [*_encoded_whole(texts, joined)]
+
+
+def test_repeated_words_are_encoded_once(pair):
+    class Watched:
+        seen = 0
+
+        def __getattr__(self, name):
+            return getattr(pair.encoders[1], name)
+
+        def encode(self, texts, **options):
+            self.seen += len("".join(texts))
+            return pair.encoders[1].encode(texts, **options)
+
+    watched = TokenizerPair(pair.byte_level, pair.piece_model)
+    watched.encoders = pair.encoders[0], Watched()
+    texts = ["hello there world " * 100 + "end"] * 3
+    assert [*watched.encode(texts)] == [*_encoded_whole(texts, pair)]
+    assert watched.encoders[1].seen == len("hellothereworldend")
+
+
 def test_no_texts(spark, pair):
     assert TokenAlignment(spark.createDataFrame([], "doc_id long, text string"), pair).figures().count() == 0
